@@ -1,0 +1,223 @@
+"""Reference SQL (DuckDB dialect) stating what the report jobs return.
+
+Each constant is a self-contained query over views named like the tables
+(weight_entries, ...). The tests run them on small tables with DuckDB and
+compare the Spark jobs' results with theirs. They spell the rules out in a
+second, independent form: integer hundredths, ``round_even`` for half-to-even
+rounding and window ``lag`` for the previous week.
+"""
+
+# Weekly averages in hundredths (a) with the previous week with data (p, pw).
+_WEEKLY = """
+WITH w AS (
+  SELECT user_id, CAST(date_trunc('week', entry_date) AS DATE) AS week_start,
+         CAST(round_even(CAST(sum(CAST(round_even(weight, 2) * 100 AS BIGINT)) AS DOUBLE) / count(*), 0) AS BIGINT) AS a,
+         count(*) AS n_days
+  FROM weight_entries GROUP BY 1, 2
+), c AS (
+  SELECT *, lag(a) OVER (PARTITION BY user_id ORDER BY week_start) AS p,
+            lag(week_start) OVER (PARTITION BY user_id ORDER BY week_start) AS pw,
+            row_number() OVER (PARTITION BY user_id ORDER BY week_start DESC) AS rn
+  FROM w
+), f AS (
+  SELECT *, coalesce(a - p, 0) AS ch,
+         coalesce(CAST(round_even(CAST((a - p) * 10000 AS DOUBLE) / nullif(p, 0), 0) AS BIGINT), 0) AS pc,
+         CAST(round_even(CAST(coalesce(a - p, 0) * 100 AS DOUBLE) / 9, 0) AS BIGINT) AS cal
+  FROM c
+)
+"""
+
+WEEKLY_AVERAGE_SQL = _WEEKLY + """
+SELECT user_id, week_start, CAST(a AS DOUBLE) / 100 AS avg_weight, n_days FROM f
+"""
+
+WEEKLY_CHANGE_SQL = _WEEKLY + """
+SELECT user_id, week_start, CAST(a AS DOUBLE) / 100 AS avg_weight, CAST(ch AS DOUBLE) / 100 AS weight_change FROM f
+"""
+
+WEEKLY_CHANGE_PCT_SQL = _WEEKLY + """
+SELECT user_id, week_start, CAST(ch AS DOUBLE) / 100 AS weight_change, CAST(pc AS DOUBLE) / 100 AS weight_change_prc FROM f
+"""
+
+NET_CALORIES_SQL = _WEEKLY + """
+SELECT user_id, week_start, CAST(ch AS DOUBLE) / 100 AS weight_change, cal AS net_calories FROM f
+"""
+
+GOAL_RESULT_SQL = _WEEKLY + """
+SELECT user_id, week_start, g.goal, CAST(ch AS DOUBLE) / 100 AS weight_change,
+       CASE WHEN (g.goal = 'lose' AND ch < 0) OR (g.goal = 'gain' AND ch > 0)
+                 OR (g.goal = 'maintain' AND abs(ch) <= 20) THEN 'positive' ELSE 'negative' END AS result
+FROM f CROSS JOIN (VALUES ('lose'), ('gain'), ('maintain')) AS g(goal)
+"""
+
+_AGGREGATES_COLUMNS = """
+user_id, week_start, CAST(a AS DOUBLE) / 100 AS avg_weight, CAST(ch AS DOUBLE) / 100 AS weight_change,
+CAST(pc AS DOUBLE) / 100 AS weight_change_prc, cal AS net_calories,
+CASE WHEN ch < 0 THEN 'positive' ELSE 'negative' END AS result
+"""
+
+WEEKLY_AGGREGATES_SQL = _WEEKLY + f"SELECT {_AGGREGATES_COLUMNS} FROM f"
+
+LAST_N_WEEKS_SQL = _WEEKLY + f"SELECT {_AGGREGATES_COLUMNS}, CAST(rn AS INTEGER) AS position FROM f WHERE rn <= 5"
+
+RESET_REFERENCE_WEEK_SQL = _WEEKLY + """
+SELECT user_id, week_start, CAST(a AS DOUBLE) / 100 AS avg_weight,
+       CASE WHEN p IS NULL THEN 0.0 ELSE CAST(ch AS DOUBLE) / 100 END AS weight_change,
+       CASE WHEN p IS NULL THEN 0.0 ELSE CAST(pc AS DOUBLE) / 100 END AS weight_change_prc,
+       CASE WHEN p IS NULL THEN 0 ELSE cal END AS net_calories,
+       CASE WHEN p IS NULL THEN NULL WHEN ch < 0 THEN 'positive' ELSE 'negative' END AS result
+FROM f
+"""
+
+# The weekly report with 4 weeks after the baseline; the limit is applied
+# first and the baseline reset falls out of lag over the kept weeks.
+_REPORT = """
+WITH daily AS (SELECT * FROM weight_entries),
+w AS (
+  SELECT user_id, CAST(date_trunc('week', entry_date) AS DATE) AS week_start,
+         CAST(round_even(CAST(sum(CAST(round_even(weight, 2) * 100 AS BIGINT)) AS DOUBLE) / count(*), 0) AS BIGINT) AS a
+  FROM daily GROUP BY 1, 2
+), kept AS (
+  SELECT * FROM w QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY week_start DESC) <= 4 + 1
+), d AS (
+  SELECT *, lag(a) OVER (PARTITION BY user_id ORDER BY week_start) AS p FROM kept
+), report AS (
+  SELECT user_id, week_start,
+         CAST(a AS DOUBLE) / 100 AS avg_weight,
+         CAST(coalesce(a - p, 0) AS DOUBLE) / 100 AS weight_change,
+         CAST(coalesce(CAST(round_even(CAST((a - p) * 10000 AS DOUBLE) / nullif(p, 0), 0) AS BIGINT), 0) AS DOUBLE) / 100 AS weight_change_prc,
+         coalesce(CAST(round_even(CAST((a - p) * 100 AS DOUBLE) / 9, 0) AS BIGINT), 0) AS net_calories,
+         CASE WHEN p IS NULL THEN NULL WHEN a < p THEN 'positive' ELSE 'negative' END AS result,
+         'lose' AS goal,
+         a, p
+  FROM d
+)
+"""
+
+WEEKLY_REPORT_SQL = _REPORT + """
+SELECT user_id, week_start, avg_weight, weight_change, weight_change_prc, net_calories, result, goal FROM report
+"""
+
+LATEST_WEEK_SQL = _REPORT + """
+SELECT user_id, week_start, avg_weight, weight_change, weight_change_prc, net_calories, result, goal FROM report
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY week_start DESC) = 1
+"""
+
+_METRICS = """
+m AS (
+  SELECT user_id,
+         count(*) - 1 AS n,
+         sum(CAST(round(weight_change * 100) AS BIGINT)) FILTER (WHERE NOT oldest) AS s_ch,
+         sum(CAST(round(weight_change_prc * 100) AS BIGINT)) FILTER (WHERE NOT oldest) AS s_pc,
+         sum(net_calories) FILTER (WHERE NOT oldest) AS s_cal
+  FROM src GROUP BY user_id
+), metrics AS (
+  SELECT user_id,
+         CASE WHEN n > 0 THEN CAST(s_ch AS DOUBLE) / 100 ELSE 0.0 END AS total_change,
+         CASE WHEN n > 0 THEN CAST(round_even(CAST(s_ch AS DOUBLE) / n, 0) AS DOUBLE) / 100 ELSE 0.0 END AS avg_change,
+         CASE WHEN n > 0 THEN CAST(round_even(CAST(s_pc AS DOUBLE) / n, 0) AS DOUBLE) / 100 ELSE 0.0 END AS avg_change_prc,
+         CASE WHEN n > 0 THEN CAST(trunc(CAST(s_cal AS DOUBLE) / n) AS BIGINT) ELSE 0 END AS avg_net_calories
+  FROM m
+)
+"""
+
+PROGRESS_METRICS_SQL = _WEEKLY + """
+, src AS (SELECT user_id, week_start, CAST(ch AS DOUBLE) / 100 AS weight_change, CAST(pc AS DOUBLE) / 100 AS weight_change_prc,
+                 cal AS net_calories, p IS NULL AS oldest FROM f),
+""" + _METRICS + "SELECT * FROM metrics"
+
+PROGRESS_SUMMARY_SQL = _REPORT + """
+, src AS (SELECT *, p IS NULL AS oldest FROM report),
+""" + _METRICS + """
+, latest AS (SELECT * FROM report QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY week_start DESC) = 1)
+SELECT metrics.*, l.week_start AS latest_week_start, l.avg_weight AS latest_avg_weight,
+       l.weight_change AS latest_weight_change, l.weight_change_prc AS latest_weight_change_prc,
+       l.net_calories AS latest_net_calories, l.result AS latest_result
+FROM metrics JOIN latest l USING (user_id)
+"""
+
+RELATIVE_TOTAL_CHANGE_SQL = _REPORT + """
+, ends AS (
+  SELECT user_id, min(week_start) AS baseline_week, arg_min(a, week_start) AS ba,
+         max(week_start) AS latest_week, arg_max(a, week_start) AS la
+  FROM report GROUP BY user_id
+)
+SELECT user_id, baseline_week, CAST(ba AS DOUBLE) / 100 AS baseline_avg, latest_week, CAST(la AS DOUBLE) / 100 AS latest_avg,
+       CAST(la - ba AS DOUBLE) / 100 AS total_change,
+       coalesce(CAST(round_even(CAST((la - ba) * 10000 AS DOUBLE) / nullif(ba, 0), 0) AS DOUBLE) / 100, 0.0) AS total_change_prc
+FROM ends
+"""
+
+TREND_SERIES_SQL = _REPORT + """
+, r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY week_start) AS pos FROM report)
+SELECT user_id, 'avg_weight' AS series, CAST(pos AS INTEGER) AS position, week_start, avg_weight AS value FROM r
+UNION ALL
+SELECT user_id, 'weight_change', CAST(pos - 1 AS INTEGER), week_start, weight_change FROM r WHERE pos > 1
+"""
+
+FORMAT_REPORT_SQL = _REPORT + """
+SELECT user_id, strftime(week_start, '%Y-%m-%d') AS week,
+       printf('%.2f kg', avg_weight) AS avg_text,
+       CASE WHEN weight_change > 0 THEN '+' WHEN weight_change < 0 THEN '-' ELSE '' END || printf('%.2f kg', abs(weight_change)) AS change_text,
+       CASE WHEN weight_change_prc > 0 THEN '+' WHEN weight_change_prc < 0 THEN '-' ELSE '' END || printf('%.2f %%', abs(weight_change_prc)) AS pct_text,
+       CASE WHEN net_calories > 0 THEN '+' WHEN net_calories < 0 THEN '-' ELSE '' END || CAST(abs(net_calories) AS VARCHAR) || ' kcal / day' AS calories_text,
+       result
+FROM report
+"""
+
+HEALTHY_RATE_WEEKS_SQL = _WEEKLY + """
+SELECT user_id, week_start, CAST(pc AS DOUBLE) / 100 AS weight_change_prc, abs(pc) BETWEEN 50 AND 100 AS in_band
+FROM f WHERE p IS NOT NULL
+"""
+
+WEEKLY_GAPS_SQL = _WEEKLY + """
+SELECT user_id, week_start, pw AS previous_week, CAST((week_start - pw) / 7 - 1 AS INTEGER) AS empty_weeks
+FROM f WHERE week_start - pw > 7
+"""
+
+GOAL_SCORECARD_SQL = _WEEKLY + """
+, g AS (SELECT * FROM f CROSS JOIN (VALUES ('lose'), ('gain'), ('maintain')) AS t(goal) WHERE p IS NOT NULL)
+SELECT user_id, goal,
+       count(*) FILTER (WHERE (goal = 'lose' AND ch < 0) OR (goal = 'gain' AND ch > 0) OR (goal = 'maintain' AND abs(ch) <= 20)) AS positive_weeks,
+       count(*) FILTER (WHERE NOT ((goal = 'lose' AND ch < 0) OR (goal = 'gain' AND ch > 0) OR (goal = 'maintain' AND abs(ch) <= 20))) AS negative_weeks
+FROM g GROUP BY user_id, goal
+"""
+
+WEEKLY_POPULATION_STATS_SQL = _WEEKLY + """
+SELECT week_start, count(*) AS users, avg(CAST(a AS DOUBLE) / 100) AS mean_avg_weight,
+       count(*) FILTER (WHERE p IS NOT NULL) AS changing_users,
+       avg(CAST(ch AS DOUBLE) / 100) FILTER (WHERE p IS NOT NULL) AS mean_change
+FROM f GROUP BY week_start
+"""
+
+WEEKLY_MEDIAN_WEIGHT_SQL = """
+SELECT user_id, CAST(date_trunc('week', entry_date) AS DATE) AS week_start,
+       CAST(round_even(quantile_cont(CAST(round_even(weight, 2) * 100 AS BIGINT), 0.5), 0) AS DOUBLE) / 100 AS median_weight
+FROM weight_entries GROUP BY 1, 2
+"""
+
+LATEST_ENTRY_DATE_SQL = "SELECT user_id, max(entry_date) AS latest_date FROM weight_entries GROUP BY user_id"
+
+LATEST_ENTRY_SQL = """
+SELECT user_id, entry_date, weight FROM weight_entries
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY entry_date DESC) = 1
+"""
+
+DAILY_HISTORY_SQL = """
+SELECT user_id, entry_date, weight,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY entry_date DESC) AS INTEGER) AS position
+FROM weight_entries WHERE entry_date BETWEEN DATE '2026-10-01' AND DATE '2026-12-31'
+"""
+
+FILTER_DATE_RANGE_SQL = """
+SELECT * FROM weight_entries WHERE entry_date BETWEEN DATE '2026-06-01' AND DATE '2026-08-31'
+"""
+
+FILTER_LOOKBACK_SQL = """
+SELECT * FROM weight_entries WHERE entry_date BETWEEN DATE '2026-12-31' - INTERVAL 28 DAY AND DATE '2026-12-31'
+"""
+
+ENTRIES_FOR_USER_SQL = """
+SELECT * FROM weight_entries WHERE user_id = (
+  SELECT user_id FROM weight_entries GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1)
+"""

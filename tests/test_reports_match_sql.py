@@ -1,0 +1,52 @@
+"""Report jobs agree with their reference SQL, run by DuckDB on the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pytest
+
+from kilotrack.plans import reference_sql, reports
+from tests.conftest import assert_same_rows, data_dir, duck
+
+CASES = {
+    "weekly_average": reference_sql.WEEKLY_AVERAGE_SQL,
+    "weekly_change": reference_sql.WEEKLY_CHANGE_SQL,
+    "weekly_change_pct": reference_sql.WEEKLY_CHANGE_PCT_SQL,
+    "net_calories": reference_sql.NET_CALORIES_SQL,
+    "goal_result": reference_sql.GOAL_RESULT_SQL,
+    "weekly_aggregates": reference_sql.WEEKLY_AGGREGATES_SQL,
+    "last_n_weeks": reference_sql.LAST_N_WEEKS_SQL,
+    "reset_reference_week": reference_sql.RESET_REFERENCE_WEEK_SQL,
+    "weekly_report": reference_sql.WEEKLY_REPORT_SQL,
+    "latest_week": reference_sql.LATEST_WEEK_SQL,
+    "progress_metrics": reference_sql.PROGRESS_METRICS_SQL,
+    "progress_summary": reference_sql.PROGRESS_SUMMARY_SQL,
+    "relative_total_change": reference_sql.RELATIVE_TOTAL_CHANGE_SQL,
+    "trend_series": reference_sql.TREND_SERIES_SQL,
+    "format_report": reference_sql.FORMAT_REPORT_SQL,
+    "healthy_rate_weeks": reference_sql.HEALTHY_RATE_WEEKS_SQL,
+    "weekly_gaps": reference_sql.WEEKLY_GAPS_SQL,
+    "goal_scorecard": reference_sql.GOAL_SCORECARD_SQL,
+    "weekly_population_stats": reference_sql.WEEKLY_POPULATION_STATS_SQL,
+    "weekly_median_weight": reference_sql.WEEKLY_MEDIAN_WEIGHT_SQL,
+    "latest_entry_date": reference_sql.LATEST_ENTRY_DATE_SQL,
+    "latest_entry": reference_sql.LATEST_ENTRY_SQL,
+    "daily_history": reference_sql.DAILY_HISTORY_SQL,
+    "filter_date_range": reference_sql.FILTER_DATE_RANGE_SQL,
+    "filter_lookback": reference_sql.FILTER_LOOKBACK_SQL,
+    "entries_for_user": reference_sql.ENTRIES_FOR_USER_SQL,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_report_matches_reference_sql(spark, folder, name):
+    tables_dir = data_dir(folder)
+    got = getattr(reports, name)(spark, tables_dir)
+    expected = duck(tables_dir).sql(CASES[name]).df()
+    expected.columns = got.columns
+    for c, t in got.dtypes:
+        if t == "date":
+            expected[c] = expected[c].map(lambda v: v.date() if hasattr(v, "date") else v)
+    assert_same_rows(got, expected)
