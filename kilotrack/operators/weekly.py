@@ -261,3 +261,19 @@ def weekly_report(
     filtered = filter_date_range(entries, date_from, date_to)
     r = report_table(filtered, KEY, weeks_limit)
     return _public(r, KEY, report_result(F.lit(goal)), [F.lit(goal).alias("goal")])
+
+
+def refresh_weekly(before: DataFrame, stored: DataFrame, added: DataFrame, goal: str = DEFAULT_GOAL) -> DataFrame:
+    """The weekly table after ``added`` rows joined ``stored``, recomputing only users who got new rows.
+
+    A new day can change its week's average and, through the previous-week
+    offsets, every later week of that user, so those users are recomputed
+    from their whole new history; every other user's rows are taken from
+    ``before`` unchanged. Equal to ``weekly_aggregates`` over the new table.
+    """
+    check_goal(goal)
+    users = added.select("user_id").distinct()
+    history = stored.join(users, "user_id", "left_semi").unionByName(added.select(*stored.columns))
+    recomputed = weekly_aggregates(history, goal)
+    kept = before.join(users, "user_id", "left_anti")
+    return kept.select(*recomputed.columns).unionByName(recomputed)
