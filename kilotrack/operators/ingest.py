@@ -108,14 +108,25 @@ def map_to_daily_entries(payloads: DataFrame, date_from: DateLike = None) -> Ing
     With ``date_from``, items before that date are left out (the ingest
     window of the map source).
     """
-    parsed = measurement_map.parse_map_payloads(payloads)
-    items = parsed.items
+    return map_daily_from_items(measurement_map.map_items(payloads), date_from)
+
+
+def map_daily_from_items(items: DataFrame, date_from: DateLike = None) -> Ingested:
+    """As ``map_to_daily_entries``, from already parsed ``measurement_map.map_items`` rows."""
+    parsed = measurement_map.split_items(items)
+    kept = parsed.items
     if date_from is not None:
-        items = items.where(F.col("entry_date") >= F.lit(as_date(date_from)))
-    entries = measurement_map.latest_item_per_day(items).select("user_id", "entry_date", "weight")
+        kept = kept.where(F.col("entry_date") >= F.lit(as_date(date_from)))
+    entries = measurement_map.latest_item_per_day(kept).select("user_id", "entry_date", "weight")
     return Ingested(entries, _rejects(parsed.rejects, MFP))
 
 
+def fit_daily_from_parsed(parsed: DataFrame, tz: str = "UTC", as_of: DateLike = None) -> Ingested:
+    """As ``points_to_daily_entries``, from already parsed ``fit.parse_payloads`` rows."""
+    dated = fit.date_points(fit.explode_points(parsed), tz)
+    return daily_from_dated(dated, rejects_of_pages(parsed), as_of)
+
+
 def source_window_points(readings: DataFrame, as_of: DateLike) -> DataFrame:
     """Device readings from the epoch up to the end of ``as_of`` (UTC), whatever else is asked."""
     end = day_start_nanos(F.lit(as_of_date(as_of) + dt.timedelta(days=1)))

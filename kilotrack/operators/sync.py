@@ -17,8 +17,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilotrack.operators.ingest import GFIT, MFP, SOURCES, Ingested, map_to_daily_entries, points_to_daily_entries
+from kilotrack.operators import ingest
+from kilotrack.operators.ingest import GFIT, MFP, SOURCES
 from kilotrack.schemas import ENTRY_COLUMNS, ENTRY_KEY
+from kilotrack.sources import fit, measurement_map
 
 NO_DATA = "no_data_received"
 NO_NEW = "no_new_data"
@@ -43,13 +45,17 @@ def valid_sync_requests(sync_requests: DataFrame) -> tuple[DataFrame, DataFrame]
     return valid, refused
 
 
-def source_entries(fit_payloads: DataFrame, map_payloads: DataFrame, valid: DataFrame, tz: str = "UTC") -> tuple[Ingested, Ingested]:
-    """Daily entries from each source, for the users who asked that source only."""
+def requested_payloads(fit_payloads: DataFrame, map_payloads: DataFrame, valid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Payloads of the users who asked for each source; all others are never parsed."""
     gfit_users = valid.where(F.col("source") == GFIT).select("user_id")
     mfp_users = valid.where(F.col("source") == MFP).select("user_id")
-    gfit = points_to_daily_entries(fit_payloads.join(gfit_users, "user_id", "left_semi"), tz)
-    mfp = map_to_daily_entries(map_payloads.join(mfp_users, "user_id", "left_semi"))
-    return gfit, mfp
+    return fit_payloads.join(gfit_users, "user_id", "left_semi"), map_payloads.join(mfp_users, "user_id", "left_semi")
+
+
+def parse_sources(fit_payloads: DataFrame, map_payloads: DataFrame, valid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parsed device payloads and map items of the requesting users (see ``fit.parse_payloads``, ``map_items``)."""
+    fit_p, map_p = requested_payloads(fit_payloads, map_payloads, valid)
+    return fit.parse_payloads(fit_p), measurement_map.map_items(map_p)
 
 
 def _count_per_user(df: DataFrame, name: str) -> DataFrame:
@@ -82,7 +88,15 @@ def sync_entries(stored: DataFrame, fit_payloads: DataFrame, map_payloads: DataF
     ``stored`` plus the output returns nothing.
     """
     valid, refused = valid_sync_requests(sync_requests)
-    gfit, mfp = source_entries(fit_payloads, map_payloads, valid, tz)
+    parsed_fit, items = parse_sources(fit_payloads, map_payloads, valid)
+    return sync_from_parsed(stored, valid, refused, parsed_fit, items, tz)
+
+
+def sync_from_parsed(stored: DataFrame, valid: DataFrame, refused: DataFrame, parsed_fit: DataFrame,
+                     items: DataFrame, tz: str = "UTC") -> SyncResult:
+    """``sync_entries`` from payloads parsed once (a job can stage them and derive everything here)."""
+    gfit = ingest.fit_daily_from_parsed(parsed_fit, tz)
+    mfp = ingest.map_daily_from_items(items)
     keys = stored.select(*ENTRY_KEY)
     gfit_new = gfit.entries.join(keys, ENTRY_KEY, "left_anti")
     mfp_new = mfp.entries.join(keys, ENTRY_KEY, "left_anti")

@@ -30,15 +30,12 @@ def last_reading_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def points_to_daily_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily entries from device payloads; refused payloads, points and days go to a quarantine folder.
 
-    The parsed, dated points are written once and both outputs are derived
-    from that table, so the payloads are parsed a single time.
+    The parsed payloads are written once and both outputs are derived from
+    that table, so each payload is parsed a single time.
     """
     payloads = tables.fit_payloads(spark, tables_dir)
-    parsed = fit.parse_payloads(payloads)
-    dated = fit.date_points(fit.explode_points(parsed), "UTC")
-    staged = write_table(dated, new_run_dir(spark, "points_to_daily_entries", "points"))
-    bad_pages = ingest.rejects_of_pages(parsed)
-    result = ingest.daily_from_dated(staged, bad_pages)
+    parsed = write_table(fit.parse_payloads(payloads), new_run_dir(spark, "points_to_daily_entries", "parsed"))
+    result = ingest.fit_daily_from_parsed(parsed, "UTC")
     quarantine(spark, "points_to_daily_entries", result.rejects)
     return result.entries
 

@@ -31,13 +31,18 @@ def new_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_sync(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame, DataFrame, DataFrame, str]:
     """Run a sync once: write the added rows, the report and the quarantines; return them read back.
 
-    The added rows are written before anything else reads them, so the report
+    The requested payloads are parsed once into a staged table, and every
+    output is derived from it. The added rows are written before anything else reads them, so the report
     and the next snapshot count exactly the rows written, even though the
     stored table changes afterwards.
     """
     stored, fit_p, map_p, requests = _inputs(spark, tables_dir)
-    result = sync.sync_entries(stored, fit_p, map_p, requests)
     run = new_run_dir(spark, job)
+    valid, refused = sync.valid_sync_requests(requests)
+    parsed_fit, items = sync.parse_sources(fit_p, map_p, valid)
+    parsed_fit = write_table(parsed_fit, f"{run}/parsed_fit")
+    items = write_table(items, f"{run}/map_items")
+    result = sync.sync_from_parsed(stored, valid, refused, parsed_fit, items)
     added = write_table(result.new, f"{run}/added")
     report = write_table(result.report, f"{run}/report")
     result.rejects.write.parquet(f"{run}/rejects")

@@ -1,10 +1,10 @@
 """Raw device point payloads: unnest points and give each its day and weight.
 
 A payload is one fetched page of a device's weight dataset, a JSON object
-with a ``point`` array. Payloads are parsed once into Spark's VARIANT type,
-so every field is read on its own: a malformed field spoils only that field,
-not the whole page, and numbers keep the exact decimal digits they were
-written with (needed to round weights half to even "as written").
+with a ``point`` array. It is parsed with ``from_json`` and a fixed schema;
+``fpVal`` is read as an exact decimal, so weights are rounded half to even
+on the digits as written. Only a payload that does not fit the schema is
+parsed again as VARIANT, field by field, so an odd field spoils only itself.
 
 Parsing runs map-side, before any shuffle, so a hot account that polls the
 same day hundreds of times costs parse time only where its pages already lie.
@@ -24,17 +24,48 @@ BAD_TIME = "bad_time"
 NO_WEIGHT = "no_weight"
 
 
-def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Payload rows + ``points`` (ARRAY<VARIANT>) and ``status`` (null, bad_json or no_points).
+# One point as the device API writes it. Times stay text (checked later);
+# fpVal is read as an exact decimal, keeping the digits as written.
+POINT_TYPE = (
+    "struct<startTimeNanos:string, endTimeNanos:string, modifiedTimeMillis:string, "
+    "originDataSourceId:string, value:array<struct<fpVal:decimal(38,18)>>>"
+)
+PAYLOAD_SCHEMA = f"point array<{POINT_TYPE}>, _corrupt string"
+
+
+def _points_from_variant(v):
+    """The same point array, read field by field from a VARIANT (used only for odd payloads)."""
+    def point(p):
+        value = F.try_variant_get(p, "$.value", "array<variant>")
+        return F.struct(
+            F.try_variant_get(p, "$.startTimeNanos", "string").alias("startTimeNanos"),
+            F.try_variant_get(p, "$.endTimeNanos", "string").alias("endTimeNanos"),
+            F.try_variant_get(p, "$.modifiedTimeMillis", "string").alias("modifiedTimeMillis"),
+            F.try_variant_get(p, "$.originDataSourceId", "string").alias("originDataSourceId"),
+            F.transform(value, lambda x: F.struct(F.try_variant_get(x, "$.fpVal", "decimal(38,18)").alias("fpVal"))).alias("value"),
+        )
+
+    return F.transform(F.try_variant_get(v, "$.point", "array<variant>"), point)
 
-    A payload counts when its text is a JSON object; an absent, non-array or
-    empty ``point`` gives no points.
+
+def parse_payloads(payloads: DataFrame) -> DataFrame:
+    """Payload rows + ``points`` and ``status`` (null, ``bad_json`` or ``no_points``).
+
+    The fast path is ``from_json`` with a fixed schema. A payload it cannot
+    fit to that schema (``_corrupt`` set) is parsed again as VARIANT: if that
+    fails too, or the text is not a JSON object, it is ``bad_json``; if it
+    is an object whose fields have unexpected types, its points are read
+    field by field so one odd field spoils only itself. An absent,
+    non-array or empty ``point`` gives ``no_points``.
     """
+    j = F.from_json(F.col("payload"), PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    parsed = payloads.select("payload_id", "user_id", "fetched_at", "payload", j.alias("_j"))
+    clean = F.col("_j._corrupt").isNull()
     v = F.try_parse_json(F.col("payload"))
-    is_object = v.isNotNull() & F.ltrim(F.col("payload")).startswith("{")
-    points = F.try_variant_get(v, "$.point", "array<variant>")
+    is_object = clean | (v.isNotNull() & F.ltrim(F.col("payload")).startswith("{"))
+    points = F.when(clean, F.col("_j.point")).when(is_object, _points_from_variant(v))
     return (
-        payloads.select("payload_id", "user_id", "fetched_at", F.when(is_object, points).alias("points"), is_object.alias("_obj"))
+        parsed.select("payload_id", "user_id", "fetched_at", points.alias("points"), is_object.alias("_obj"))
         .withColumn(
             "status",
             F.when(~F.col("_obj"), F.lit(BAD_JSON))
@@ -47,21 +78,22 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 def explode_points(parsed: DataFrame) -> DataFrame:
     """One row per point of the parsed payloads, with the raw fields and the last ``fpVal`` as written."""
     p = F.col("point")
-    value = F.try_variant_get(p, "$.value", "array<variant>")
+    # No filter on status here: exploding a null or empty array gives no
+    # rows, and a filter on the derived status would be pushed below the
+    # projection and parse each payload again.
     return (
-        parsed.where(F.col("status").isNull())
-        .select("payload_id", "user_id", "fetched_at", F.posexplode("points").alias("position", "point"))
+        parsed.select("payload_id", "user_id", "fetched_at", F.posexplode("points").alias("position", "point"))
         .select(
             "payload_id",
             "user_id",
             "fetched_at",
             F.col("position").cast("int").alias("position"),
-            F.try_variant_get(p, "$.startTimeNanos", "string").alias("start_nanos"),
-            F.try_variant_get(p, "$.endTimeNanos", "string").alias("end_nanos"),
-            F.try_variant_get(p, "$.modifiedTimeMillis", "string").alias("modified_millis"),
-            F.try_variant_get(p, "$.originDataSourceId", "string").alias("origin"),
-            F.transform(value, lambda x: F.try_variant_get(x, "$.fpVal", "double")).alias("fp_vals"),
-            F.try_variant_get(F.try_element_at(value, F.lit(-1)), "$.fpVal", "decimal(38,18)").alias("last_fp"),
+            p["startTimeNanos"].alias("start_nanos"),
+            p["endTimeNanos"].alias("end_nanos"),
+            p["modifiedTimeMillis"].alias("modified_millis"),
+            p["originDataSourceId"].alias("origin"),
+            F.transform(p["value"], lambda x: x["fpVal"].cast("double")).alias("fp_vals"),
+            F.try_element_at(p["value"], F.lit(-1))["fpVal"].alias("last_fp"),
         )
     )
 

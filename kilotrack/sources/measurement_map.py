@@ -30,34 +30,44 @@ class MapItems(NamedTuple):
     rejects: DataFrame
 
 
-def parse_map_payloads(payloads: DataFrame) -> MapItems:
-    """Split map payloads into valid (user, date, weight) items and rejects.
-
-    Rejects carry payload_id, user_id, item (the member name, null for a whole
-    payload) and reason: ``bad_json`` when the text is not a JSON object,
-    ``bad_date`` for a name that is not a YYYY-MM-DD date, ``no_weight`` for a
-    null or non-numeric value.
+def map_items(payloads: DataFrame) -> DataFrame:
+    """One row per item of each map payload, or one row for a payload that is not a JSON object.
+
+    Columns: payload_id, user_id, fetched_at, item (member name), entry_date,
+    weight (2 places half to even on the digits as written) and reason: null
+    for a valid item, ``bad_json`` when the text is not a JSON object,
+    ``bad_date`` for a name that is not a YYYY-MM-DD date, ``no_weight`` for
+    a null or non-numeric value. Parsing and checking happen in one pass.
     """
     m = F.from_json(F.col("payload"), "map<string,variant>")
     parsed = payloads.select("payload_id", "user_id", "fetched_at", m.alias("m"))
-    bad_payloads = parsed.where(F.col("m").isNull()).select(
-        "payload_id", "user_id", F.lit(None).cast("string").alias("item"), F.lit(BAD_JSON).alias("reason")
-    )
-    exploded = parsed.select("payload_id", "user_id", "fetched_at", F.explode("m").alias("item", "value"))
+    exploded = parsed.select(
+        "payload_id", "user_id", "fetched_at", F.col("m").isNull().alias("_bad"),
+        F.explode_outer("m").alias("item", "value"),
+    ).where(F.col("_bad") | F.col("item").isNotNull())
     numeric = F.coalesce(F.schema_of_variant(F.col("value")).rlike(_NUMERIC), F.lit(False))
-    checked = exploded.select(
+    day = parse_iso_date(F.col("item"))
+    w = F.when(numeric, F.try_variant_get(F.col("value"), "$", "decimal(38,18)"))
+    return exploded.select(
         "payload_id", "user_id", "fetched_at", "item",
-        parse_iso_date(F.col("item")).alias("entry_date"),
-        F.when(numeric, F.try_variant_get(F.col("value"), "$", "decimal(38,18)")).alias("_w"),
-    ).withColumn(
-        "reason",
-        F.when(F.col("entry_date").isNull(), F.lit(BAD_DATE)).when(F.col("_w").isNull(), F.lit(NO_WEIGHT)),
+        day.alias("entry_date"),
+        F.bround(w, 2).cast("double").alias("weight"),
+        F.when(F.col("_bad"), F.lit(BAD_JSON)).when(day.isNull(), F.lit(BAD_DATE)).when(w.isNull(), F.lit(NO_WEIGHT))
+        .alias("reason"),
     )
-    items = checked.where(F.col("reason").isNull()).select(
-        "payload_id", "user_id", "fetched_at", "entry_date", F.bround(F.col("_w"), 2).cast("double").alias("weight")
+
+
+def split_items(items: DataFrame) -> MapItems:
+    """Valid items and rejects (payload_id, user_id, item, reason) of ``map_items`` output."""
+    return MapItems(
+        items.where(F.col("reason").isNull()).select("payload_id", "user_id", "fetched_at", "entry_date", "weight"),
+        items.where(F.col("reason").isNotNull()).select("payload_id", "user_id", "item", "reason"),
     )
-    bad_items = checked.where(F.col("reason").isNotNull()).select("payload_id", "user_id", "item", "reason")
-    return MapItems(items, bad_payloads.unionByName(bad_items))
+
+
+def parse_map_payloads(payloads: DataFrame) -> MapItems:
+    """Split map payloads into valid (user, date, weight) items and rejects with a reason."""
+    return split_items(map_items(payloads))
 
 
 def latest_item_per_day(items: DataFrame) -> DataFrame:
