@@ -69,7 +69,10 @@ def utc_date(ts: Column) -> Column:
 
 def conform_requests(requests: DataFrame) -> Checked:
     """Typed requests carrying their raw action and date text (internal form of conform_entries)."""
-    once = requests.dropDuplicates(["request_id"])
+    # Rows with the same request_id are identical copies (a retried delivery),
+    # so a plain distinct removes them; it plans as a hash aggregate on the
+    # row, where a dropDuplicates on request_id would sort-aggregate strings.
+    once = requests.distinct()
     action = F.lower(F.trim(F.col("action")))
     text = F.col("entry_date")
     day = F.when(text.rlike(_REQUEST_DATE), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))

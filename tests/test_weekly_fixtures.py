@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Row
 
 from kilotrack import schemas
 from kilotrack.operators import summary, weekly
