@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilotrack.functions.dates import day_start_nanos
+from kilotrack.functions.dates import day_start_nanos, nanos_to_date, parse_integer
 from kilotrack.operators.filters import DateLike, as_date
 from kilotrack.sources import fit, measurement_map
 
@@ -160,11 +160,40 @@ def filter_source_window(points: DataFrame, map_items: DataFrame, as_of: DateLik
 
 
 def ingest_quality_report(fit_payloads: DataFrame, map_payloads: DataFrame, tz: str = "UTC") -> DataFrame:
-    """How many payloads, points, days or items each source's ingest refuses, by reason."""
-    gfit = points_to_daily_entries(fit_payloads, tz).rejects
-    mfp = measurement_map.parse_map_payloads(map_payloads).rejects.select(F.lit(MFP).alias("source"), "reason")
-    both = gfit.select("source", "reason").unionByName(mfp)
-    return both.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("n"))
+    """How many payloads, points, days or items each source's ingest refuses, by reason.
+
+    Device payloads are parsed once: every page becomes one row per point
+    (or one row if the page itself is refused), and a single aggregate keyed
+    by (user, day, row reason) yields both the row-level counts and each
+    day's winning reading, whose missing weight is counted as ``no_weight``.
+    """
+    parsed = fit.parse_payloads(fit_payloads)
+    rows = parsed.select(
+        "user_id", "fetched_at", "payload_id", "status",
+        F.posexplode_outer(F.when(F.col("status").isNull(), F.col("points"))).alias("position", "point"),
+    )
+    end = parse_integer(F.col("point.endTimeNanos"))
+    dated = rows.select(
+        "user_id",
+        F.when(F.col("status").isNull(), nanos_to_date(end, tz)).alias("entry_date"),
+        F.coalesce(F.col("status"), F.when(end.isNull(), F.lit(fit.BAD_TIME))).alias("reason"),
+        F.struct(
+            end.alias("end_nanos"), "fetched_at", "payload_id", "position",
+            F.try_element_at(F.col("point.value"), F.lit(-1))["fpVal"].alias("weight"),
+        ).alias("_o"),
+    )
+    per_key = dated.groupBy("user_id", "entry_date", "reason").agg(
+        F.count(F.lit(1)).alias("n"), F.max("_o").alias("_w")
+    )
+    gfit = per_key.select(
+        F.lit(GFIT).alias("source"),
+        F.coalesce(F.col("reason"), F.when(F.col("_w.weight").isNull(), F.lit(fit.NO_WEIGHT))).alias("reason"),
+        F.when(F.col("reason").isNotNull(), F.col("n")).otherwise(F.lit(1)).alias("n"),
+    ).where(F.col("reason").isNotNull())
+    mfp = measurement_map.map_items(map_payloads).where(F.col("reason").isNotNull()).select(
+        F.lit(MFP).alias("source"), "reason", F.lit(1).cast("long").alias("n")
+    )
+    return gfit.unionByName(mfp).groupBy("source", "reason").agg(F.sum("n").alias("n"))
 
 
 def latest_payloads(fit_payloads: DataFrame, map_payloads: DataFrame) -> DataFrame:

@@ -58,19 +58,20 @@ def parse_sources(fit_payloads: DataFrame, map_payloads: DataFrame, valid: DataF
     return fit.parse_payloads(fit_p), measurement_map.map_items(map_p)
 
 
-def _count_per_user(df: DataFrame, name: str) -> DataFrame:
-    return df.groupBy("user_id").agg(F.count(F.lit(1)).alias(name))
+def flag_stored(entries: DataFrame, stored: DataFrame) -> DataFrame:
+    """Source entries with ``is_new``: true when the key is not in the stored table."""
+    keys = stored.select(*ENTRY_KEY, F.lit(True).alias("_stored"))
+    return entries.join(keys, ENTRY_KEY, "left").select(*ENTRY_COLUMNS, F.col("_stored").isNull().alias("is_new"))
 
 
-def sync_report_from(valid: DataFrame, gfit_e: DataFrame, gfit_n: DataFrame, mfp_e: DataFrame, mfp_n: DataFrame) -> DataFrame:
-    """Status per requested (user, source) from the received (E) and new (N) entries."""
-    counts = (
-        _count_per_user(gfit_e, "e").join(_count_per_user(gfit_n, "n"), "user_id", "left").withColumn("source", F.lit(GFIT))
-        .unionByName(
-            _count_per_user(mfp_e, "e").join(_count_per_user(mfp_n, "n"), "user_id", "left").withColumn("source", F.lit(MFP))
-        )
-    )
-    r = valid.join(counts, ["user_id", "source"], "left")
+def sync_report_from(valid: DataFrame, gfit_flagged: DataFrame, mfp_flagged: DataFrame) -> DataFrame:
+    """Status per requested (user, source) from flagged entries: received (E) and new (N) counted in one aggregate."""
+    def counts(df: DataFrame, source: str) -> DataFrame:
+        return df.groupBy("user_id").agg(
+            F.count(F.lit(1)).alias("e"), F.count(F.when(F.col("is_new"), 1)).alias("n")
+        ).withColumn("source", F.lit(source))
+
+    r = valid.join(counts(gfit_flagged, GFIT).unionByName(counts(mfp_flagged, MFP)), ["user_id", "source"], "left")
     e, n = F.coalesce(F.col("e"), F.lit(0)), F.coalesce(F.col("n"), F.lit(0))
     status = F.when(e == 0, F.lit(NO_DATA)).when(n == 0, F.lit(NO_NEW)).otherwise(F.lit(SUCCESS))
     return r.select(
@@ -97,11 +98,12 @@ def sync_from_parsed(stored: DataFrame, valid: DataFrame, refused: DataFrame, pa
     """``sync_entries`` from payloads parsed once (a job can stage them and derive everything here)."""
     gfit = ingest.fit_daily_from_parsed(parsed_fit, tz)
     mfp = ingest.map_daily_from_items(items)
-    keys = stored.select(*ENTRY_KEY)
-    gfit_new = gfit.entries.join(keys, ENTRY_KEY, "left_anti")
-    mfp_new = mfp.entries.join(keys, ENTRY_KEY, "left_anti")
-    new = gfit_new.unionByName(mfp_new.join(gfit_new.select(*ENTRY_KEY), ENTRY_KEY, "left_anti")).select(*ENTRY_COLUMNS)
-    report = sync_report_from(valid, gfit.entries, gfit_new, mfp.entries, mfp_new)
+    gfit_flagged = flag_stored(gfit.entries, stored)
+    mfp_flagged = flag_stored(mfp.entries, stored)
+    gfit_new = gfit_flagged.where(F.col("is_new")).select(*ENTRY_COLUMNS)
+    mfp_new = mfp_flagged.where(F.col("is_new")).select(*ENTRY_COLUMNS)
+    new = gfit_new.unionByName(mfp_new.join(gfit_new.select(*ENTRY_KEY), ENTRY_KEY, "left_anti"))
+    report = sync_report_from(valid, gfit_flagged, mfp_flagged)
     return SyncResult(new, report, gfit.rejects.unionByName(mfp.rejects), refused)
 
 

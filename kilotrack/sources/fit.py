@@ -78,11 +78,13 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 def explode_points(parsed: DataFrame) -> DataFrame:
     """One row per point of the parsed payloads, with the raw fields and the last ``fpVal`` as written."""
     p = F.col("point")
-    # No filter on status here: exploding a null or empty array gives no
-    # rows, and a filter on the derived status would be pushed below the
-    # projection and parse each payload again.
+    # The outer explode plus a filter on its output keeps Spark from inferring
+    # a "points not empty" filter from the generator and pushing it (and with
+    # it a second from_json) into the scan, ahead of any join that prunes
+    # payloads. No filter on the derived status either, for the same reason.
     return (
-        parsed.select("payload_id", "user_id", "fetched_at", F.posexplode("points").alias("position", "point"))
+        parsed.select("payload_id", "user_id", "fetched_at", F.posexplode_outer("points").alias("position", "point"))
+        .where(F.col("position").isNotNull())
         .select(
             "payload_id",
             "user_id",

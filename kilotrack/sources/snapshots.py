@@ -77,30 +77,29 @@ def new_version(base: str) -> str:
 def _frame_as_arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Turn one partition's JSON objects into the lines of one JSON array.
 
-    Works batch by batch with one batch of look-ahead, so a partition is
-    never held whole. An empty partition writes ``[]``, so no file is ever
-    empty.
+    Works batch by batch, holding back only the previous batch: its lines get
+    their separating commas once the next batch shows that more follow. A
+    partition is never held whole, and an empty partition writes ``[]``, so
+    no file is ever empty.
     """
-    first = True
-    pending: pd.Series | None = None
+    held = None
     for batch in batches:
-        objs = batch["obj"]
-        if objs.empty:
+        lines = batch["obj"].to_numpy(dtype=object)
+        if len(lines) == 0:
             continue
-        if pending is not None:
-            yield pd.DataFrame({"value": pending + ","})
-        lines = objs.copy()
-        if first:
-            lines.iloc[0] = "[" + lines.iloc[0]
-            first = False
-        lines.iloc[:-1] = lines.iloc[:-1] + ","
-        pending = lines
-    if pending is None:
+        if held is None:
+            lines = lines.copy()
+            lines[0] = "[" + lines[0]
+        else:
+            yield pd.DataFrame({"value": held + ","})
+        held = lines
+    if held is None:
         yield pd.DataFrame({"value": ["[]"]})
-    else:
-        last = pending.copy()
-        last.iloc[-1] = last.iloc[-1] + "]"
-        yield pd.DataFrame({"value": last})
+        return
+    last = held.copy()
+    last[:-1] = last[:-1] + ","
+    last[-1] = last[-1] + "]"
+    yield pd.DataFrame({"value": last})
 
 
 def write_entries_json(entries: DataFrame, base: str) -> str:

@@ -237,3 +237,20 @@ def test_latest_payload_is_archived_unchanged(spark):
     mp = spark.createDataFrame([(9, A, T0, "{}")], schemas.MAP_PAYLOADS)
     got = {(r.source, r.payload_id, r.payload) for r in ingest.latest_payloads(p, mp).collect()}
     assert got == {("gfit", 2, "{broken"), ("mfp", 9, "{}")}
+
+
+def test_json_snapshot_spanning_many_arrow_batches(spark):
+    base = os.path.join(tempfile.mkdtemp(prefix="kilotrack-json-"), "snap")
+    rows = [(f"user-{i % 7}", dt.date(2025, 1, 1) + dt.timedelta(days=i), 60.0 + i / 100) for i in range(250)]
+    df = spark.createDataFrame(rows, schemas.ENTRIES).repartition(3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        path = snapshots.write_entries_json(df, base)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for name in os.listdir(path):
+        if name.startswith("part-"):
+            with open(os.path.join(path, name)) as f:
+                json.loads(f.read())
+    back = snapshots.read_entries_json(spark, base)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
