@@ -38,6 +38,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     """(path, length) of every data file below ``path``; hidden and marker files left out."""
     fs, p = _fs(spark, path)

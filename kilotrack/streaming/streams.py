@@ -23,13 +23,16 @@ from kilotrack.sources import fit, snapshots
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files: int = 1) -> DataFrame:
-    """A file stream over the Parquet files of table ``name`` in ``tables_dir``, with an explicit schema."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .parquet(tables_dir)
-    )
+    """A file stream over table ``name`` of ``tables_dir`` (a folder of Parquet files, or one file), with an explicit schema.
+
+    New files landing in the table's folder are picked up in later batches,
+    ``max_files`` at a time.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    folder = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    if snapshots.is_dir(spark, folder):
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -110,12 +113,14 @@ def sync_stream(spark: SparkSession, payloads: DataFrame, stored: DataFrame, out
     written beside the added ones.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        result = ingest.points_to_daily_entries(batch)
+        parsed = fit.parse_payloads(batch).persist()
+        result = ingest.fit_daily_from_parsed(parsed)
         earlier = read_batches(spark, f"{out}/added", "user_id string, entry_date date, weight double", batch_id)
         known = stored.select(*ENTRY_KEY).unionByName(earlier.select(*ENTRY_KEY))
         new = result.entries.join(known, ENTRY_KEY, "left_anti")
         write_batch(new, f"{out}/added", batch_id)
         write_batch(result.rejects, f"{out}/rejects", batch_id)
+        parsed.unpersist()
 
     return run(payloads, handle, f"{out}/checkpoint", trigger_once)
 
