@@ -33,7 +33,6 @@ NOT_FOUND = "not_found"
 _REQUEST_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00)?$"
 
 REQUEST_COLUMNS = ["request_id", "user_id", "action", "entry_date", "weight", "requested_at"]
-REJECT_COLUMNS = ["request_id", "user_id", "action", "entry_date", "reason"]
 
 
 class Changed(NamedTuple):

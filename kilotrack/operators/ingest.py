@@ -23,8 +23,6 @@ GFIT = "gfit"
 MFP = "mfp"
 SOURCES = (GFIT, MFP)
 
-REJECT_COLUMNS = ["source", "reason", "payload_id", "user_id", "position", "entry_date", "item"]
-
 
 class Ingested(NamedTuple):
     """Entries produced by an ingest and the rows it quarantined (with a reason)."""

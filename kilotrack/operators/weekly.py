@@ -166,10 +166,6 @@ def weekly_aggregates(entries: DataFrame, goal: str = DEFAULT_GOAL) -> DataFrame
 # ------------------------------------------------------- on the weekly table
 
 
-def _to_h(c: str) -> Column:
-    return F.rint(F.col(c) * 100).cast("long")
-
-
 def last_n_weeks(weekly: DataFrame, weeks_limit: int | None = 4) -> DataFrame:
     """Keep each user's newest ``weeks_limit + 1`` weeks with data (all when None).
 
@@ -212,22 +208,15 @@ def latest_week(report: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ reports
 
 
-def report_table(
-    entries: DataFrame,
-    keys: Sequence[str] = KEY,
-    weeks_limit: Column | int | None = None,
-) -> DataFrame:
-    """Internal weekly report: the newest ``weeks_limit + 1`` weeks per key, baseline flagged.
+def mark_baseline(t: DataFrame, limit: Column) -> DataFrame:
+    """Keep the newest ``limit + 1`` weeks per key (all when ``limit`` is null) and zero the baseline.
 
-    ``weeks_limit`` may be a column (one limit per request). Changes are
-    computed against the previous week with data over all weeks of the
-    (already date-filtered) entries, then the oldest kept week becomes the
-    baseline: its change figures are zeroed and ``is_baseline`` is set.
+    ``t`` is the output of ``with_changes``; ``limit`` may differ per row
+    (one limit per request). The oldest kept week gets ``is_baseline`` and
+    zero change figures; every other week keeps its change against the
+    previous week with data.
     """
-    t = weekly_table(entries, keys)
-    limit = F.lit(weeks_limit) if isinstance(weeks_limit, int) or weeks_limit is None else weeks_limit
-    if weeks_limit is not None:
-        t = t.where(limit.isNull() | (F.col("rank") <= limit + 1))
+    t = t.where(limit.isNull() | (F.col("rank") <= limit + 1))
     is_baseline = F.col("prev_week").isNull() | (limit.isNotNull() & (F.col("rank") == limit + 1))
     zero = F.lit(0).cast("long")
     return (
@@ -238,6 +227,16 @@ def report_table(
     )
 
 
+def report_table(entries: DataFrame, keys: Sequence[str] = KEY, weeks_limit: int | None = None) -> DataFrame:
+    """Internal weekly report: the newest ``weeks_limit + 1`` weeks per key, baseline flagged.
+
+    Changes are computed against the previous week with data over all weeks
+    of the (already date-filtered) entries, then the oldest kept week
+    becomes the baseline.
+    """
+    return mark_baseline(weekly_table(entries, keys), F.lit(weeks_limit).cast("int"))
+
+
 def report_result(goal: Column) -> Column:
     return F.when(F.col("is_baseline"), F.lit(None).cast("string")).otherwise(score(F.col("change_h"), goal))
 
