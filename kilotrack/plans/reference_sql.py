@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the report jobs return.
+"""Reference SQL (DuckDB dialect) stating what the jobs return.
 
 Each constant is a self-contained query over views named like the tables
 (weight_entries, ...). The tests run them on small tables with DuckDB and
@@ -221,3 +221,302 @@ ENTRIES_FOR_USER_SQL = """
 SELECT * FROM weight_entries WHERE user_id = (
   SELECT user_id FROM weight_entries GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1)
 """
+
+
+# ------------------------------------------------------------------ ingest
+
+# Dated device readings: one row per point of each payload that is a JSON
+# object with a point array; end_nanos is null unless endTimeNanos is a
+# base-10 integer; weight is the last value's fpVal rounded half to even on
+# its digits as written; the day is floored in UTC.
+_READINGS = """
+WITH pages AS (
+  SELECT payload_id, user_id, fetched_at, json_extract(payload, '$.point[*]') AS pts
+  FROM fit_payloads
+  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND json_type(payload, '$.point') = 'ARRAY'
+), pts AS (
+  SELECT payload_id, user_id, fetched_at, unnest(pts) AS pt, unnest(range(len(pts))) AS pos FROM pages
+), readings AS (
+  SELECT payload_id, user_id, fetched_at, CAST(pos AS INTEGER) AS position,
+         CASE WHEN regexp_full_match(pt->>'$.endTimeNanos', '-?[0-9]+') THEN TRY_CAST(pt->>'$.endTimeNanos' AS BIGINT) END AS end_nanos,
+         CAST(round_even(TRY_CAST(pt->>'$.value[#-1].fpVal' AS DECIMAL(38, 18)), 2) AS DOUBLE) AS weight
+  FROM pts
+), dated AS (
+  SELECT *, DATE '1970-01-01' + CAST(CASE WHEN end_nanos >= 0 THEN end_nanos // 86400000000000
+                                         ELSE -((-end_nanos + 86399999999999) // 86400000000000) END AS INTEGER) AS entry_date
+  FROM readings WHERE end_nanos IS NOT NULL
+), winners AS (
+  SELECT * FROM dated
+  QUALIFY row_number() OVER (PARTITION BY user_id, entry_date
+                             ORDER BY end_nanos DESC, fetched_at DESC, payload_id DESC, position DESC) = 1
+)
+"""
+
+LAST_READING_PER_DAY_SQL = _READINGS + """
+SELECT user_id, entry_date, weight, end_nanos, payload_id, position FROM winners
+"""
+
+POINTS_TO_DAILY_ENTRIES_SQL = _READINGS + """
+SELECT user_id, entry_date, weight FROM winners WHERE weight IS NOT NULL
+"""
+
+NORMALIZE_POINTS_SQL = _READINGS + """
+SELECT payload_id, position, user_id, timezone('UTC', fetched_at) AS fetched_at, end_nanos, entry_date, weight FROM dated
+"""
+
+# Valid map items: member names that are YYYY-MM-DD dates with a JSON number
+# value; per user and date the latest fetch wins, ties to the greater id.
+_MAP_ITEMS = """
+WITH objs AS (
+  SELECT payload_id, user_id, fetched_at, payload FROM map_payloads
+  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+), items AS (
+  SELECT payload_id, user_id, fetched_at, k, json_extract(payload, '$."' || k || '"') AS v
+  FROM objs, unnest(json_keys(payload)) AS t(k)
+), valid AS (
+  SELECT payload_id, user_id, fetched_at,
+         CASE WHEN regexp_full_match(k, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(k AS DATE) END AS entry_date,
+         CASE WHEN json_type(v) IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+              THEN CAST(round_even(TRY_CAST(CAST(v AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) END AS weight
+  FROM items
+), map_entries AS (
+  SELECT user_id, entry_date, weight, payload_id FROM valid
+  WHERE entry_date IS NOT NULL AND weight IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id, entry_date ORDER BY fetched_at DESC, payload_id DESC) = 1
+)
+"""
+
+READ_MEASUREMENT_MAP_SQL = _MAP_ITEMS + "SELECT user_id, entry_date, weight, payload_id FROM map_entries"
+
+# ---------------------------------------------------------- manual requests
+
+_REQUESTS = """
+WITH r AS (SELECT DISTINCT * FROM entry_requests),
+c AS (
+  SELECT request_id, user_id, action AS raw_action, entry_date AS raw_date, weight, requested_at,
+         lower(trim(action)) AS act,
+         CASE WHEN regexp_full_match(entry_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00)?')
+              THEN TRY_CAST(substr(entry_date, 1, 10) AS DATE) END AS d
+  FROM r
+), checked AS (
+  SELECT *,
+         CASE WHEN act IS NULL OR act NOT IN ('insert', 'update', 'delete') THEN 'bad_action'
+              WHEN d IS NULL THEN 'bad_date'
+              WHEN act IN ('insert', 'update') AND weight IS NULL THEN 'missing_weight' END AS conform_reason,
+         CASE WHEN act = 'delete' THEN NULL
+              WHEN d > CAST(timezone('UTC', requested_at) AS DATE) THEN 'future_date'
+              WHEN isnan(weight) OR isinf(weight) THEN 'bad_weight'
+              WHEN round_even(weight, 2) <= 0 THEN 'not_positive' END AS valid_reason
+  FROM c
+), valid AS (
+  SELECT request_id, user_id, act, d, CASE WHEN act <> 'delete' THEN round_even(weight, 2) END AS w, requested_at,
+         raw_action, raw_date
+  FROM checked WHERE conform_reason IS NULL AND valid_reason IS NULL
+)
+"""
+
+CONFORM_ENTRIES_SQL = _REQUESTS + """
+SELECT request_id, user_id, act AS action, d AS entry_date, CASE WHEN act <> 'delete' THEN weight END AS weight,
+       timezone('UTC', requested_at) AS requested_at
+FROM checked WHERE conform_reason IS NULL
+"""
+
+VALIDATE_ENTRIES_SQL = _REQUESTS + """
+SELECT request_id, user_id, act AS action, d AS entry_date, w AS weight, timezone('UTC', requested_at) AS requested_at FROM valid
+"""
+
+INSERT_ENTRIES_SQL = _REQUESTS + """
+, cand AS (
+  SELECT user_id, d, w FROM valid WHERE act = 'insert'
+  QUALIFY row_number() OVER (PARTITION BY user_id, d ORDER BY requested_at, request_id) = 1
+)
+SELECT user_id, entry_date, weight FROM weight_entries
+UNION ALL
+SELECT c.user_id, c.d, c.w FROM cand c
+WHERE NOT EXISTS (SELECT 1 FROM weight_entries s WHERE s.user_id = c.user_id AND s.entry_date = c.d)
+"""
+
+UPDATE_ENTRIES_SQL = _REQUESTS + """
+, latest AS (
+  SELECT user_id, d, w FROM valid WHERE act = 'update'
+  QUALIFY row_number() OVER (PARTITION BY user_id, d ORDER BY requested_at DESC, request_id DESC) = 1
+)
+SELECT s.user_id, s.entry_date, coalesce(l.w, s.weight) AS weight
+FROM weight_entries s LEFT JOIN latest l ON l.user_id = s.user_id AND l.d = s.entry_date
+"""
+
+DELETE_ENTRIES_SQL = _REQUESTS + """
+SELECT s.user_id, s.entry_date, s.weight FROM weight_entries s
+WHERE NOT EXISTS (SELECT 1 FROM checked c WHERE c.conform_reason IS NULL AND c.act = 'delete'
+                  AND c.user_id = s.user_id AND c.d = s.entry_date)
+"""
+
+# Requests applied in order per key: before each request the key is present
+# if the last earlier insert or delete was an insert, else as stored.
+_APPLIED = _REQUESTS + """
+, o AS (
+  SELECT v.*, s.weight AS stored_w, s.user_id IS NOT NULL AS is_stored,
+         last_value(CASE WHEN act <> 'update' THEN act END IGNORE NULLS) OVER (
+           PARTITION BY v.user_id, v.d ORDER BY requested_at, request_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last_change
+  FROM valid v LEFT JOIN weight_entries s ON s.user_id = v.user_id AND s.entry_date = v.d
+), steps AS (
+  SELECT *, CASE WHEN last_change IS NULL THEN is_stored ELSE last_change = 'insert' END AS present_before FROM o
+), judged AS (
+  SELECT *, CASE WHEN act = 'insert' THEN NOT present_before ELSE present_before END AS ok FROM steps
+), final AS (
+  SELECT user_id, d,
+         coalesce(arg_max(act, (requested_at, request_id)) FILTER (WHERE act <> 'update') = 'insert', bool_or(is_stored)) AS present,
+         coalesce(arg_max(w, (requested_at, request_id)) FILTER (WHERE ok AND act <> 'delete'), any_value(stored_w)) AS weight
+  FROM judged GROUP BY user_id, d
+)
+"""
+
+APPLY_ENTRY_REQUESTS_SQL = _APPLIED + """
+SELECT s.user_id, s.entry_date, s.weight FROM weight_entries s
+WHERE NOT EXISTS (SELECT 1 FROM final f WHERE f.user_id = s.user_id AND f.d = s.entry_date)
+UNION ALL
+SELECT user_id, d, weight FROM final WHERE present
+"""
+
+ENTRY_REQUEST_REJECTS_SQL = _APPLIED + """
+SELECT request_id, user_id, raw_action AS action, raw_date AS entry_date, coalesce(conform_reason, valid_reason) AS reason
+FROM checked WHERE conform_reason IS NOT NULL OR valid_reason IS NOT NULL
+UNION ALL
+SELECT request_id, user_id, raw_action, raw_date, CASE WHEN act = 'insert' THEN 'duplicate' ELSE 'not_found' END
+FROM judged WHERE NOT ok
+"""
+
+LOOKUP_ENTRIES_SQL = """
+SELECT s.user_id, s.entry_date, s.weight FROM weight_entries s
+WHERE EXISTS (SELECT 1 FROM entry_requests r WHERE r.user_id = s.user_id
+              AND regexp_full_match(r.entry_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              AND TRY_CAST(r.entry_date AS DATE) = s.entry_date)
+"""
+
+# --------------------------------------------------------------------- sync
+
+_SYNC = """
+, req AS (SELECT DISTINCT user_id, source FROM sync_requests WHERE source IN ('gfit', 'mfp')),
+e_gfit AS (SELECT user_id, entry_date, weight FROM winners
+           WHERE weight IS NOT NULL AND user_id IN (SELECT user_id FROM req WHERE source = 'gfit')),
+e_mfp AS (SELECT user_id, entry_date, weight FROM map_entries
+          WHERE user_id IN (SELECT user_id FROM req WHERE source = 'mfp')),
+n_gfit AS (SELECT * FROM e_gfit e WHERE NOT EXISTS (SELECT 1 FROM weight_entries s WHERE s.user_id = e.user_id AND s.entry_date = e.entry_date)),
+n_mfp AS (SELECT * FROM e_mfp e WHERE NOT EXISTS (SELECT 1 FROM weight_entries s WHERE s.user_id = e.user_id AND s.entry_date = e.entry_date)),
+added AS (
+  SELECT * FROM n_gfit
+  UNION ALL
+  SELECT * FROM n_mfp m WHERE NOT EXISTS (SELECT 1 FROM n_gfit g WHERE g.user_id = m.user_id AND g.entry_date = m.entry_date)
+)
+"""
+
+_SYNC_BASE = _READINGS + ", " + _MAP_ITEMS.strip().removeprefix("WITH ") + _SYNC
+
+SYNC_ENTRIES_SQL = _SYNC_BASE + "SELECT user_id, entry_date, weight FROM added"
+
+SNAPSHOT_AFTER_SYNC_SQL = _SYNC_BASE + """
+SELECT user_id, entry_date, weight FROM weight_entries UNION ALL SELECT user_id, entry_date, weight FROM added
+"""
+
+SYNC_REPORT_SQL = _SYNC_BASE + """
+, counts AS (
+  SELECT r.user_id, r.source,
+         CASE WHEN r.source = 'gfit' THEN (SELECT count(*) FROM e_gfit e WHERE e.user_id = r.user_id)
+              ELSE (SELECT count(*) FROM e_mfp e WHERE e.user_id = r.user_id) END AS e,
+         CASE WHEN r.source = 'gfit' THEN (SELECT count(*) FROM n_gfit n WHERE n.user_id = r.user_id)
+              ELSE (SELECT count(*) FROM n_mfp n WHERE n.user_id = r.user_id) END AS n
+  FROM req r
+)
+SELECT user_id, source,
+       CASE WHEN e = 0 THEN 'no_data_received' WHEN n = 0 THEN 'no_new_data' ELSE 'sync_success' END AS status,
+       CASE WHEN e > 0 AND n > 0 THEN n END AS new_entries_count
+FROM counts
+"""
+
+NEW_ENTRIES_SQL = _READINGS + """
+SELECT w.user_id, w.entry_date, w.weight FROM winners w
+WHERE w.weight IS NOT NULL
+  AND w.user_id IN (SELECT user_id FROM sync_requests WHERE source = 'gfit')
+  AND NOT EXISTS (SELECT 1 FROM weight_entries s WHERE s.user_id = w.user_id AND s.entry_date = w.entry_date)
+"""
+
+SYNC_CONFLICTS_SQL = _READINGS + """
+SELECT s.user_id, s.entry_date, s.weight AS stored_weight, w.weight AS source_weight
+FROM winners w JOIN weight_entries s ON s.user_id = w.user_id AND s.entry_date = w.entry_date
+WHERE w.weight IS NOT NULL AND round_even(s.weight, 2) <> w.weight
+"""
+
+APPEND_ENTRIES_SQL = _MAP_ITEMS + """
+SELECT user_id, entry_date, weight FROM weight_entries
+UNION ALL
+SELECT m.user_id, m.entry_date, m.weight FROM map_entries m
+WHERE NOT EXISTS (SELECT 1 FROM weight_entries s WHERE s.user_id = m.user_id AND s.entry_date = m.entry_date)
+"""
+
+# Connectors read back exactly the stored table.
+STORED_TABLE_SQL = "SELECT user_id, entry_date, weight FROM weight_entries"
+
+EXPORT_USER_CSV_SQL = "SELECT user_id AS folder_user, user_id, entry_date, weight FROM weight_entries"
+
+# ------------------------------------------------------------ report requests
+
+_VALID_REPORT_REQUESTS = """
+WITH rr AS (
+  SELECT *, CASE WHEN goal IS NOT NULL AND goal NOT IN ('lose', 'gain', 'maintain') THEN 'bad_goal'
+                 WHEN weeks_limit <= 0 THEN 'bad_weeks_limit'
+                 WHEN date_from > date_to THEN 'bad_range' END AS reason
+  FROM report_requests
+)
+"""
+
+REPORT_REQUEST_REJECTS_SQL = _VALID_REPORT_REQUESTS + "SELECT request_id, user_id, reason FROM rr WHERE reason IS NOT NULL"
+
+_REQUEST_REPORT = _VALID_REPORT_REQUESTS + """
+, q AS (SELECT request_id, user_id, coalesce(goal, 'lose') AS goal, date_from, date_to, weeks_limit FROM rr WHERE reason IS NULL),
+w AS (
+  SELECT q.request_id, q.user_id, CAST(date_trunc('week', e.entry_date) AS DATE) AS week_start,
+         CAST(round_even(CAST(sum(CAST(round_even(e.weight, 2) * 100 AS BIGINT)) AS DOUBLE) / count(*), 0) AS BIGINT) AS a
+  FROM q JOIN weight_entries e ON e.user_id = q.user_id
+   AND (q.date_from IS NULL OR e.entry_date >= q.date_from) AND (q.date_to IS NULL OR e.entry_date <= q.date_to)
+  GROUP BY 1, 2, 3
+), kept AS (
+  SELECT w.*, q.goal, q.weeks_limit FROM w JOIN q USING (request_id)
+  QUALIFY q.weeks_limit IS NULL OR row_number() OVER (PARTITION BY w.request_id ORDER BY week_start DESC) <= q.weeks_limit + 1
+), d AS (SELECT *, lag(a) OVER (PARTITION BY request_id ORDER BY week_start) AS p FROM kept),
+rep AS (
+  SELECT request_id, user_id, week_start, CAST(a AS DOUBLE) / 100 AS avg_weight,
+         CAST(coalesce(a - p, 0) AS DOUBLE) / 100 AS weight_change,
+         CAST(coalesce(CAST(round_even(CAST((a - p) * 10000 AS DOUBLE) / nullif(p, 0), 0) AS BIGINT), 0) AS DOUBLE) / 100 AS weight_change_prc,
+         coalesce(CAST(round_even(CAST((a - p) * 100 AS DOUBLE) / 9, 0) AS BIGINT), 0) AS net_calories,
+         CASE WHEN p IS NULL THEN NULL
+              WHEN (goal = 'lose' AND a < p) OR (goal = 'gain' AND a > p) OR (goal = 'maintain' AND abs(a - p) <= 20) THEN 'positive'
+              ELSE 'negative' END AS result,
+         CASE WHEN p IS NULL THEN NULL WHEN a < p THEN 'positive' ELSE 'negative' END AS lose_result,
+         goal, p IS NULL AS oldest, a - p AS ch
+  FROM d
+)
+"""
+
+WEEKLY_REPORT_REQUESTS_SQL = _REQUEST_REPORT + """
+SELECT request_id, user_id, week_start, avg_weight, weight_change, weight_change_prc, net_calories, result, goal FROM rep
+"""
+
+SUMMARY_REQUESTS_SQL = _REQUEST_REPORT + """
+, m AS (
+  SELECT request_id, user_id, count(*) - 1 AS n,
+         sum(CAST(round(weight_change * 100) AS BIGINT)) FILTER (WHERE NOT oldest) AS s_ch,
+         sum(CAST(round(weight_change_prc * 100) AS BIGINT)) FILTER (WHERE NOT oldest) AS s_pc,
+         sum(net_calories) FILTER (WHERE NOT oldest) AS s_cal,
+         arg_max({'ws': week_start, 'avg': avg_weight, 'ch': weight_change, 'pc': weight_change_prc, 'cal': net_calories, 'res': lose_result}, week_start) AS l
+  FROM rep GROUP BY request_id, user_id
+)
+SELECT request_id, user_id,
+       CASE WHEN n > 0 THEN CAST(s_ch AS DOUBLE) / 100 ELSE 0.0 END AS total_change,
+       CASE WHEN n > 0 THEN CAST(round_even(CAST(s_ch AS DOUBLE) / n, 0) AS DOUBLE) / 100 ELSE 0.0 END AS avg_change,
+       CASE WHEN n > 0 THEN CAST(round_even(CAST(s_pc AS DOUBLE) / n, 0) AS DOUBLE) / 100 ELSE 0.0 END AS avg_change_prc,
+       CASE WHEN n > 0 THEN CAST(trunc(CAST(s_cal AS DOUBLE) / n) AS BIGINT) ELSE 0 END AS avg_net_calories,
+       l.ws AS latest_week_start, l.avg AS latest_avg_weight, l.ch AS latest_weight_change,
+       l.pc AS latest_weight_change_prc, l.cal AS latest_net_calories, l.res AS latest_result
+FROM m
+"""
