@@ -152,13 +152,16 @@ def insert_entries(stored: DataFrame, requests: DataFrame) -> Changed:
 
     Per key the earliest request (requested_at, then request_id) is the
     candidate and later ones are duplicates. Only insert requests are read.
+    The candidate is a per-key aggregate (combined map-side), so a key with
+    very many requests never lands whole in one task.
     """
     valid, _ = _valid(requests)
     ins = valid.where(F.col("action") == INSERT)
-    rank = F.row_number().over(Window.partitionBy(*ENTRY_KEY).orderBy(*_order()))
-    ranked = ins.withColumn("_rank", rank).join(_stored_keys(stored), ENTRY_KEY, "left")
-    refused = ranked.where((F.col("_rank") > 1) | F.col("_stored").isNotNull())
-    accepted = ranked.where((F.col("_rank") == 1) & F.col("_stored").isNull()).select(*ENTRY_COLUMNS)
+    first = ins.groupBy(*ENTRY_KEY).agg(F.min_by("request_id", F.struct(*_order())).alias("_first"))
+    ranked = ins.join(first, ENTRY_KEY).join(_stored_keys(stored), ENTRY_KEY, "left")
+    is_first = F.col("request_id") == F.col("_first")
+    refused = ranked.where(~is_first | F.col("_stored").isNotNull())
+    accepted = ranked.where(is_first & F.col("_stored").isNull()).select(*ENTRY_COLUMNS)
     return Changed(stored.select(*ENTRY_COLUMNS).unionByName(accepted), _reject_rows(refused, DUPLICATE))
 
 
@@ -186,24 +189,71 @@ def delete_entries(stored: DataFrame, requests: DataFrame) -> Changed:
     return Changed(table, _reject_rows(refused, NOT_FOUND))
 
 
-def apply_valid_requests(stored: DataFrame, valid: DataFrame) -> Changed:
+# Keys with more requests than this are scanned in ordered chunks (see below).
+HOT_KEY_REQUESTS = 100_000
+
+
+def _last_change_window() -> Column:
+    change = F.when(F.col("action") != UPDATE, F.col("action"))
+    return F.last(change, ignorenulls=True)
+
+
+def _presence_changes_before(ops: DataFrame, hot_threshold: int = HOT_KEY_REQUESTS,
+                             chunks: int | None = None) -> DataFrame:
+    """Add ``_last_change``: the last insert or delete of the same key before each request.
+
+    Ordinary keys use one running window per key. A key with more than
+    ``hot_threshold`` requests is not windowed in one task: its requests are
+    range-partitioned by (key, order) into ordered chunks, each chunk finds
+    its local last change, and a small carry table passes every chunk's
+    final change on to the later chunks of the same key (a two-pass prefix
+    scan). The hot-key list holds at most (requests / hot_threshold) keys.
+    """
+    order = F.struct(*_order())
+    before = Window.partitionBy(*ENTRY_KEY).orderBy(*_order()).rowsBetween(Window.unboundedPreceding, -1)
+    hot = (ops.groupBy(*ENTRY_KEY).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > hot_threshold).select(*ENTRY_KEY, F.lit(True).alias("_hot")))
+    # One small aggregate decides the plan: without hot keys the plain
+    # per-key window is used, and the range-partitioned path (which samples
+    # its input to find chunk bounds) is not planned at all.
+    if hot.isEmpty():
+        return ops.withColumn("_last_change", _last_change_window().over(before))
+    tagged = ops.join(hot, ENTRY_KEY, "left")
+    normal = tagged.where(F.col("_hot").isNull()).withColumn("_last_change", _last_change_window().over(before))
+
+    hot_ops = tagged.where(F.col("_hot"))
+    ranged = (hot_ops.repartitionByRange(chunks, *ENTRY_KEY, *_order()) if chunks else
+              hot_ops.repartitionByRange(*ENTRY_KEY, *_order()))
+    ranged = ranged.withColumn("_chunk", F.spark_partition_id())
+    change = F.when(F.col("action") != UPDATE, F.col("action"))
+    local = Window.partitionBy("_chunk", *ENTRY_KEY).orderBy(*_order()).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = ranged.withColumn("_local", _last_change_window().over(local))
+    ends = ranged.groupBy("_chunk", *ENTRY_KEY).agg(F.max_by(change, F.when(change.isNotNull(), order)).alias("_end"))
+    carried = Window.partitionBy(*ENTRY_KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    incoming = ends.select("_chunk", *ENTRY_KEY, F.last("_end", ignorenulls=True).over(carried).alias("_in"))
+    chunked = ranged.join(incoming, ["_chunk", *ENTRY_KEY], "left").withColumn(
+        "_last_change", F.coalesce(F.col("_local"), F.col("_in"))
+    ).drop("_local", "_in", "_chunk")
+    return normal.unionByName(chunked).drop("_hot")
+
+
+def apply_valid_requests(stored: DataFrame, valid: DataFrame, hot_threshold: int = HOT_KEY_REQUESTS,
+                         chunks: int | None = None) -> Changed:
     """Apply validated requests one at a time per key, in (requested_at, request_id) order.
 
     Presence of a key only changes on an insert (present afterwards, whether
     it succeeded or was a duplicate) or a delete (absent afterwards), so the
     presence before each request is decided by the last insert or delete
-    before it, or by the stored table when there is none. That is a running
-    window per key, and the final row per key is a per-key aggregate on the
-    same partitioning; no request is ever replayed in a loop.
+    before it, or by the stored table when there is none. That is a prefix
+    scan per key (see ``_presence_changes_before``), and the final row per
+    key is a per-key aggregate; no request is replayed in a loop.
     """
     state = stored.select(*ENTRY_KEY, F.lit(True).alias("_stored"), F.col("weight").alias("_stored_weight"))
-    ops = valid.join(state, ENTRY_KEY, "left")
-    win = Window.partitionBy(*ENTRY_KEY).orderBy(*_order()).rowsBetween(Window.unboundedPreceding, -1)
-    last_change = F.last(F.when(F.col("action") != UPDATE, F.col("action")), ignorenulls=True).over(win)
+    ops = _presence_changes_before(valid.join(state, ENTRY_KEY, "left"), hot_threshold, chunks)
     present = F.when(F.col("_last_change").isNull(), F.coalesce(F.col("_stored"), F.lit(False))).otherwise(
         F.col("_last_change") == INSERT
     )
-    ops = ops.withColumn("_last_change", last_change).withColumn("_present", present)
+    ops = ops.withColumn("_present", present)
     ok = F.when(F.col("action") == INSERT, ~F.col("_present")).otherwise(F.col("_present"))
     ops = ops.withColumn("_ok", ok)
     refused = ops.where(~F.col("_ok")).withColumn(
@@ -213,8 +263,8 @@ def apply_valid_requests(stored: DataFrame, valid: DataFrame) -> Changed:
     final = ops.groupBy(*ENTRY_KEY).agg(
         F.max_by(F.col("action"), F.when(F.col("action") != UPDATE, order)).alias("_last"),
         F.max_by(F.col("weight"), F.when(F.col("_ok") & (F.col("action") != DELETE), order)).alias("_set"),
-        F.first("_stored", ignorenulls=True).alias("_stored"),
-        F.first("_stored_weight", ignorenulls=True).alias("_stored_weight"),
+        F.max("_stored").alias("_stored"),
+        F.max("_stored_weight").alias("_stored_weight"),
     )
     present_after = F.coalesce(F.col("_last") == INSERT, F.col("_stored"), F.lit(False))
     touched = final.where(present_after).select(

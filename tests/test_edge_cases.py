@@ -254,3 +254,32 @@ def test_json_snapshot_spanning_many_arrow_batches(spark):
                 json.loads(f.read())
     back = snapshots.read_entries_json(spark, base)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_apply_splits_a_hot_key_across_chunks(spark):
+    import random
+
+    rnd = random.Random(3)
+    rows, table = [], {(A, d("2025-08-28")): 73.6}
+    for i in range(400):
+        act = rnd.choice(["insert", "update", "delete"])
+        rows.append((i, act, "2025-08-28", None if act == "delete" else float(60 + i % 30), i))
+    want, refused = dict(table), {}
+    for i, act, _, w, _ in rows:
+        k = (A, d("2025-08-28"))
+        if act == "insert":
+            if k in want:
+                refused[i] = "duplicate"
+            else:
+                want[k] = w
+        elif k not in want:
+            refused[i] = "not_found"
+        elif act == "update":
+            want[k] = w
+        else:
+            del want[k]
+    s = spark.createDataFrame([(A, d("2025-08-28"), 73.6)], schemas.ENTRIES)
+    valid = changes.validate_requests(changes.conform_requests(reqs(spark, rows)).kept).kept
+    out = changes.apply_valid_requests(s, valid, hot_threshold=10, chunks=7)
+    assert table_of(out.table) == want
+    assert {r.request_id: r.reason for r in out.rejects.collect()} == refused
