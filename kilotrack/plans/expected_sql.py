@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return.
+"""Expected results of the jobs, stated as SQL (DuckDB dialect).
 
 Each constant is a self-contained query over views named like the tables
 (weight_entries, ...). The tests run them on small tables with DuckDB and

@@ -6,12 +6,10 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
 import duckdb
-import pandas as pd
 import pytest
 
 from kilotrack.session import build_session
@@ -50,31 +48,3 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 9)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in df), key=repr)
-
-
-def assert_same_rows(spark_df, expected: pd.DataFrame, columns: list[str] | None = None):
-    """Compare a Spark result with expected rows, ignoring order; doubles to 1e-9."""
-    cols = columns or spark_df.columns
-    assert list(spark_df.columns) == list(expected.columns), (spark_df.columns, list(expected.columns))
-    got = rows_of(tuple(r) for r in spark_df.select(*cols).collect())
-    exp = rows_of(tuple(None if (isinstance(v, float) and math.isnan(v) and False) else (None if v is pd.NaT else v) for v in r)
-                  for r in expected[cols].astype(object).where(expected[cols].notna(), None).itertuples(index=False))
-    assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
-    diffs = [(g, e) for g, e in zip(got, exp) if g != e]
-    assert not diffs, f"{len(diffs)} rows differ, e.g. {diffs[:3]}"
