@@ -283,3 +283,31 @@ def test_apply_splits_a_hot_key_across_chunks(spark):
     out = changes.apply_valid_requests(s, valid, hot_threshold=10, chunks=7)
     assert table_of(out.table) == want
     assert {r.request_id: r.reason for r in out.rejects.collect()} == refused
+
+
+def test_request_reports_equal_the_single_user_report_on_week_edges(spark):
+    from kilotrack.operators import requests as rq
+    from kilotrack.operators import weekly
+
+    days = [(A, dt.date(2025, 1, 1) + dt.timedelta(days=i), 70 + (i * 7 % 13) / 10) for i in range(0, 90, 2)]
+    days += [(B, dt.date(2025, 2, 3), 80.0)]
+    entries = spark.createDataFrame(days, schemas.ENTRIES)
+    ranges = [
+        (1, A, "2025-01-08", "2025-01-10", None, "lose"),   # both bounds in one week
+        (2, A, None, "2025-02-12", 3, "gain"),              # open start, cut end week
+        (3, A, "2025-01-15", None, 2, "maintain"),          # cut start week, open end
+        (4, A, None, None, None, None),                     # whole history
+        (5, A, "2025-01-06", "2025-02-16", 4, "lose"),      # Monday to Sunday, no cut week
+        (6, A, "2025-01-07", "2025-01-07", None, "lose"),   # a single day
+        (7, B, "2025-02-01", "2025-02-28", 4, "lose"),
+    ]
+    req = spark.createDataFrame(
+        [(i, u, g, None if f is None else d(f), None if t is None else d(t), n, T0) for i, u, f, t, n, g in ranges],
+        schemas.REPORT_REQUESTS,
+    )
+    got = {}
+    for r in rq.weekly_report_requests(entries, req).collect():
+        got.setdefault(r.request_id, set()).add(tuple(r)[2:])
+    for i, u, f, t, n, g in ranges:
+        one = weekly.weekly_report(entries.where(F.col("user_id") == u), g or "lose", f, t, n)
+        assert got.get(i, set()) == {tuple(r)[1:] for r in one.collect()}, i
