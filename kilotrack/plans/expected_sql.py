@@ -520,3 +520,87 @@ SELECT request_id, user_id,
        l.pc AS latest_weight_change_prc, l.cal AS latest_net_calories, l.res AS latest_result
 FROM m
 """
+
+
+# ------------------------------------------------------------ more ingest
+
+# Device rows from the epoch to the end of 2027-01-09 (UTC) and map entries
+# from 365 days before that day on.
+FILTER_SOURCE_WINDOW_SQL = _READINGS + ", " + _MAP_ITEMS.strip().removeprefix("WITH ") + """
+SELECT 'gfit' AS source, payload_id, position, user_id, entry_date, weight FROM dated
+WHERE end_nanos >= 0 AND end_nanos < CAST(epoch(TIMESTAMP '2027-01-10 00:00:00') AS BIGINT) * 1000000000
+UNION ALL
+SELECT 'mfp', payload_id, CAST(NULL AS INTEGER), user_id, entry_date, weight FROM map_entries
+WHERE entry_date >= DATE '2027-01-09' - INTERVAL 365 DAY
+"""
+
+ARCHIVE_RAW_PAYLOADS_SQL = """
+WITH both_sources AS (
+  SELECT user_id, 'gfit' AS source, payload_id, fetched_at, payload FROM fit_payloads
+  UNION ALL
+  SELECT user_id, 'mfp', payload_id, fetched_at, payload FROM map_payloads
+)
+SELECT user_id, source, payload_id, timezone('UTC', fetched_at) AS fetched_at, payload FROM both_sources
+QUALIFY row_number() OVER (PARTITION BY user_id, source ORDER BY fetched_at DESC, payload_id DESC) = 1
+"""
+
+# Reject counts: device pages that are not JSON objects or have no points,
+# points without an integer end time, days whose winning point has no
+# weight; map payloads that are not objects, items with a bad date or no
+# numeric value.
+INGEST_QUALITY_REPORT_SQL = _READINGS + """
+, page_reasons AS (
+  SELECT CASE WHEN NOT json_valid(payload) OR json_type(payload) <> 'OBJECT' THEN 'bad_json'
+              WHEN coalesce(json_type(payload, '$.point') <> 'ARRAY', true) OR json_array_length(payload, '$.point') = 0 THEN 'no_points'
+         END AS reason
+  FROM fit_payloads
+), map_objs AS (
+  SELECT payload, json_valid(payload) AND json_type(payload) = 'OBJECT' AS ok FROM map_payloads
+), map_items AS (
+  SELECT json_extract(payload, '$."' || k || '"') AS v, k FROM map_objs, unnest(json_keys(payload)) AS t(k) WHERE ok
+), all_reasons AS (
+  SELECT 'gfit' AS source, reason FROM page_reasons WHERE reason IS NOT NULL
+  UNION ALL SELECT 'gfit', 'bad_time' FROM readings WHERE end_nanos IS NULL
+  UNION ALL SELECT 'gfit', 'no_weight' FROM winners WHERE weight IS NULL
+  UNION ALL SELECT 'mfp', 'bad_json' FROM map_objs WHERE NOT ok
+  UNION ALL SELECT 'mfp', CASE WHEN NOT regexp_full_match(k, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR TRY_CAST(k AS DATE) IS NULL THEN 'bad_date'
+                               WHEN json_type(v) NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') THEN 'no_weight' END
+            FROM map_items
+)
+SELECT source, reason, count(*) AS n FROM all_reasons WHERE reason IS NOT NULL GROUP BY source, reason
+"""
+
+# -------------------------------------------------------------- more sync
+
+REFRESH_WEEKLY_INCREMENTAL_SQL = _SYNC_BASE + """
+, after AS (SELECT user_id, entry_date, weight FROM weight_entries UNION ALL SELECT user_id, entry_date, weight FROM added),
+wk AS (
+  SELECT user_id, CAST(date_trunc('week', entry_date) AS DATE) AS week_start,
+         CAST(round_even(CAST(sum(CAST(round_even(weight, 2) * 100 AS BIGINT)) AS DOUBLE) / count(*), 0) AS BIGINT) AS a
+  FROM after GROUP BY 1, 2
+), wc AS (SELECT *, lag(a) OVER (PARTITION BY user_id ORDER BY week_start) AS p FROM wk)
+SELECT user_id, week_start, CAST(a AS DOUBLE) / 100 AS avg_weight,
+       CAST(coalesce(a - p, 0) AS DOUBLE) / 100 AS weight_change,
+       CAST(coalesce(CAST(round_even(CAST((a - p) * 10000 AS DOUBLE) / nullif(p, 0), 0) AS BIGINT), 0) AS DOUBLE) / 100 AS weight_change_prc,
+       CAST(round_even(CAST(coalesce(a - p, 0) * 100 AS DOUBLE) / 9, 0) AS BIGINT) AS net_calories,
+       CASE WHEN coalesce(a - p, 0) < 0 THEN 'positive' ELSE 'negative' END AS result
+FROM wc
+"""
+
+# ------------------------------------------------------ weekly quantiles
+
+# With at most 100 changes in a week the approximate percentiles are the
+# exact values at rank ceil(p * n); these tables stay below that.
+WEEKLY_CHANGE_QUANTILES_SQL = _WEEKLY + """
+, ch AS (
+  SELECT week_start, CAST(ch AS DOUBLE) / 100 AS c,
+         row_number() OVER (PARTITION BY week_start ORDER BY ch) AS r,
+         count(*) OVER (PARTITION BY week_start) AS n
+  FROM f WHERE p IS NOT NULL
+)
+SELECT week_start, any_value(n) AS n,
+       any_value(c) FILTER (WHERE r = CAST(ceil(0.1 * n) AS BIGINT)) AS q10,
+       any_value(c) FILTER (WHERE r = CAST(ceil(0.5 * n) AS BIGINT)) AS q50,
+       any_value(c) FILTER (WHERE r = CAST(ceil(0.9 * n) AS BIGINT)) AS q90
+FROM ch GROUP BY week_start
+"""
