@@ -604,3 +604,19 @@ SELECT week_start, any_value(n) AS n,
        any_value(c) FILTER (WHERE r = CAST(ceil(0.9 * n) AS BIGINT)) AS q90
 FROM ch GROUP BY week_start
 """
+
+READ_FIT_POINTS_SQL = """
+WITH pages AS (
+  SELECT payload_id, user_id, fetched_at, json_extract(payload, '$.point[*]') AS pts
+  FROM fit_payloads
+  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND json_type(payload, '$.point') = 'ARRAY'
+), pts AS (
+  SELECT payload_id, user_id, fetched_at, unnest(pts) AS pt, unnest(range(len(pts))) AS pos FROM pages
+)
+SELECT payload_id, user_id, timezone('UTC', fetched_at) AS fetched_at, CAST(pos AS INTEGER) AS position,
+       pt->>'$.startTimeNanos' AS start_nanos, pt->>'$.endTimeNanos' AS end_nanos,
+       pt->>'$.modifiedTimeMillis' AS modified_millis, pt->>'$.originDataSourceId' AS origin,
+       CASE WHEN json_type(pt, '$.value') = 'ARRAY'
+            THEN list_transform(json_extract(pt, '$.value[*]'), lambda x: TRY_CAST(x->>'$.fpVal' AS DOUBLE)) END AS fp_vals
+FROM pts
+"""
