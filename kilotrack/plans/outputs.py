@@ -20,6 +20,17 @@ def quarantine(spark: SparkSession, job: str, rejects: DataFrame) -> str:
     return path
 
 
+def write_entries_snapshot(table: DataFrame, path: str) -> DataFrame:
+    """Write a stored-entries table to a new folder, rows sorted by (user_id, entry_date) within each file.
+
+    The sort is per task (no shuffle). Parquet row groups then cover narrow
+    user ranges, so user filters skip most of them, and the weekly partial
+    aggregate finds each user's days together and combines them before its
+    shuffle.
+    """
+    return write_table(table.sortWithinPartitions("user_id", "entry_date"), path)
+
+
 def snapshot(spark: SparkSession, job: str, table: DataFrame) -> DataFrame:
     """Write ``table`` as a new snapshot of ``job``, never over a table being read, and read it back."""
-    return write_table(table, new_run_dir(spark, job, "snapshot"))
+    return write_entries_snapshot(table, new_run_dir(spark, job, "snapshot"))

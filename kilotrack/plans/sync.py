@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilotrack.operators import changes, ingest, sync, weekly
-from kilotrack.plans.outputs import quarantine, write_table
+from kilotrack.plans.outputs import quarantine, write_entries_snapshot, write_table
 from kilotrack.session import new_run_dir
 from kilotrack.sources import tables
 
@@ -64,7 +64,7 @@ def sync_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_after_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored table after a full sync, written as the next snapshot beside the old one."""
     stored, added, _, run = run_sync(spark, tables_dir, "snapshot_after_sync")
-    return write_table(stored.unionByName(added), f"{run}/snapshot")
+    return write_entries_snapshot(stored.unionByName(added), f"{run}/snapshot")
 
 
 def append_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
