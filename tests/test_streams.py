@@ -59,3 +59,37 @@ def test_sync_report_stream_matches_batch(spark, split_tables):
     batch = sync.sync_entries(tables.weight_entries(spark, d), tables.fit_payloads(spark, d),
                               tables.map_payloads(spark, d), tables.sync_requests(spark, d)).report
     assert same(jobs.stream_sync_report(spark, d), batch)
+
+
+def test_restart_neither_skips_nor_double_counts(spark):
+    """Stop after part of the files, add the rest, restart on the same progress: same result as one pass."""
+    from kilotrack import schemas
+    from kilotrack.streaming import streams
+
+    src = tables.fit_payloads(spark, data_dir("odd"))
+    folder = os.path.join(tempfile.mkdtemp(prefix="kilotrack-restart-"), "fit_payloads.parquet")
+    parts = src.randomSplit([0.5, 0.5], seed=11)
+    parts[0].repartition(3).write.parquet(folder)
+    out = os.path.join(tempfile.mkdtemp(prefix="kilotrack-restart-out-"), "weekly")
+    stream = streams.read_table_stream(spark, os.path.dirname(folder), "fit_payloads", schemas.FIT_PAYLOADS)
+    streams.weekly_average_stream(spark, stream, out)
+    parts[1].repartition(2).write.mode("append").parquet(folder)
+    parts[0].limit(50).write.mode("append").parquet(folder)  # a page fetched again, landing late
+    stream = streams.read_table_stream(spark, os.path.dirname(folder), "fit_payloads", schemas.FIT_PAYLOADS)
+    streams.weekly_average_stream(spark, stream, out)
+    daily = ingest.points_to_daily_entries(src).entries
+    assert same(streams.weekly_from_stream(spark, out), weekly.weekly_average(daily))
+
+    requests_dir = os.path.join(tempfile.mkdtemp(prefix="kilotrack-restart-req-"), "entry_requests.parquet")
+    reqs = tables.entry_requests(spark, data_dir("odd"))
+    halves = reqs.randomSplit([0.5, 0.5], seed=5)
+    halves[0].repartition(2).write.parquet(requests_dir)
+    stored = tables.weight_entries(spark, data_dir("odd"))
+    out2 = os.path.join(tempfile.mkdtemp(prefix="kilotrack-restart-out-"), "requests")
+    s2 = streams.read_table_stream(spark, os.path.dirname(requests_dir), "entry_requests", schemas.ENTRY_REQUESTS)
+    streams.entry_request_stream(spark, s2, stored, out2)
+    halves[1].repartition(2).write.mode("append").parquet(requests_dir)
+    s2 = streams.read_table_stream(spark, os.path.dirname(requests_dir), "entry_requests", schemas.ENTRY_REQUESTS)
+    streams.entry_request_stream(spark, s2, stored, out2)
+    batch = changes.apply_entry_requests(stored, reqs).table
+    assert same(streams.stored_after_request_stream(spark, stored, out2), batch)
