@@ -32,11 +32,16 @@ def nanos_to_micros(nanos: Column) -> Column:
 
 
 def nanos_to_date(nanos: Column, tz: str = "UTC") -> Column:
-    """Calendar date in time zone ``tz`` of an instant given in epoch nanoseconds."""
-    ts = F.timestamp_micros(nanos_to_micros(nanos))
+    """Calendar date in time zone ``tz`` of an instant given in epoch nanoseconds.
+
+    Computed by integer day arithmetic on epoch microseconds (shifted by the
+    zone's offset at that instant), so it does not depend on the session's
+    time zone.
+    """
+    micros = nanos_to_micros(nanos)
     if tz.upper() != "UTC":
-        ts = F.from_utc_timestamp(ts, tz)
-    return F.to_date(ts)
+        micros = F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(micros), tz))
+    return F.date_from_unix_date(F.floor(micros.cast("decimal(20,0)") / 86_400_000_000).cast("int"))
 
 
 def day_start_nanos(d: Column) -> Column:

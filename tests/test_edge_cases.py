@@ -311,3 +311,16 @@ def test_request_reports_equal_the_single_user_report_on_week_edges(spark):
     for i, u, f, t, n, g in ranges:
         one = weekly.weekly_report(entries.where(F.col("user_id") == u), g or "lose", f, t, n)
         assert got.get(i, set()) == {tuple(r)[1:] for r in one.collect()}, i
+
+
+def test_days_do_not_depend_on_the_session_time_zone(spark):
+    p = payloads(spark, [(1, A, T0, page(point(1740873600000000000, 70.0), point(1740873599999999999, 71.0)))])
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = sorted((r.entry_date, r.weight) for r in ingest.points_to_daily_entries(p).entries.collect())
+        req = reqs(spark, [(1, "insert", "2025-09-01", 70.0, 0)])
+        kept = changes.validate_entries(req).kept.count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [(d("2025-03-01"), 71.0), (d("2025-03-02"), 70.0)]
+    assert kept == 1
