@@ -292,10 +292,16 @@ def lookup_entries(stored: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def new_entries(source: DataFrame, stored: DataFrame, users: DataFrame) -> DataFrame:
-    """Source rows of the users being synced whose key is not stored yet, whatever their weight."""
+    """Source rows of the users being synced whose key is not stored yet, whatever their weight.
+
+    The stored table is narrowed to those users before the anti join, so only
+    their stored rows take part in the shuffle.
+    """
+    synced = users.select("user_id").distinct()
+    keys = stored.select(*ENTRY_KEY).join(synced, "user_id", "left_semi")
     return (
-        source.join(users.select("user_id"), "user_id", "left_semi")
-        .join(stored.select(*ENTRY_KEY), ENTRY_KEY, "left_anti")
+        source.join(synced, "user_id", "left_semi")
+        .join(keys, ENTRY_KEY, "left_anti")
         .select(*ENTRY_COLUMNS)
     )
 

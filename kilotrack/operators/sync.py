@@ -58,9 +58,20 @@ def parse_sources(fit_payloads: DataFrame, map_payloads: DataFrame, valid: DataF
     return fit.parse_payloads(fit_p), measurement_map.map_items(map_p)
 
 
-def flag_stored(entries: DataFrame, stored: DataFrame) -> DataFrame:
-    """Source entries with ``is_new``: true when the key is not in the stored table."""
-    keys = stored.select(*ENTRY_KEY, F.lit(True).alias("_stored"))
+def stored_keys_of(stored: DataFrame, users: DataFrame) -> DataFrame:
+    """Stored keys of the given users only.
+
+    A join against the stored table can broadcast only a small side, and the
+    stored table is the big one; narrowing it first to the syncing users (a
+    semi join whose user list adaptive execution broadcasts when small)
+    keeps the rest of the stored table out of the shuffle.
+    """
+    return stored.select(*ENTRY_KEY).join(users.select("user_id").distinct(), "user_id", "left_semi")
+
+
+def flag_stored(entries: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """Source entries with ``is_new``: true when the key is not among ``stored_keys``."""
+    keys = stored_keys.select(*ENTRY_KEY, F.lit(True).alias("_stored"))
     return entries.join(keys, ENTRY_KEY, "left").select(*ENTRY_COLUMNS, F.col("_stored").isNull().alias("is_new"))
 
 
@@ -98,8 +109,9 @@ def sync_from_parsed(stored: DataFrame, valid: DataFrame, refused: DataFrame, pa
     """``sync_entries`` from payloads parsed once (a job can stage them and derive everything here)."""
     gfit = ingest.fit_daily_from_parsed(parsed_fit, tz)
     mfp = ingest.map_daily_from_items(items)
-    gfit_flagged = flag_stored(gfit.entries, stored)
-    mfp_flagged = flag_stored(mfp.entries, stored)
+    keys = stored_keys_of(stored, valid)
+    gfit_flagged = flag_stored(gfit.entries, keys)
+    mfp_flagged = flag_stored(mfp.entries, keys)
     gfit_new = gfit_flagged.where(F.col("is_new")).select(*ENTRY_COLUMNS)
     mfp_new = mfp_flagged.where(F.col("is_new")).select(*ENTRY_COLUMNS)
     new = gfit_new.unionByName(mfp_new.join(gfit_new.select(*ENTRY_KEY), ENTRY_KEY, "left_anti"))

@@ -116,7 +116,9 @@ def sync_stream(spark: SparkSession, payloads: DataFrame, stored: DataFrame, out
         parsed = fit.parse_payloads(batch).persist()
         result = ingest.fit_daily_from_parsed(parsed)
         earlier = read_batches(spark, f"{out}/added", "user_id string, entry_date date, weight double", batch_id)
-        known = stored.select(*ENTRY_KEY).unionByName(earlier.select(*ENTRY_KEY))
+        # Only the stored rows of this batch's users can collide with its days.
+        users = result.entries.select("user_id").distinct()
+        known = stored.select(*ENTRY_KEY).unionByName(earlier.select(*ENTRY_KEY)).join(users, "user_id", "left_semi")
         new = result.entries.join(known, ENTRY_KEY, "left_anti")
         write_batch(new, f"{out}/added", batch_id)
         write_batch(result.rejects, f"{out}/rejects", batch_id)
