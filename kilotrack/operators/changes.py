@@ -147,6 +147,17 @@ def _stored_keys(stored: DataFrame) -> DataFrame:
     return stored.select(*ENTRY_KEY, F.lit(True).alias("_stored"))
 
 
+def stored_rows_for(stored: DataFrame, requests: DataFrame) -> DataFrame:
+    """The stored rows whose key some request names.
+
+    Joins that look up stored rows for requests would otherwise have the
+    whole stored table on the side that cannot be broadcast; the semi join
+    against the (small, broadcastable) request keys keeps the rest of the
+    stored table out of the shuffle.
+    """
+    return stored.join(requests.select(*ENTRY_KEY).distinct(), ENTRY_KEY, "left_semi")
+
+
 def insert_entries(stored: DataFrame, requests: DataFrame) -> Changed:
     """Insert validated manual entries; a stored key is refused as ``duplicate`` and keeps its value.
 
@@ -158,7 +169,7 @@ def insert_entries(stored: DataFrame, requests: DataFrame) -> Changed:
     valid, _ = _valid(requests)
     ins = valid.where(F.col("action") == INSERT)
     first = ins.groupBy(*ENTRY_KEY).agg(F.min_by("request_id", F.struct(*_order())).alias("_first"))
-    ranked = ins.join(first, ENTRY_KEY).join(_stored_keys(stored), ENTRY_KEY, "left")
+    ranked = ins.join(first, ENTRY_KEY).join(_stored_keys(stored_rows_for(stored, ins)), ENTRY_KEY, "left")
     is_first = F.col("request_id") == F.col("_first")
     refused = ranked.where(~is_first | F.col("_stored").isNotNull())
     accepted = ranked.where(is_first & F.col("_stored").isNull()).select(*ENTRY_COLUMNS)
@@ -176,7 +187,7 @@ def update_entries(stored: DataFrame, requests: DataFrame) -> Changed:
     table = stored.join(latest, ENTRY_KEY, "left").select(
         *ENTRY_KEY, F.coalesce(F.col("_new"), F.col("weight")).alias("weight")
     )
-    refused = upd.join(stored.select(*ENTRY_KEY), ENTRY_KEY, "left_anti")
+    refused = upd.join(stored_rows_for(stored, upd).select(*ENTRY_KEY), ENTRY_KEY, "left_anti")
     return Changed(table, _reject_rows(refused, NOT_FOUND))
 
 
@@ -185,7 +196,7 @@ def delete_entries(stored: DataFrame, requests: DataFrame) -> Changed:
     conformed = conform_requests(requests).kept
     dels = conformed.where(F.col("action") == DELETE)
     table = stored.join(dels.select(*ENTRY_KEY), ENTRY_KEY, "left_anti").select(*ENTRY_COLUMNS)
-    refused = dels.join(stored.select(*ENTRY_KEY), ENTRY_KEY, "left_anti")
+    refused = dels.join(stored_rows_for(stored, dels).select(*ENTRY_KEY), ENTRY_KEY, "left_anti")
     return Changed(table, _reject_rows(refused, NOT_FOUND))
 
 
@@ -248,7 +259,9 @@ def apply_valid_requests(stored: DataFrame, valid: DataFrame, hot_threshold: int
     scan per key (see ``_presence_changes_before``), and the final row per
     key is a per-key aggregate; no request is replayed in a loop.
     """
-    state = stored.select(*ENTRY_KEY, F.lit(True).alias("_stored"), F.col("weight").alias("_stored_weight"))
+    state = stored_rows_for(stored, valid).select(
+        *ENTRY_KEY, F.lit(True).alias("_stored"), F.col("weight").alias("_stored_weight")
+    )
     ops = _presence_changes_before(valid.join(state, ENTRY_KEY, "left"), hot_threshold, chunks)
     present = F.when(F.col("_last_change").isNull(), F.coalesce(F.col("_stored"), F.lit(False))).otherwise(
         F.col("_last_change") == INSERT
