@@ -199,11 +199,12 @@ def latest_payloads(fit_payloads: DataFrame, map_payloads: DataFrame) -> DataFra
     both = fit_payloads.select(F.lit(GFIT).alias("source"), "user_id", "payload_id", "fetched_at", "payload").unionByName(
         map_payloads.select(F.lit(MFP).alias("source"), "user_id", "payload_id", "fetched_at", "payload")
     )
-    # Pick the winner's id with a small aggregate, then fetch only the winning
-    # texts with a semi join; large payload strings never enter an aggregation buffer.
-    ids = both.groupBy("user_id", "source").agg(F.max(F.struct("fetched_at", "payload_id")).alias("_w")).select(
-        "user_id", "source", F.col("_w.payload_id").alias("payload_id")
-    )
-    return both.join(ids, ["user_id", "source", "payload_id"], "left_semi").select(
-        "user_id", "source", "payload_id", "fetched_at", "payload"
+    # A partial aggregate: each task keeps one payload per (user, source)
+    # before the shuffle, so the shuffle never carries the whole payload table
+    # (a semi join against the winning ids would, once there are too many
+    # users to broadcast the ids).
+    latest = both.groupBy("user_id", "source").agg(F.max(F.struct("fetched_at", "payload_id", "payload")).alias("_w"))
+    return latest.select(
+        "user_id", "source", F.col("_w.payload_id").alias("payload_id"), F.col("_w.fetched_at").alias("fetched_at"),
+        F.col("_w.payload").alias("payload"),
     )
