@@ -91,7 +91,7 @@ def character_spans(text: str, runs: list[tuple[int, int]]) -> list[tuple[int, i
 def find_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, automaton_bytes: int = AUTOMATON_BYTES, carry: tuple[str, ...] = (), id_column: str = "doc_id", text_column: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """For every document the words and passages it shares with benchmark items.
 
-    Returns the document's id and the columns named in ``carry``, then n_words,
+    Returns the document's id and the columns named in ``carry`` (with any, the text too), then n_words,
     n_hit (words inside any window of an item), items (ids of items with a
     window in the text, sorted) and spans (start and end of each shared passage
     as character positions in the original text).

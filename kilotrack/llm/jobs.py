@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilotrack.llm import decontamination, line_dedup, packing, token_counts, token_files
+from kilotrack.llm import decontamination, host_rules, licenses, line_dedup, packing, sharding, shingle_join, token_counts, token_files, toxicity
 from kilotrack.llm.tokens import tokenizer_path
+from kilotrack.plans.outputs import write_table
 from kilotrack.session import new_run_dir
 
 
@@ -45,3 +46,35 @@ def repeated_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that three or more documents share, as a checksum of the text that stays."""
     kept = line_dedup.drop_repeated_lines(_documents(spark, tables_dir))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard of 40 and its place there; the shards have about equal bytes."""
+    rows = write_table(sharding.with_slots(_documents(spark, tables_dir)), new_run_dir(spark, "document_slots"))
+    slot_map = write_table(sharding.new_map(sharding.slot_sizes(rows), shards=40), new_run_dir(spark, "slot_map"))
+    placed = sharding.assign(rows, slot_map)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document names in a notice, with how closely the notice follows a known one."""
+    return licenses.find_licenses(_documents(spark, tables_dir))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule counts of every document, and whether it stays, by its own text and its source's record."""
+    return host_rules.judge_documents(_documents(spark, tables_dir))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of all ids, chosen by a checksum, is never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs, labels = _documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
+    lexicon = toxicity.learn_lexicon(docs.where(~held_out), labels.where(~held_out))
+    scores = toxicity.score_documents(docs, lexicon)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near copies: texts that share 85 % of their four-word shingles, directly or through others."""
+    return shingle_join.similar_documents(_documents(spark, tables_dir), size=4, percent=85)
