@@ -95,7 +95,11 @@ def keep_good_documents(docs: DataFrame, host_column: str = "source", text_colum
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(host_column).alias("host"), F.col(text_column).alias("text"))
     judged = with_rule_counts(rows)
     rejected = _rejected_hosts(judged.select("host", "base_failed"), max_failures)
-    return judged.where(~F.col("base_failed")).join(rejected, "host", "left_anti").select("row.*")
+    # A row number keeps the filter above the counts. Spark would otherwise write them out
+    # inside the filter, one in the other, and work the inner ones out for every element.
+    numbered = judged.withColumn("_number", F.monotonically_increasing_id())
+    good = numbered.where(~F.col("base_failed") & (F.col("_number") >= 0))
+    return good.join(rejected, "host", "left_anti").select("row.*")
 
 
 def _rejected_hosts(judged: DataFrame, max_failures: float) -> DataFrame:
