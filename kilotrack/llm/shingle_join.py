@@ -6,7 +6,7 @@ most (a + b)(1 - t)/(1 + t) shingles. The join rests on that bound twice:
 * Shingles are dealt by hash to more groups than may differ, so similar sets
   have a group in common that isn't empty. Groups are the keys by which sets
   meet: rows are never compared without one.
-* The number of a set's shingles in each of 32 coarser groups is a point. Two
+* The number of a set's shingles in each of 128 coarser groups is a point. Two
   sets share at most the sum of the smaller of their counts, and a set shares at
   most that much with any set below a tree node that holds the largest counts
   of its members. Only pairs that pass are compared shingle by shingle.
@@ -30,7 +30,7 @@ from kilotrack.plans.outputs import write_table
 from kilotrack.session import new_run_dir
 
 #: Coordinates of a point.
-COORDINATES = 32
+COORDINATES = 128
 #: Sizes in one band differ by this factor at most; a band has one number of groups.
 _BAND = 1.35
 #: Keys that a task gathers before it hands them on, and keys in one bucket.
@@ -280,9 +280,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_colu
     shingles is at least ``percent`` hundredths. The result is exact but for
     collisions of 64-bit hashes.
 
-    Equal sets count once. Every set first meets the least set that it shares a
-    key with; that links most copies in as many comparisons as there are
-    copies. Only keys that still join unlinked sets get a tree and comparisons
+    Equal sets count once. Each key has a hub, its least set, and every set is
+    first compared with the hub that it shares most keys with; that links most
+    copies in as many comparisons as there are copies. Only keys that still join unlinked sets get a tree and comparisons
     between those. Null texts and texts without words have no shingles and no
     links. Ids are whole numbers. A row with a null id is linked only if another
     row with an id has an equal set; else its component is null. Other columns
@@ -296,13 +296,17 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_colu
     total = sets.agg(F.sum("n")).first()[0] or 0
     buckets = max(8, math.ceil(0.01 * (100 - percent) * 2 * total / _BUCKET_KEYS))
     meetings = stage(_meetings(docs, size, percent, buckets), "shared_keys")
-    pairs = meetings.where("member <> hub").select(F.greatest("member", "hub").alias("a"), F.least("member", "hub").alias("b")).distinct()
+    shared = meetings.where("member <> hub").groupBy("member", "hub").agg(F.count(F.lit(1)).alias("keys"))
+    pairs = shared.groupBy(F.col("member").alias("a")).agg(F.max(F.struct("keys", "hub"))["hub"].alias("b"))
     links = stage(_similar(stage(_may_be_similar(pairs, sets, percent), "candidate_pairs"), docs, sets, size, percent), "links")
     labels = components(links)
 
     named = meetings.select("key", "member").distinct().join(labels.withColumnRenamed("node", "member"), "member", "left").withColumn("label", F.coalesce("component", "member"))
     named = stage(named.select("key", "member", "label"), "labelled_keys")
-    open_keys = named.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
+    # Keys with the same members ask for the same comparisons: one of them is enough.
+    members = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64("member").bitwiseAND(2**31 - 1)), F.bit_xor(F.xxhash64("member")))
+    open_keys = named.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), members.alias("members")).where("low < high")
+    open_keys = open_keys.groupBy("members").agg(F.min("key").alias("key")).select("key")
     groups = named.join(open_keys, "key").join(sets.select(F.col("set").alias("member"), "point"), "member")
     more = stage(_tree_pairs(groups.select("key", "member", "label", "point"), percent), "tree_pairs")
     labels = stage(components(links.union(_similar(more, docs, sets, size, percent))), "set_components")
