@@ -13,6 +13,7 @@ import json
 import os
 import re
 import struct
+import unicodedata
 
 from tokenizers import Tokenizer
 
@@ -92,13 +93,6 @@ class TextEncoder:
 
     def _letter_ids(self, word: str) -> bytes:
         """Ids of a run of letters straight from the merge table, without the search for words."""
-        if self._kind == "unspaced":
-            if word.isascii():
-                word = word.lower()
-            else:
-                word = self.tokenizer.normalizer.normalize_str(word)
-                if not word.isalpha():
-                    return self._text_ids(word)
         if word.isascii():
             symbols = word.replace(" ", _SPACE_SYMBOL)
         else:
@@ -108,7 +102,11 @@ class TextEncoder:
     def words(self, text: str) -> tuple[str, list[str]] | None:
         """(first word, the words that follow a space); None if this text can't be cut at its spaces."""
         if self._kind == "unspaced":
-            return "", text.replace("\n", " ").split(" ")
+            plain = text.lower() if text.isascii() else unicodedata.normalize("NFC", text).lower()
+            # A capital sigma's lower case depends on its neighbours only in Python; special strings may appear by lowering.
+            if "\u03a3" in text or any(s in plain for s in self._special) or not unicodedata.is_normalized("NFC", plain):
+                return None
+            return "", plain.replace("\n", " ").split(" ")
         if self._kind != "spaced" or any(s in text for s in self._special):
             return None
         if _SPACE_RUN.search(text) and _INNER_SPACE.search(text):

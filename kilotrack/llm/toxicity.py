@@ -20,6 +20,8 @@ STEMS = range(4, 9)
 #: A term must be this many times as frequent in toxic documents as in others.
 MIN_RATIO = 5
 MAX_TERMS = 5000
+#: Terms after which a toxic document asks for no more.
+EXPLAINED = 5
 
 # Harmless phrases with words that are often meant as insults.
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "trash collection", "clown fish", "clown car", "scum line", "pond scum", "worthless check")
@@ -99,9 +101,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_c
 
     Takes at most ``sample`` documents of each class; that bounds all that is
     gathered here. Terms that are much more frequent in toxic documents are
-    candidates. Of these, the one that says most about the toxic documents is taken, then
-    the one that says most about the others, and so on: words that only come along
-    with a copied text aren't taken. Rows with a null id, text or label teach
+    candidates. The one that says most about the toxic documents is taken, then
+    the next, leaving out documents that have EXPLAINED terms already: words
+    that only come along with a copied text are mostly not taken. Rows with a null id, text or label teach
     nothing. Without toxic documents the lexicon is empty.
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
@@ -131,17 +133,17 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_c
             held = [sorted(terms(folded(t.as_py())) & known.keys()) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([pa.array(held, pa.list_(pa.string()))], names=["terms"])
 
-    left = [set(r["terms"]) for r in rows.where("label = 1").mapInArrow(holders, "terms array<string>").collect()]
+    left = [[set(r["terms"]), 0] for r in rows.where("label = 1").mapInArrow(holders, "terms array<string>").collect()]
     chosen: dict[str, float] = {}
-    while left:
-        held = Counter(t for own in left for t in own)
-        if not held:
-            break
+    while held := Counter(t for own, _ in left for t in own):
         best, n = max(held.items(), key=lambda x: (x[1] * known[x[0]], -len(x[0]), x[0]))
-        if n < max(3, toxic // 1000):
+        if n < max(3, toxic // 50):
             break
         chosen[best] = known[best]
-        left = [own for own in left if best not in own]
+        for doc in left:
+            doc[1] += best in doc[0]
+            doc[0] = {t for t in doc[0] if not (t.startswith(best) or best.startswith(t))}
+        left = [doc for doc in left if doc[1] < EXPLAINED]
     lexicon = Lexicon(chosen)
     lexicon.slope, lexicon.shift = _curve(*_evidence(rows, lexicon))
     rows.unpersist()
