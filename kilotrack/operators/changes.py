@@ -30,7 +30,7 @@ DUPLICATE = "duplicate"
 NOT_FOUND = "not_found"
 
 # A submitted date: YYYY-MM-DD, optionally followed by exactly T00:00:00.
-_REQUEST_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00)?$"
+_REQUEST_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00)?\z"
 
 REQUEST_COLUMNS = ["request_id", "user_id", "action", "entry_date", "weight", "requested_at"]
 
@@ -200,56 +200,18 @@ def delete_entries(stored: DataFrame, requests: DataFrame) -> Changed:
     return Changed(table, _reject_rows(refused, NOT_FOUND))
 
 
-# Keys with more requests than this are scanned in ordered chunks (see below).
-HOT_KEY_REQUESTS = 100_000
-
-
-def _last_change_window() -> Column:
-    change = F.when(F.col("action") != UPDATE, F.col("action"))
-    return F.last(change, ignorenulls=True)
-
-
-def _presence_changes_before(ops: DataFrame, hot_threshold: int = HOT_KEY_REQUESTS,
-                             chunks: int | None = None) -> DataFrame:
+def _presence_changes_before(ops: DataFrame) -> DataFrame:
     """Add ``_last_change``: the last insert or delete of the same key before each request.
 
-    Ordinary keys use one running window per key. A key with more than
-    ``hot_threshold`` requests is not windowed in one task: its requests are
-    range-partitioned by (key, order) into ordered chunks, each chunk finds
-    its local last change, and a small carry table passes every chunk's
-    final change on to the later chunks of the same key (a two-pass prefix
-    scan). The hot-key list holds at most (requests / hot_threshold) keys.
+    One running window per key, whatever the number of its requests: Spark
+    sorts and scans a key's rows from disk if they don't fit in memory.
     """
-    order = F.struct(*_order())
     before = Window.partitionBy(*ENTRY_KEY).orderBy(*_order()).rowsBetween(Window.unboundedPreceding, -1)
-    hot = (ops.groupBy(*ENTRY_KEY).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > hot_threshold).select(*ENTRY_KEY, F.lit(True).alias("_hot")))
-    # One small aggregate decides the plan: without hot keys the plain
-    # per-key window is used, and the range-partitioned path (which samples
-    # its input to find chunk bounds) is not planned at all.
-    if hot.isEmpty():
-        return ops.withColumn("_last_change", _last_change_window().over(before))
-    tagged = ops.join(hot, ENTRY_KEY, "left")
-    normal = tagged.where(F.col("_hot").isNull()).withColumn("_last_change", _last_change_window().over(before))
-
-    hot_ops = tagged.where(F.col("_hot"))
-    ranged = (hot_ops.repartitionByRange(chunks, *ENTRY_KEY, *_order()) if chunks else
-              hot_ops.repartitionByRange(*ENTRY_KEY, *_order()))
-    ranged = ranged.withColumn("_chunk", F.spark_partition_id())
     change = F.when(F.col("action") != UPDATE, F.col("action"))
-    local = Window.partitionBy("_chunk", *ENTRY_KEY).orderBy(*_order()).rowsBetween(Window.unboundedPreceding, -1)
-    ranged = ranged.withColumn("_local", _last_change_window().over(local))
-    ends = ranged.groupBy("_chunk", *ENTRY_KEY).agg(F.max_by(change, F.when(change.isNotNull(), order)).alias("_end"))
-    carried = Window.partitionBy(*ENTRY_KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    incoming = ends.select("_chunk", *ENTRY_KEY, F.last("_end", ignorenulls=True).over(carried).alias("_in"))
-    chunked = ranged.join(incoming, ["_chunk", *ENTRY_KEY], "left").withColumn(
-        "_last_change", F.coalesce(F.col("_local"), F.col("_in"))
-    ).drop("_local", "_in", "_chunk")
-    return normal.unionByName(chunked).drop("_hot")
-
-
-def apply_valid_requests(stored: DataFrame, valid: DataFrame, hot_threshold: int = HOT_KEY_REQUESTS,
-                         chunks: int | None = None) -> Changed:
+    return ops.withColumn("_last_change", F.last(change, ignorenulls=True).over(before))
+
+
+def apply_valid_requests(stored: DataFrame, valid: DataFrame) -> Changed:
     """Apply validated requests one at a time per key, in (requested_at, request_id) order.
 
     Presence of a key only changes on an insert (present afterwards, whether
@@ -262,7 +224,7 @@ def apply_valid_requests(stored: DataFrame, valid: DataFrame, hot_threshold: int
     state = stored_rows_for(stored, valid).select(
         *ENTRY_KEY, F.lit(True).alias("_stored"), F.col("weight").alias("_stored_weight")
     )
-    ops = _presence_changes_before(valid.join(state, ENTRY_KEY, "left"), hot_threshold, chunks)
+    ops = _presence_changes_before(valid.join(state, ENTRY_KEY, "left"))
     present = F.when(F.col("_last_change").isNull(), F.coalesce(F.col("_stored"), F.lit(False))).otherwise(
         F.col("_last_change") == INSERT
     )

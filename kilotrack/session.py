@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,13 +33,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write snapshots, quarantines and streaming progress beneath it, so
-    every executor sees them and a lost executor loses nothing. When the
-    session names no such folder, one beneath the session's warehouse
-    directory (where Spark keeps managed tables, shared by the cluster) is
-    used and registered as the checkpoint directory.
+    every executor sees them and a lost executor loses nothing. A local
+    session that names no such folder uses one beneath its warehouse
+    directory; on a cluster that could be a folder of one machine, so there
+    the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_kilotrack_checkpoints"
         spark.sparkContext.setCheckpointDir(root)

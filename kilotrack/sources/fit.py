@@ -62,8 +62,10 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     parsed = payloads.select("payload_id", "user_id", "fetched_at", "payload", j.alias("_j"))
     clean = F.col("_j._corrupt").isNull()
     v = F.try_parse_json(F.col("payload"))
-    is_object = clean | (v.isNotNull() & F.ltrim(F.col("payload")).startswith("{"))
-    points = F.when(clean, F.col("_j.point")).when(is_object, _points_from_variant(v))
+    text = F.btrim(F.col("payload"), F.lit(" \t\r\n"))
+    # The lenient reader takes blank text, and an object with other text behind it, as fine.
+    is_object = text.startswith("{") & text.endswith("}") & (clean | v.isNotNull())
+    points = F.when(clean & is_object, F.col("_j.point")).when(is_object, _points_from_variant(v))
     return (
         parsed.select("payload_id", "user_id", "fetched_at", points.alias("points"), is_object.alias("_obj"))
         .withColumn(

@@ -145,12 +145,10 @@ def read_entries_json(spark: SparkSession, base: str) -> DataFrame:
     )
     day = F.try_to_date(F.col("entry_date"), "yyyy-MM-dd")
     bad = F.col("user_id").isNull() | day.isNull() | F.col("weight").isNull()
-    return raw.select(
-        F.when(bad, F.raise_error(F.lit(f"snapshot object with a missing, null or invalid field in {path}")))
-        .otherwise(F.col("user_id")).alias("user_id"),
-        day.alias("entry_date"),
-        F.col("weight"),
-    ).select(*ENTRY_COLUMNS)
+    # A filter is evaluated whichever columns are read, and for a bare count too.
+    refuse = F.raise_error(F.lit(f"snapshot object with a missing, null or invalid field in {path}")).cast("boolean")
+    good = raw.where(F.when(bad, refuse).otherwise(F.lit(True)))
+    return good.select("user_id", day.alias("entry_date"), "weight").select(*ENTRY_COLUMNS)
 
 
 # ------------------------------------------------------------------- CSV

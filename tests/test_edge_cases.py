@@ -1,6 +1,6 @@
 """Edge cases of ingest, keyed changes and connectors on small hand-built inputs.
 
-Payload texts, user ids and weights here are made up for the tests.
+User ids, stored rows and map payloads here are made up for the tests.
 """
 
 from __future__ import annotations
@@ -41,10 +41,10 @@ def point(end, *fp):
 
 
 def test_point_payload_days_and_weights(spark):
-    p = payloads(spark, [(1, A, T0, page(point(1756960320000000000, 73.0999984741211),
-                                          point(1756874340000000000, 73.5599984741211)))])
+    p = payloads(spark, [(1, A, T0, page(point(1756960320000000000, 65.4999984741211),
+                                          point(1756874340000000000, 66.1599984741211)))])
     got = {(r.entry_date, r.weight) for r in ingest.points_to_daily_entries(p).entries.collect()}
-    assert got == {(d("2025-09-04"), 73.1), (d("2025-09-03"), 73.56)}
+    assert got == {(d("2025-09-04"), 65.5), (d("2025-09-03"), 66.16)}
 
 
 def test_last_reading_wins_and_last_value_counts(spark):
@@ -84,17 +84,17 @@ def test_broken_pages_and_points_are_quarantined(spark):
 
 
 def test_measurement_map_items(spark):
-    text = '{"2025-01-02": 72.562, "2025-02-15": 70.2, "2025-05-28": 80.1111, "2025-09-05": 75.4, "2025-13-01": 70, "x": 1, "2025-03-03": null, "2025-03-04": "71"}'
+    text = '{"2025-01-02": 68.437, "2025-02-15": 71.9, "2025-05-28": 77.3333, "2025-09-05": 69.8, "2025-13-01": 70, "x": 1, "2025-03-03": null, "2025-03-04": "71"}'
     mp = spark.createDataFrame([(1, A, T0, text), (2, A, T0, "{}"), (3, A, T0, '{"2025-01-02": 7')], schemas.MAP_PAYLOADS)
     items = measurement_map.parse_map_payloads(mp)
     got = {(r.entry_date, r.weight) for r in items.items.collect()}
-    assert got == {(d("2025-01-02"), 72.56), (d("2025-02-15"), 70.2), (d("2025-05-28"), 80.11), (d("2025-09-05"), 75.4)}
+    assert got == {(d("2025-01-02"), 68.44), (d("2025-02-15"), 71.9), (d("2025-05-28"), 77.33), (d("2025-09-05"), 69.8)}
     assert sorted(r.reason for r in items.rejects.collect()) == ["bad_date", "bad_date", "bad_json", "no_weight", "no_weight"]
 
 
 STORED = [
-    (A, "2025-08-28", 73.6), (A, "2025-08-29", 73.6), (A, "2025-08-30", 73.5), (A, "2025-09-01", 73.0),
-    (B, "2025-08-28", 73.6), (B, "2025-08-29", 73.6), (B, "2025-08-30", 82.5), (B, "2025-08-31", 92.5), (B, "2025-09-01", 73.0),
+    (A, "2025-08-11", 64.2), (A, "2025-08-14", 64.2), (A, "2025-08-19", 66.1), (A, "2025-09-01", 65.4),
+    (B, "2025-08-11", 64.2), (B, "2025-08-14", 64.2), (B, "2025-08-19", 91.3), (B, "2025-08-23", 88.7), (B, "2025-09-01", 65.4),
 ]
 
 
@@ -115,14 +115,14 @@ def table_of(df):
 
 def test_keyed_changes(spark):
     s = stored(spark)
-    ins = changes.insert_entries(s, reqs(spark, [(1, "insert", "2025-08-31", 73.5, 0), (2, "insert", "2025-08-28", 99.9, 1)]))
+    ins = changes.insert_entries(s, reqs(spark, [(1, "insert", "2025-08-23", 66.1, 0), (2, "insert", "2025-08-11", 99.9, 1)]))
     t = table_of(ins.table)
-    assert t[(A, d("2025-08-31"))] == 73.5 and t[(A, d("2025-08-28"))] == 73.6
+    assert t[(A, d("2025-08-23"))] == 66.1 and t[(A, d("2025-08-11"))] == 64.2
     assert [(r.request_id, r.reason) for r in ins.rejects.collect()] == [(2, "duplicate")]
-    upd = changes.update_entries(s, reqs(spark, [(1, "update", "2025-08-28", 72.5, 0), (2, "update", "1990-01-01", 70.0, 0)]))
-    assert table_of(upd.table)[(A, d("2025-08-28"))] == 72.5
+    upd = changes.update_entries(s, reqs(spark, [(1, "update", "2025-08-11", 72.5, 0), (2, "update", "1990-01-01", 70.0, 0)]))
+    assert table_of(upd.table)[(A, d("2025-08-11"))] == 72.5
     assert [(r.request_id, r.reason) for r in upd.rejects.collect()] == [(2, "not_found")]
-    dele = changes.delete_entries(s, reqs(spark, [(1, "delete", "2025-08-28", None, 0), (2, "delete", "1990-01-01", None, 0)]))
+    dele = changes.delete_entries(s, reqs(spark, [(1, "delete", "2025-08-11", None, 0), (2, "delete", "1990-01-01", None, 0)]))
     assert sum(1 for k in table_of(dele.table) if k[0] == A) == 3
     assert [(r.request_id, r.reason) for r in dele.rejects.collect()] == [(2, "not_found")]
 
@@ -141,12 +141,12 @@ def test_validation_refuses_future_zero_negative_nan_and_tiny(spark):
 
 
 def test_apply_in_request_order_per_key(spark):
-    rows = [(1, "delete", "2025-08-28", None, 0), (2, "insert", "2025-08-28", 70.0, 1), (3, "insert", "2025-08-28", 71.0, 2),
-            (4, "update", "2025-08-28", 72.0, 3), (5, "update", "2025-08-15", 72.0, 4), (6, "insert", "2025-08-15", 69.0, 5),
+    rows = [(1, "delete", "2025-08-11", None, 0), (2, "insert", "2025-08-11", 70.0, 1), (3, "insert", "2025-08-11", 71.0, 2),
+            (4, "update", "2025-08-11", 72.0, 3), (5, "update", "2025-08-15", 72.0, 4), (6, "insert", "2025-08-15", 69.0, 5),
             (6, "insert", "2025-08-15", 69.0, 5)]
     out = changes.apply_entry_requests(stored(spark), reqs(spark, rows))
     t = table_of(out.table)
-    assert t[(A, d("2025-08-28"))] == 72.0 and t[(A, d("2025-08-15"))] == 69.0
+    assert t[(A, d("2025-08-11"))] == 72.0 and t[(A, d("2025-08-15"))] == 69.0
     assert {r.request_id: r.reason for r in out.rejects.collect()} == {3: "duplicate", 5: "not_found"}
 
 
@@ -154,13 +154,13 @@ def test_sync_keeps_stored_days_and_ignores_other_users(spark):
     s = stored(spark)
     midnight = lambda day: int(dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc).timestamp()) * 10**9
     p = payloads(spark, [
-        (1, A, T0, page(point(midnight("2025-08-30"), 99.0), point(midnight("2025-08-31"), 72.6))),
+        (1, A, T0, page(point(midnight("2025-08-19"), 99.0), point(midnight("2025-08-23"), 72.6))),
         (2, B, T0, page(point(midnight("2025-09-05"), 80.0))),
     ])
     requests = spark.createDataFrame([(1, A, "gfit", T0), (2, A, "GFIT", T0), (3, B, None, T0)], schemas.SYNC_REQUESTS)
     empty_maps = spark.createDataFrame([], schemas.MAP_PAYLOADS)
     r = sync.sync_entries(s, p, empty_maps, requests)
-    assert table_of(r.new) == {(A, d("2025-08-31")): 72.6}
+    assert table_of(r.new) == {(A, d("2025-08-23")): 72.6}
     assert {(x.user_id, x.source, x.status, x.new_entries_count) for x in r.report.collect()} == {(A, "gfit", "sync_success", 1)}
     assert r.refused_requests.count() == 2
     again = sync.sync_entries(s.unionByName(r.new), p, empty_maps, requests)
@@ -170,7 +170,7 @@ def test_sync_keeps_stored_days_and_ignores_other_users(spark):
 
 def test_append_error_mode_refuses_before_writing(spark):
     s = stored(spark)
-    clash = spark.createDataFrame([(A, d("2025-08-28"), 1.0)], schemas.ENTRIES)
+    clash = spark.createDataFrame([(A, d("2025-08-11"), 1.0)], schemas.ENTRIES)
     with pytest.raises(ValueError):
         changes.append_entries(s, clash, "error")
     fresh = spark.createDataFrame([(A, d("2025-01-01"), 1.0)], schemas.ENTRIES)
@@ -194,13 +194,13 @@ def test_json_snapshot_round_trip_and_broken_files(spark):
     bad = os.path.join(base, "bad")
     os.makedirs(bad)
     with open(os.path.join(bad, "part.json"), "w") as f:
-        f.write('[{"user_id": "u", "entry_date": "2025-08-28", "weight": 7')
+        f.write('[{"user_id": "u", "entry_date": "2025-08-11", "weight": 7')
     with pytest.raises(Exception):
         snapshots.read_entries_json(spark, bad).collect()
     missing = os.path.join(base, "missing")
     os.makedirs(missing)
     with open(os.path.join(missing, "part.json"), "w") as f:
-        f.write('[{"user_id": "u", "entry_date": "2025-08-28"}]')
+        f.write('[{"user_id": "u", "entry_date": "2025-08-11"}]')
     with pytest.raises(Exception):
         snapshots.read_entries_json(spark, missing).collect()
 
@@ -221,7 +221,7 @@ def test_jdbc_batch_is_all_or_nothing(spark):
     url = f"jdbc:derby:memory:kilotrack_test_{os.getpid()};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     jdbc.write_entries_jdbc(stored(spark), url, "entries", props)
-    clash = spark.createDataFrame([(A, d("2025-01-01"), 1.0), (A, d("2025-08-28"), 1.0)], schemas.ENTRIES)
+    clash = spark.createDataFrame([(A, d("2025-01-01"), 1.0), (A, d("2025-08-11"), 1.0)], schemas.ENTRIES)
     with pytest.raises(Exception):
         jdbc.write_entries_jdbc(clash, url, "entries", props)
     back = jdbc.read_entries_jdbc(spark, url, "entries", None, props)
@@ -256,17 +256,17 @@ def test_json_snapshot_spanning_many_arrow_batches(spark):
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
 
 
-def test_apply_splits_a_hot_key_across_chunks(spark):
+def test_a_key_with_very_many_requests_equals_a_replay(spark):
     import random
 
     rnd = random.Random(3)
-    rows, table = [], {(A, d("2025-08-28")): 73.6}
-    for i in range(400):
+    rows, table = [], {(A, d("2025-08-11")): 64.2}
+    for i in range(210_000):
         act = rnd.choice(["insert", "update", "delete"])
-        rows.append((i, act, "2025-08-28", None if act == "delete" else float(60 + i % 30), i))
+        rows.append((i, act, "2025-08-11", None if act == "delete" else float(60 + i % 30), i))
     want, refused = dict(table), {}
     for i, act, _, w, _ in rows:
-        k = (A, d("2025-08-28"))
+        k = (A, d("2025-08-11"))
         if act == "insert":
             if k in want:
                 refused[i] = "duplicate"
@@ -278,9 +278,9 @@ def test_apply_splits_a_hot_key_across_chunks(spark):
             want[k] = w
         else:
             del want[k]
-    s = spark.createDataFrame([(A, d("2025-08-28"), 73.6)], schemas.ENTRIES)
+    s = spark.createDataFrame([(A, d("2025-08-11"), 64.2)], schemas.ENTRIES)
     valid = changes.validate_requests(changes.conform_requests(reqs(spark, rows)).kept).kept
-    out = changes.apply_valid_requests(s, valid, hot_threshold=10, chunks=7)
+    out = changes.apply_valid_requests(s, valid)
     assert table_of(out.table) == want
     assert {r.request_id: r.reason for r in out.rejects.collect()} == refused
 
@@ -324,3 +324,37 @@ def test_days_do_not_depend_on_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [(d("2025-03-01"), 71.0), (d("2025-03-02"), 70.0)]
     assert kept == 1
+
+
+def test_text_is_parsed_strictly(spark):
+    from kilotrack.functions import dates
+
+    # Made-up texts: a line break behind a value, blank payloads, and text behind an object.
+    df = spark.createDataFrame([("2025-01-02\n", "12\n"), ("2025-01-02", "12")], "day string, number string")
+    got = df.select(dates.parse_iso_date(F.col("day")), dates.parse_integer(F.col("number"))).collect()
+    assert [tuple(r) for r in got] == [(None, None), (d("2025-01-02"), 12)]
+    good = '{"point": [{"endTimeNanos": "1", "value": [{"fpVal": 1.5}]}]}'
+    texts = [good, f" {good}\n", "", "  ", f"{good} more", "{}"]
+    pages = spark.createDataFrame([(i, A, T0, "0-1", t) for i, t in enumerate(texts)], schemas.FIT_PAYLOADS)
+    status = {r.payload_id: r.status for r in fit.parse_payloads(pages).collect()}
+    assert status == {0: None, 1: None, 2: "bad_json", 3: "bad_json", 4: "bad_json", 5: "no_points"}
+
+
+def test_a_snapshot_with_a_missing_field_fails_every_read(spark):
+    base = tempfile.mkdtemp(prefix="kilotrack-broken-")
+    with open(os.path.join(base, "part.json"), "w") as f:
+        json.dump([{"user_id": A, "entry_date": "2025-01-02"}], f)
+    for read in (lambda t: t.count(), lambda t: t.select("entry_date").collect()):
+        with pytest.raises(Exception, match="missing, null or invalid"):
+            read(snapshots.read_entries_json(spark, base))
+
+
+def test_a_cluster_needs_a_shared_folder():
+    from types import SimpleNamespace
+
+    from kilotrack.session import checkpoint_root
+
+    conf = SimpleNamespace(get=lambda key, default=None: default)
+    context = SimpleNamespace(master="spark://somewhere:7077", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(conf=conf, sparkContext=context))

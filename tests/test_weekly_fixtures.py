@@ -91,12 +91,9 @@ def test_goal_truth_table(spark):
     from pyspark.sql import functions as F
     from kilotrack.functions.scoring import goal_result
 
-    cases = {
-        "lose": ({-0.01: "positive", -1.5: "positive", 0.0: "negative", 0.25: "negative"}),
-        "gain": ({0.3: "positive", 2.5: "positive", 0.0: "negative", -0.01: "negative", -1.31: "negative"}),
-        "maintain": ({0.2: "positive", 0.25: "positive", -0.1: "positive", -0.2: "positive", -0.23: "positive",
-                      0.3: "negative", -0.3: "negative", -1.5: "negative"}),
-    }
+    changes = [n / 100 for n in range(-40, 41)]
+    good = {"lose": lambda x: x < 0, "gain": lambda x: x > 0, "maintain": lambda x: abs(x) <= 0.25}
+    cases = {goal: {x: "positive" if rule(x) else "negative" for x in changes} for goal, rule in good.items()}
     for goal, table in cases.items():
         df = spark.createDataFrame([(x,) for x in table], "change double")
         ch = F.rint(F.col("change") * 100).cast("long")
