@@ -89,8 +89,17 @@ def _print(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def point(shingles: np.ndarray) -> np.ndarray:
-    return np.diff(np.concatenate([[0], np.searchsorted(shingles, _EDGES), [len(shingles)]])).astype("<u4")
+def point(shingles: np.ndarray) -> bytes:
+    """The set's size in four bytes, then a byte for each coordinate; 255 stands for any larger count too."""
+    counts = np.diff(np.concatenate([[0], np.searchsorted(shingles, _EDGES), [len(shingles)]]))
+    return len(shingles).to_bytes(4, "little") + np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def read_points(points: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(coordinates, sizes) of stored points. A count of 255 or more is read as one that no bound can exclude."""
+    rows = np.frombuffer(b"".join(points), np.uint8).reshape(-1, 4 + COORDINATES)
+    counts = rows[:, 4:].astype(np.int64)
+    return np.where(counts == 255, 2**32, counts), rows[:, :4].copy().view("<u4")[:, 0].astype(np.int64)
 
 
 class CountTree:
@@ -144,7 +153,7 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             sets = shingle_sets(batch["text"], size)
-            yield _table({"id": batch["id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "set": pa.array([_print(s) if len(s) else None for s in sets], pa.int64()), "point": pa.array([point(s).tobytes() for s in sets], pa.binary())})
+            yield _table({"id": batch["id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "set": pa.array([_print(s) if len(s) else None for s in sets], pa.int64()), "point": pa.array([point(s) for s in sets], pa.binary())})
 
     return docs.mapInArrow(work, "id long, n_shingles long, set long, point binary")
 
@@ -211,8 +220,8 @@ def _may_be_similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            p, q = (np.frombuffer(b"".join(batch[c].to_pylist()), "<u4").reshape(-1, COORDINATES).astype(np.int64) for c in ("p", "q"))
-            fits = np.minimum(p, q).sum(1) >= needed(p.sum(1), q.sum(1), percent)
+            (p, a), (q, b) = (read_points(batch[c].to_pylist()) for c in ("p", "q"))
+            fits = np.minimum(p, q).sum(1) >= needed(a, b, percent)
             yield _table({c: batch[c].filter(pa.array(fits)) for c in ("a", "b")})
 
     left, right = (sets.select(F.col("set").alias(c), F.col("point").alias(p)) for c, p in (("a", "p"), ("b", "q")))
@@ -266,8 +275,7 @@ def _tree_pairs(groups: DataFrame, percent: int) -> DataFrame:
         if len({label for _, label, _ in held}) < 2:
             return
         names, labels = (np.array(c, np.int64) for c in list(zip(*held, strict=True))[:2])
-        points = np.frombuffer(b"".join(p for _, _, p in held), "<u4").reshape(-1, COORDINATES)
-        for a, b in CountTree(points, points.sum(1), labels).pairs(percent):
+        for a, b in CountTree(*read_points([p for _, _, p in held]), labels).pairs(percent):
             yield _table({"a": np.maximum(names[a], names[b]), "b": np.minimum(names[a], names[b])})
 
     return groups.repartition("key").sortWithinPartitions("key").mapInArrow(search, "a long, b long").distinct()
