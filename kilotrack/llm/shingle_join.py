@@ -194,7 +194,7 @@ def _meetings(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFra
         order = np.argsort(bucket, kind="stable")
         edges = np.flatnonzero(np.concatenate([[True], np.diff(bucket[order]) != 0]))
         for own in np.split(order, edges[1:]):
-            yield _table({"bucket": [int(bucket[own[0]])], "keys": pa.array([key[own].tobytes()], pa.binary()), "members": pa.array([member[own].tobytes()], pa.binary()), "hubs": pa.array([hub[own].tobytes()], pa.binary()), "alone": pa.array([np.packbits(alone[own]).tobytes()], pa.binary())})
+            yield _table({"bucket": [int(bucket[own[0]])], "keys": pa.array([key[own].tobytes()], pa.binary()), "members": pa.array([member[own].tobytes()], pa.binary()), "hubs": pa.array([hub[own].tobytes() if bucket[own[0]] < 0 else b""], pa.binary()), "alone": pa.array([np.packbits(alone[own]).tobytes()], pa.binary())})
 
     def meet(table: pa.Table) -> pa.Table:
         column = lambda name, kind: np.concatenate([np.frombuffer(x.as_py(), kind) for x in table[name]])
@@ -317,7 +317,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_colu
     open_keys = open_keys.groupBy("members").agg(F.min("key").alias("key")).select("key")
     groups = named.join(open_keys, "key").join(sets.select(F.col("set").alias("member"), "point"), "member")
     more = stage(_tree_pairs(groups.select("key", "member", "label", "point"), percent), "tree_pairs")
-    labels = stage(components(links.union(_similar(more, docs, sets, size, percent))), "set_components")
+    more = stage(_similar(more, docs, sets, size, percent), "more_links")  # read more than once
+    labels = stage(components(links.union(more)), "set_components")
 
     named = sets.select("set", "id").join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     least = named.groupBy("component").agg(F.min("id").alias("component_id"))
