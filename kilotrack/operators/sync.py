@@ -29,10 +29,15 @@ UNKNOWN_SOURCE = "unknown_source"
 
 
 class SyncResult(NamedTuple):
-    """Rows added, the report per user and source, quarantined payload rows and refused requests."""
+    """Rows added, the reports per user and source, quarantined payload rows and refused requests.
+
+    ``report`` counts what each source had to offer; ``added_report`` counts
+    the rows added, so a new day that both sources have counts for the device only.
+    """
 
     new: DataFrame
     report: DataFrame
+    added_report: DataFrame
     rejects: DataFrame
     refused_requests: DataFrame
 
@@ -113,10 +118,11 @@ def sync_from_parsed(stored: DataFrame, valid: DataFrame, refused: DataFrame, pa
     gfit_flagged = flag_stored(gfit.entries, keys)
     mfp_flagged = flag_stored(mfp.entries, keys)
     gfit_new = gfit_flagged.where(F.col("is_new")).select(*ENTRY_COLUMNS)
-    mfp_new = mfp_flagged.where(F.col("is_new")).select(*ENTRY_COLUMNS)
-    new = gfit_new.unionByName(mfp_new.join(gfit_new.select(*ENTRY_KEY), ENTRY_KEY, "left_anti"))
+    mfp_added = flag_stored(mfp.entries, keys.unionByName(gfit_new.select(*ENTRY_KEY)))
+    new = gfit_new.unionByName(mfp_added.where(F.col("is_new")).select(*ENTRY_COLUMNS))
     report = sync_report_from(valid, gfit_flagged, mfp_flagged)
-    return SyncResult(new, report, gfit.rejects.unionByName(mfp.rejects), refused)
+    added_report = sync_report_from(valid, gfit_flagged, mfp_added)
+    return SyncResult(new, report, added_report, gfit.rejects.unionByName(mfp.rejects), refused)
 
 
 def sync_conflicts(source: DataFrame, stored: DataFrame) -> DataFrame:

@@ -270,9 +270,18 @@ def refresh_weekly(before: DataFrame, stored: DataFrame, added: DataFrame, goal:
     from their whole new history; every other user's rows are taken from
     ``before`` unchanged. Equal to ``weekly_aggregates`` over the new table.
     """
+    return replace_users(before, recompute_weekly(stored, added, goal))
+
+
+def recompute_weekly(stored: DataFrame, added: DataFrame, goal: str = DEFAULT_GOAL) -> DataFrame:
+    """The new weekly rows of the users who have ``added`` rows, from their whole history."""
     check_goal(goal)
     users = added.select("user_id").distinct()
     history = stored.join(users, "user_id", "left_semi").unionByName(added.select(*stored.columns))
-    recomputed = weekly_aggregates(history, goal)
-    kept = before.join(users, "user_id", "left_anti")
-    return kept.select(*recomputed.columns).unionByName(recomputed)
+    return weekly_aggregates(history, goal)
+
+
+def replace_users(before: DataFrame, changed: DataFrame) -> DataFrame:
+    """``before`` with all rows of the users in ``changed`` replaced by theirs there."""
+    kept = before.join(changed.select("user_id").distinct(), "user_id", "left_anti")
+    return kept.select(*changed.columns).unionByName(changed)

@@ -41,13 +41,16 @@ def points_to_daily_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_measurement_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measurement_map.read_measurement_map(tables.map_payloads(spark, tables_dir))
+    """One entry per user and date from map payloads; refused payloads and items go to a quarantine folder."""
+    items = measurement_map.map_items(tables.map_payloads(spark, tables_dir))
+    parsed = measurement_map.split_items(write_table(items, new_run_dir(spark, "read_measurement_map", "parsed")))
+    quarantine(spark, "read_measurement_map", parsed.rejects)
+    return measurement_map.latest_item_per_day(parsed.items)
 
 
 def filter_source_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.filter_source_window(
-        normalize_points(spark, tables_dir), read_measurement_map(spark, tables_dir), AS_OF, None
-    )
+    items = measurement_map.read_measurement_map(tables.map_payloads(spark, tables_dir))
+    return ingest.filter_source_window(normalize_points(spark, tables_dir), items, AS_OF, None)
 
 
 def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,6 +62,5 @@ def archive_raw_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = ingest.latest_payloads(tables.fit_payloads(spark, tables_dir), tables.map_payloads(spark, tables_dir))
     path = new_run_dir(spark, "archive_raw_payloads")
     batch = "latest"
-    if not archive.try_write_archive(latest, path, batch):
-        return latest
+    archive.write_archive(latest, path, batch)
     return archive.read_archive(spark, path, batch)

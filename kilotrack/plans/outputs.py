@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kilotrack.session import new_run_dir
+from kilotrack.sources import snapshots, store
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -32,5 +33,9 @@ def write_entries_snapshot(table: DataFrame, path: str) -> DataFrame:
 
 
 def snapshot(spark: SparkSession, job: str, table: DataFrame) -> DataFrame:
-    """Write ``table`` as a new snapshot of ``job``, never over a table being read, and read it back."""
-    return write_entries_snapshot(table, new_run_dir(spark, job, "snapshot"))
+    """Write ``table`` as the next version of the stored table, never over one being read, and read it back.
+
+    It goes to a folder of this run of ``job`` if the session keeps no stored table.
+    """
+    path = store.new_folder(spark, snapshots.VERSION_PREFIX) or new_run_dir(spark, job, "snapshot")
+    return write_entries_snapshot(table, path)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilotrack.operators import changes, ingest, sync, weekly
-from kilotrack.plans.outputs import quarantine, write_entries_snapshot, write_table
+from kilotrack.plans.outputs import quarantine, snapshot, write_table
 from kilotrack.session import new_run_dir
-from kilotrack.sources import tables
+from kilotrack.sources import archive, store, tables
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
@@ -32,9 +32,10 @@ def run_sync(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame,
     """Run a sync once: write the added rows, the report and the quarantines; return them read back.
 
     The requested payloads are parsed once into a staged table, and every
-    output is derived from it. The added rows are written before anything else reads them, so the report
-    and the next snapshot count exactly the rows written, even though the
-    stored table changes afterwards.
+    output is derived from it. The added rows are written before the next
+    snapshot reads them, and the report counts exactly these rows. If the
+    session keeps a stored table, they are added to it as the last step: once
+    they are stored, a rerun after a stop would not report them as new.
     """
     stored, fit_p, map_p, requests = _inputs(spark, tables_dir)
     run = new_run_dir(spark, job)
@@ -43,16 +44,25 @@ def run_sync(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame,
     parsed_fit = write_table(parsed_fit, f"{run}/parsed_fit")
     items = write_table(items, f"{run}/map_items")
     result = sync.sync_from_parsed(stored, valid, refused, parsed_fit, items)
-    added = write_table(result.new, f"{run}/added")
-    report = write_table(result.report, f"{run}/report")
+    report = write_table(result.added_report, f"{run}/report")
     result.rejects.write.parquet(f"{run}/rejects")
     result.refused_requests.write.parquet(f"{run}/refused_requests")
+    added = write_table(result.new, store.new_folder(spark, store.ADDED_PREFIX) or f"{run}/added")
     return stored, added, report, run
 
 
-def sync_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows added by the requested syncs, written beside the stored table with the sync report."""
-    _, added, _, _ = run_sync(spark, tables_dir, "sync_entries")
+def sync_entries(spark: SparkSession, tables_dir: str, archive_payloads: bool = False) -> DataFrame:
+    """Rows added by the requested syncs.
+
+    They go to the stored table that the session keeps, or beside the given
+    one. With ``archive_payloads``, the latest raw payload of each syncing user
+    and source is archived too; if that fails, the sync still counts.
+    """
+    _, added, _, run = run_sync(spark, tables_dir, "sync_entries")
+    if archive_payloads:
+        _, fit_p, map_p, requests = _inputs(spark, tables_dir)
+        asked = sync.requested_payloads(fit_p, map_p, sync.valid_sync_requests(requests)[0])
+        archive.try_write_archive(ingest.latest_payloads(*asked), f"{run}/archive", "latest")
     return added
 
 
@@ -63,8 +73,8 @@ def sync_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_after_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored table after a full sync, written as the next snapshot beside the old one."""
-    stored, added, _, run = run_sync(spark, tables_dir, "snapshot_after_sync")
-    return write_entries_snapshot(stored.unionByName(added), f"{run}/snapshot")
+    stored, added, _, _ = run_sync(spark, tables_dir, "snapshot_after_sync")
+    return snapshot(spark, "snapshot_after_sync", stored.unionByName(added))
 
 
 def append_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,10 +96,11 @@ def refresh_weekly_incremental(spark: SparkSession, tables_dir: str) -> DataFram
 
     The weekly table before the sync is written first. Users with added rows
     are recomputed from their whole new history (a change can move every
-    later week's change figures); all other users' rows are copied from the
-    stored weekly table unchanged. The refreshed table is written as a new
-    version.
+    later week's change figures), and only their rows are written, beside the
+    table. The refreshed table is the old one with these users' rows taken
+    from the newer folder; the files of all others stay as they are.
     """
     stored, added, _, run = run_sync(spark, tables_dir, "refresh_weekly_incremental")
     before = write_table(weekly.weekly_aggregates(stored, "lose"), f"{run}/weekly_before")
-    return write_table(weekly.refresh_weekly(before, stored, added, "lose"), f"{run}/weekly_after")
+    changed = write_table(weekly.recompute_weekly(stored, added, "lose"), f"{run}/weekly_changed")
+    return weekly.replace_users(before, changed)

@@ -57,15 +57,15 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return out
 
 
-def committed_versions(spark: SparkSession, base: str) -> list[str]:
-    """Version folders under ``base`` that finished writing, oldest first."""
+def committed_folders(spark: SparkSession, base: str, prefix: str = VERSION_PREFIX) -> list[str]:
+    """Folders under ``base`` with this prefix that finished writing, oldest first."""
     if not exists(spark, base):
         return []
     fs, p = _fs(spark, base)
     names = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(VERSION_PREFIX):
+        if st.isDirectory() and name.startswith(prefix):
             if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), SUCCESS)):
                 names.append(st.getPath().toString())
     return sorted(names)
@@ -134,7 +134,7 @@ def read_entries_json(spark: SparkSession, base: str) -> DataFrame:
     """
     if not exists(spark, base):
         return spark.createDataFrame([], ENTRIES)
-    versions = committed_versions(spark, base)
+    versions = committed_folders(spark, base)
     path = versions[-1] if versions else base
     empty = [p for p, n in list_files(spark, path) if n == 0]
     if empty:

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from kilotrack import schemas
+from kilotrack.sources import store
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -24,7 +25,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def weight_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "weight_entries")
+    """The stored table, with what earlier jobs stored if the session keeps one (see ``store``)."""
+    paths = store.entries_paths(spark, table_path(tables_dir, "weight_entries"))
+    return spark.read.schema(schemas.TABLES["weight_entries"]).parquet(*paths)
 
 
 def fit_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,22 +84,22 @@ def test_broken_pages_and_points_are_quarantined(spark):
 
 
 def test_measurement_map_items(spark):
-    text = '{"2025-01-02": 68.437, "2025-02-15": 71.9, "2025-05-28": 77.3333, "2025-09-05": 69.8, "2025-13-01": 70, "x": 1, "2025-03-03": null, "2025-03-04": "71"}'
+    # Ties go to the even hundredth; a whole number and an exponent are numbers too.
+    text = '{"2024-02-29": 70.125, "2024-03-01": 70.135, "2024-03-02": 70, "2024-03-03": 7.05e1, "2023-02-29": 70, "today": 70, "2024-03-04": null, "2024-03-05": "70"}'
     mp = spark.createDataFrame([(1, A, T0, text), (2, A, T0, "{}"), (3, A, T0, '{"2025-01-02": 7')], schemas.MAP_PAYLOADS)
     items = measurement_map.parse_map_payloads(mp)
     got = {(r.entry_date, r.weight) for r in items.items.collect()}
-    assert got == {(d("2025-01-02"), 68.44), (d("2025-02-15"), 71.9), (d("2025-05-28"), 77.33), (d("2025-09-05"), 69.8)}
+    assert got == {(d("2024-02-29"), 70.12), (d("2024-03-01"), 70.14), (d("2024-03-02"), 70.0), (d("2024-03-03"), 70.5)}
     assert sorted(r.reason for r in items.rejects.collect()) == ["bad_date", "bad_date", "bad_json", "no_weight", "no_weight"]
 
 
-STORED = [
-    (A, "2025-08-11", 64.2), (A, "2025-08-14", 64.2), (A, "2025-08-19", 66.1), (A, "2025-09-01", 65.4),
-    (B, "2025-08-11", 64.2), (B, "2025-08-14", 64.2), (B, "2025-08-19", 91.3), (B, "2025-08-23", 88.7), (B, "2025-09-01", 65.4),
-]
+# A steps on the scale every eighth day from 11 August, B on each day of one week in July.
+STORED = [(A, d("2025-08-11") + dt.timedelta(days=8 * n), 64.2 + n) for n in range(3)]
+STORED += [(B, d("2025-07-07") + dt.timedelta(days=n), 80.0 - n / 4) for n in range(7)]
 
 
 def stored(spark):
-    return spark.createDataFrame([(u, d(x), w) for u, x, w in STORED], schemas.ENTRIES)
+    return spark.createDataFrame(STORED, schemas.ENTRIES)
 
 
 def reqs(spark, rows):
@@ -123,7 +123,7 @@ def test_keyed_changes(spark):
     assert table_of(upd.table)[(A, d("2025-08-11"))] == 72.5
     assert [(r.request_id, r.reason) for r in upd.rejects.collect()] == [(2, "not_found")]
     dele = changes.delete_entries(s, reqs(spark, [(1, "delete", "2025-08-11", None, 0), (2, "delete", "1990-01-01", None, 0)]))
-    assert sum(1 for k in table_of(dele.table) if k[0] == A) == 3
+    assert table_of(dele.table) == {(u, day): w for u, day, w in STORED if (u, day) != (A, d("2025-08-11"))}
     assert [(r.request_id, r.reason) for r in dele.rejects.collect()] == [(2, "not_found")]
 
 
@@ -212,7 +212,7 @@ def test_csv_export_has_own_rows_per_user(spark):
     assert [f for f in folders if f.startswith("user=")] == [f"user={A}", f"user={B}"]
     back = snapshots.read_user_csv(spark, path)
     counts = {r.folder_user: r["count"] for r in back.groupBy("folder_user").count().collect()}
-    assert counts == {A: 4, B: 5}
+    assert counts == {A: 3, B: 7}
     with open(os.path.join(path, f"user={A}", [f for f in os.listdir(os.path.join(path, f"user={A}")) if f.endswith(".csv")][0])) as f:
         assert f.readline().strip() == "user_id,entry_date,weight"
 
@@ -227,7 +227,7 @@ def test_jdbc_batch_is_all_or_nothing(spark):
     back = jdbc.read_entries_jdbc(spark, url, "entries", None, props)
     assert table_of(back) == table_of(stored(spark))
     only_a = jdbc.read_entries_jdbc(spark, url, "entries", A, props)
-    assert only_a.count() == 4
+    assert only_a.count() == 3
     plan = only_a._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [*IsNotNull(user_id), *EqualTo(user_id," in plan or "EqualTo(user_id" in plan
 
