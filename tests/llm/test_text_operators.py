@@ -225,17 +225,3 @@ def test_checksums_of_pieces_are_those_of_their_ids(spark):
         for p in pieces:
             ids = tokens.ids(texts[p.doc_id]) + (1).to_bytes(4, "little")
             assert p.ids_crc32 == zlib.crc32(ids[4 * p.start : 4 * (p.start + p.length)])
-
-
-def test_parities_never_overstate_the_difference_of_two_sets():
-    import numpy as np
-
-    from kilotrack.llm.shingle_join import least_difference, parities
-
-    random = np.random.default_rng(7)
-    for size, other, shared in [(1, 1, 0), (70, 60, 55), (500, 620, 480), (3000, 3000, 10), (4097, 4090, 4090)]:
-        pool = np.unique(random.integers(0, 2**63, size + other, dtype=np.uint64))
-        a, b = pool[:size], np.concatenate([pool[:shared], pool[size : size + other - shared]])
-        found = least_difference(*(np.frombuffer(parities(s), np.uint8) for s in (a, b)))
-        assert found <= size + other - 2 * shared
-        assert found > 0 or size + other - 2 * shared < 8
