@@ -9,7 +9,9 @@ most (a + b)(1 - t)/(1 + t) shingles. The join rests on that bound twice:
 * The number of a set's shingles in each of 128 coarser groups is a point. Two
   sets share at most the sum of the smaller of their counts, and a set shares at
   most that much with any set below a tree node that holds the largest counts
-  of its members. Only pairs that pass are compared shingle by shingle.
+  of its members. Pairs that the tree finds must also differ in few enough of
+  their parities: whether the number of shingles in each of many small groups
+  is odd. Only pairs that pass are compared shingle by shingle.
 """
 
 from __future__ import annotations
@@ -102,6 +104,30 @@ def read_points(points: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.where(counts == 255, 2**32, counts), rows[:, :4].copy().view("<u4")[:, 0].astype(np.int64)
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    """A bit for each of as many groups as the set has shingles, or up to twice as many: whether its count there is odd."""
+    groups = 1 << max(6, (len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
+    return np.packbits((counts & 1).astype(bool)).tobytes()
+
+
+def read_parities(stored: list[bytes]) -> np.ndarray:
+    """A row of 64-bit words for each set, all with as many groups as the smallest has.
+
+    Two rows differ in at most as many bits as there are shingles that only one of the sets has.
+    """
+    lengths = np.array([len(row) for row in stored])
+    out = np.empty((len(stored), lengths.min() // 8), np.uint64)
+    for length in np.unique(lengths):
+        own = np.flatnonzero(lengths == length)
+        words = np.frombuffer(b"".join([stored[i] for i in own]), np.uint64).reshape(len(own), -1)
+        while words.shape[1] > out.shape[1]:
+            half = words.shape[1] // 2
+            words = words[:, :half] ^ words[:, half:]  # half as many groups, each of two
+        out[own] = words
+    return out
+
+
 class CountTree:
     """A packed tree over points in order of size; each node holds the largest counts and the sizes below it."""
 
@@ -148,14 +174,14 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """(id, n_shingles, set, point) of each row; set is a number for the whole set, null if it is empty."""
+    """(id, n_shingles, set, point, odd) of each row; set is a number for the whole set, null if it is empty."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             sets = shingle_sets(batch["text"], size)
-            yield _table({"id": batch["id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "set": pa.array([_print(s) if len(s) else None for s in sets], pa.int64()), "point": pa.array([point(s) for s in sets], pa.binary())})
+            yield _table({"id": batch["id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "set": pa.array([_print(s) if len(s) else None for s in sets], pa.int64()), "point": pa.array([point(s) for s in sets], pa.binary()), "odd": pa.array([parities(s) for s in sets], pa.binary())})
 
-    return docs.mapInArrow(work, "id long, n_shingles long, set long, point binary")
+    return docs.mapInArrow(work, "id long, n_shingles long, set long, point binary, odd binary")
 
 
 def _meetings(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
@@ -263,7 +289,7 @@ def _tree_pairs(groups: DataFrame, percent: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, held = None, []
         for batch in batches:
-            rows = list(zip(*(batch[c].to_pylist() for c in ("key", "member", "label", "point")), strict=True))
+            rows = list(zip(*(batch[c].to_pylist() for c in ("key", "member", "label", "point", "odd")), strict=True))
             for row in rows:
                 if row[0] != key:
                     yield from join(held)
@@ -272,11 +298,25 @@ def _tree_pairs(groups: DataFrame, percent: int) -> DataFrame:
         yield from join(held)
 
     def join(held: list[tuple]) -> Iterator[pa.RecordBatch]:
-        if len({label for _, label, _ in held}) < 2:
+        if len({row[1] for row in held}) < 2:
             return
         names, labels = (np.array(c, np.int64) for c in list(zip(*held, strict=True))[:2])
-        for a, b in CountTree(*read_points([p for _, _, p in held]), labels).pairs(percent):
-            yield _table({"a": np.maximum(names[a], names[b]), "b": np.minimum(names[a], names[b])})
+        (points, sizes), odd = read_points([row[2] for row in held]), read_parities([row[3] for row in held])
+        found = []
+        for a, b in CountTree(points, sizes, labels).pairs(percent):
+            may_differ = sizes[a] + sizes[b] - 2 * needed(sizes[a], sizes[b], percent)
+            fits = np.bitwise_count(odd[b] ^ odd[a[0]]).sum(1, dtype=np.int64) <= may_differ
+            if fits.any():
+                found.append((names[a[fits]], names[b[fits]]))
+            if len(found) >= 1000:
+                yield pairs(found)
+                found = []
+        if found:
+            yield pairs(found)
+
+    def pairs(found: list[tuple]) -> pa.RecordBatch:
+        a, b = (np.concatenate(c) for c in zip(*found, strict=True))
+        return _table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
     return groups.repartition("key").sortWithinPartitions("key").mapInArrow(search, "a long, b long").distinct()
 
@@ -300,7 +340,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_colu
     stage = lambda df, name: write_table(df, new_run_dir(spark, name))
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     rows = stage(_sets(docs, size), "shingle_sets")
-    sets = stage(rows.where("set is not null").groupBy("set").agg(F.min("id").alias("id"), F.first("point").alias("point"), F.first("n_shingles").alias("n")), "distinct_sets")
+    sets = stage(rows.where("set is not null").groupBy("set").agg(F.min("id").alias("id"), F.first("point").alias("point"), F.first("odd").alias("odd"), F.first("n_shingles").alias("n")), "distinct_sets")
     total = sets.agg(F.sum("n")).first()[0] or 0
     buckets = max(8, math.ceil(0.01 * (100 - percent) * 2 * total / _BUCKET_KEYS))
     meetings = stage(_meetings(docs, size, percent, buckets), "shared_keys")
@@ -315,8 +355,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_colu
     members = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64("member").bitwiseAND(2**31 - 1)), F.bit_xor(F.xxhash64("member")))
     open_keys = named.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), members.alias("members")).where("low < high")
     open_keys = open_keys.groupBy("members").agg(F.min("key").alias("key")).select("key")
-    groups = named.join(open_keys, "key").join(sets.select(F.col("set").alias("member"), "point"), "member")
-    more = stage(_tree_pairs(groups.select("key", "member", "label", "point"), percent), "tree_pairs")
+    groups = named.join(open_keys, "key").join(sets.select(F.col("set").alias("member"), "point", "odd"), "member")
+    more = stage(_tree_pairs(groups.select("key", "member", "label", "point", "odd"), percent), "tree_pairs")
     more = stage(_similar(more, docs, sets, size, percent), "more_links")  # read more than once
     labels = stage(components(links.union(more)), "set_components")
 

@@ -153,6 +153,16 @@ def test_tree_finds_all_pairs_within_the_bound():
     assert found == {(a, b) for a in range(300) for b in range(a + 1, 300) if labels[a] != labels[b] and np.minimum(points[a], points[b]).sum() >= shingle_join.needed(sizes[a], sizes[b], 60)}
 
 
+def test_parities_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 2**64, n, np.uint64)) for n in (1, 40, 64, 65, 900, 1500)]
+    sets += [np.unique(np.concatenate([s[: len(s) * 4 // 5], rng.integers(0, 2**64, 1 + len(s) // 9, np.uint64)])) for s in sets]
+    rows = shingle_join.read_parities([shingle_join.parities(s) for s in sets])
+    for a, x in zip(sets, rows, strict=True):
+        for b, y in zip(sets, rows, strict=True):
+            assert np.bitwise_count(x ^ y).sum() <= len(np.setxor1d(a, b))
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(501, 560)] + [(7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
