@@ -14,6 +14,8 @@ MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 #: A host goes if its documents break the rules at this rate or more, after shrinking.
 MAX_HOST_FAILURES = 0.5
+#: The prior counts as many documents as this at most, so that a bad host of some hundred is seen even where all others are alike.
+MAX_PRIOR_DOCUMENTS = 100.0
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -61,15 +63,17 @@ def host_verdicts(judged: DataFrame, host_column: str, max_failures: float = MAX
 
     A host's rate is shrunk towards the rate of all documents with a beta
     prior, fitted to the hosts' own rates by their mean and variance: a host of
-    a few documents needs more than a few failures to be rejected. Documents
-    without a host belong to none.
+    a few documents needs more than a few failures to be rejected. Rates of
+    small hosts differ by chance alone; the prior is fitted to what is left of
+    the variance without that. Documents without a host belong to none.
     """
     hosts = judged.where(F.col(host_column).isNotNull()).groupBy(F.col(host_column).alias("host")).agg(F.count(F.lit(1)).alias("n_docs"), F.count_if("base_failed").alias("n_failed"))
     hosts = write_table(hosts, new_run_dir(judged.sparkSession, "host_failures"))
     rate = F.col("n_failed") / F.col("n_docs")
-    mean, spread = hosts.agg(F.sum("n_failed") / F.nullif(F.sum("n_docs"), F.lit(0)), F.var_pop(rate)).first()
-    mean = mean or 0.0
-    weight = min(max(mean * (1 - mean) / spread - 1, 1.0), 10_000.0) if spread else 10_000.0
+    mean = hosts.agg(F.sum("n_failed") / F.nullif(F.sum("n_docs"), F.lit(0))).first()[0] or 0.0
+    # A host of n documents with rate r is off by chance with a variance of r (1 - r) / (n - 1); one of a single document tells nothing.
+    own = hosts.where("n_docs > 1").agg(F.avg((rate - mean) ** 2 - rate * (1 - rate) / (F.col("n_docs") - 1))).first()[0] or 0.0
+    weight = min(max(mean * (1 - mean) / own - 1, 1.0), MAX_PRIOR_DOCUMENTS) if own > 0 else MAX_PRIOR_DOCUMENTS
     shrunk = (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight)
     return hosts.withColumn("failure_rate", shrunk).withColumn("rejected", F.col("failure_rate") >= max_failures)
 

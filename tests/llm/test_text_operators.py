@@ -179,6 +179,16 @@ def test_rules_and_hosts(spark, docs):
     assert kept == {*range(100, 400), 1000} == {r.doc_id for r in host_rules.keep_good_documents(hosts).collect()}
 
 
+def test_small_hosts_are_not_rejected_by_chance(spark):
+    rng = random.Random(11)
+    rows = [(f"h{h}", rng.random() < 0.1) for h in range(3000) for _ in range(rng.randint(1, 5))]
+    judged = spark.createDataFrame(rows, "source string, base_failed boolean")
+    assert host_rules.host_verdicts(judged, "source").where("rejected").count() == 0
+    for size in (200, 2000):
+        poor = spark.createDataFrame([("poor", i % 10 > 0) for i in range(size)], judged.schema)
+        assert [r.host for r in host_rules.host_verdicts(judged.union(poor), "source").where("rejected").collect()] == ["poor"]
+
+
 def test_shards_have_equal_bytes_and_growth_moves_into_the_new_one(spark):
     rng = random.Random(2)
     docs = spark.createDataFrame([(i, "x" * rng.randint(0, 300), None, 0) for i in range(3000)] + [(None, None, None, 0)] * 3, SCHEMA)
