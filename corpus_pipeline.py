@@ -29,10 +29,18 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of documents that share 80 % of their five-word shingles, the one with the least id."""
-    groups = shingle_join.similar_documents(docs, size=5, percent=80)
-    copies = write_table(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), new_run_dir(spark, "copies"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of documents that share 80 % of their five-word shingles, the one with the least id.
+
+    Ids may be missing or repeat, so each row has a number of its own; it also decides between equal ids.
+    """
+    rows = write_table(docs.withColumn("_row", F.monotonically_increasing_id()), new_run_dir(spark, "numbered_documents"))
+    groups = shingle_join.similar_documents(rows, size=5, percent=80, id_column="_row").select("_row", "component_id")
+    groups = write_table(groups.join(rows.select("_row", "doc_id"), "_row"), new_run_dir(spark, "document_groups"))
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))["_row"]
+    first = groups.groupBy("component_id").agg(least.alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    first = write_table(first.select("component_id", "first"), new_run_dir(spark, "first_of_groups"))
+    copies = write_table(groups.join(first, "component_id").where("_row <> first").select("_row"), new_run_dir(spark, "copies"))
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

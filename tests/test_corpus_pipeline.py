@@ -1,0 +1,25 @@
+"""Stages of the corpus pipeline on small tables with odd rows."""
+
+from __future__ import annotations
+
+import random
+
+import corpus_pipeline
+from kilotrack.plans.outputs import write_table
+from kilotrack.session import new_run_dir
+
+SCHEMA = "doc_id long, text string"
+
+
+def text(seed: int) -> str:
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(60))
+
+
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    # Made-up texts: a row loaded twice, copies without an id, and an id that two texts share.
+    rows = [(1, text(1)), (1, text(1)), (None, text(2)), (None, text(2)), (7, text(3)), (5, text(3)), (7, text(4)), (None, text(4)), (9, text(5)), (8, text(5) + " more"), (8, text(6))]
+    docs = write_table(spark.createDataFrame(rows, SCHEMA).repartition(3), new_run_dir(spark, "test_documents"))
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    expected = [(1, text(1)), (None, text(2)), (5, text(3)), (7, text(4)), (8, text(5) + " more"), (8, text(6))]
+    assert sorted(map(tuple, kept), key=str) == sorted(expected, key=str)
