@@ -44,9 +44,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that share no passage of ten words with a benchmark item."""
+    """Documents that share no passage of ten words with a benchmark item, and have no shorter item as a line."""
     other = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
-    found = decontamination.find_items(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), carry=other)
+    found = decontamination.find_items(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), carry=other, short_as_lines=True)
     return found.where("n_hit = 0").select(docs.columns)
 
 

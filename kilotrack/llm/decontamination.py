@@ -49,19 +49,26 @@ def automaton(found: dict[str, list[str]]) -> ahocorasick.Automaton:
     return machine
 
 
-def scan(text: bytes, machine: ahocorasick.Automaton) -> tuple[int, list[tuple[int, int]], set[str]]:
-    """(words, merged runs of hit words as (first, last), items) of one normalised text."""
-    words = text.split()
+def scan(text: str | None, machine: ahocorasick.Automaton, line_size: int = 0) -> tuple[int, list[tuple[int, int]], set[str]]:
+    """(words, merged runs of hit words as (first, last), items) of one text; hits of fewer than ``line_size`` words count only as whole lines."""
+    words = normalised(text).split()
     line = f" {b' '.join(words).decode('latin-1')} "
-    ends, items = [], set()
-    for at, (size, ids) in machine.iter(line):
-        ends.append((at, size))
-        items.update(ids)
-    if not ends:
-        return len(words), [], items
+    hits = list(machine.iter(line)) if len(machine) else []
+    if not hits:
+        return len(words), [], set()
     spaces = np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == _SPACE)
-    last = np.searchsorted(spaces, [at for at, _ in ends]) - 1
-    return len(words), merged([(int(w) - size + 1, int(w)) for w, (_, size) in zip(last, ends, strict=True)]), items
+    last = np.searchsorted(spaces, [at for at, _ in hits]) - 1
+    found = [((int(w) - size + 1, int(w)), ids) for w, (_, (size, ids)) in zip(last, hits, strict=True)]
+    if any(b - a + 1 < line_size for (a, b), _ in found):
+        lines = line_runs(text)
+        found = [(run, ids) for run, ids in found if run[1] - run[0] + 1 >= line_size or run in lines]
+    return len(words), merged([run for run, _ in found]), {i for _, ids in found for i in ids}
+
+
+def line_runs(text: str) -> set[tuple[int, int]]:
+    """The words of each line as (first, last)."""
+    edges = np.cumsum([0, *(len(normalised(line).split()) for line in text.split("\n"))]).tolist()
+    return {(a, b - 1) for a, b in zip(edges, edges[1:]) if a < b}
 
 
 def merged(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -88,7 +95,7 @@ def character_spans(text: str, runs: list[tuple[int, int]]) -> list[tuple[int, i
     return [(int(chars[starts[a]]), int(chars[ends[b]])) for a, b in runs]
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, automaton_bytes: int = AUTOMATON_BYTES, carry: tuple[str, ...] = (), id_column: str = "doc_id", text_column: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+def find_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, automaton_bytes: int = AUTOMATON_BYTES, carry: tuple[str, ...] = (), short_as_lines: bool = False, id_column: str = "doc_id", text_column: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """For every document the words and passages it shares with benchmark items.
 
     Returns the document's id and the columns named in ``carry`` (with any, the text too), then n_words,
@@ -101,6 +108,10 @@ def find_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, auto
     ``automaton_bytes`` in all are split into groups, and the documents are
     scanned once for each group.
 
+    An item of fewer than ``window`` words is one window. It is found anywhere
+    in a text, or with ``short_as_lines`` only where it makes up a whole line:
+    a short answer may be a word that most texts have.
+
     Null texts have no words. Items without words or without an id match
     nothing. Repeated documents and items count like single ones. A column in
     ``carry`` must not have the name of a result.
@@ -119,12 +130,12 @@ def find_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, auto
         sent = spark.sparkContext.broadcast(windows([(r["item"], r["text"]) for r in own], window))
         if group:  # one automaton at a time in a task's memory
             rows = write_table(rows, new_run_dir(spark, "benchmark_scan"))
-        rows = rows.mapInArrow(_scanner(sent), f"row {kind}, text string, {_STATE}, spans array<struct<start:int,end:int>>").select("row", "text", "n_words", "hits", "items", "spans")
+        rows = rows.mapInArrow(_scanner(sent, window if short_as_lines else 0), f"row {kind}, text string, {_STATE}, spans array<struct<start:int,end:int>>").select("row", "text", "n_words", "hits", "items", "spans")
     n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h["last"] - h["first"] + 1)
     return rows.select(*[F.col("row")[n].alias(n) for n in names], "n_words", n_hit.alias("n_hit"), "items", "spans", *([F.col("text").alias(text_column)] if carry else []))
 
 
-def _scanner(sent):
+def _scanner(sent, line_size: int):
     run, span = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])), pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +144,7 @@ def _scanner(sent):
             counts, hits, items, spans = [], [], [], []
             for text, before, known in zip(batch["text"], batch["hits"], batch["items"], strict=True):
                 text = text.as_py()
-                n, runs, ids = scan(normalised(text), machine) if len(machine) else (len(normalised(text).split()), [], set())
+                n, runs, ids = scan(text, machine, line_size)
                 runs = merged(runs + [(h["first"], h["last"]) for h in before.as_py()])
                 counts.append(n)
                 hits.append([{"first": a, "last": b} for a, b in runs])

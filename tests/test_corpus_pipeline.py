@@ -23,3 +23,12 @@ def test_one_document_of_each_group_stays_whatever_its_id(spark):
     kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
     expected = [(1, text(1)), (None, text(2)), (5, text(3)), (7, text(4)), (8, text(5) + " more"), (8, text(6))]
     assert sorted(map(tuple, kept), key=str) == sorted(expected, key=str)
+
+
+def test_short_benchmark_items_count_only_as_whole_lines(spark):
+    folder, passage = new_run_dir(spark, "test_benchmark"), text(1)
+    write_table(spark.createDataFrame([("a", "The"), ("b", "of"), ("c", passage)], "item_id string, text string"), f"{folder}/benchmark.parquet")
+    texts = ["the end of the day", "of the of the of the of the of the of the", "Answer:\n the.\nNext", f"so {passage} it ends", None, ""]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], f"{SCHEMA}, lang string")
+    kept = corpus_pipeline.without_benchmark_passages(spark, docs, folder)
+    assert {r.doc_id for r in kept.collect()} == {0, 1, 4, 5}
