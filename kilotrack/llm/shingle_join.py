@@ -40,6 +40,8 @@ _GATHERED = 2_000_000
 _BUCKET_KEYS = 1_000_000
 #: Sets compared with one hub in a row.
 _HUB_ROWS = 2000
+#: Sets of one key in a block, about; a task compares two blocks at a time.
+BLOCK_SETS = 2000
 
 _EDGES = (np.arange(1, COORDINATES, dtype=np.uint64) * np.uint64(2**64 // COORDINATES)).astype(np.uint64)
 
@@ -144,9 +146,18 @@ class CountTree:
             starts = np.arange(0, len(tops), self.LEAF)
             self.levels.append((np.maximum.reduceat(tops, starts), np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts)))
 
-    def pairs(self, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Places of the pairs with different labels that may be similar, each once."""
-        for i in range(len(self.order)):
+    def pairs(self, percent: int, asking: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places of the pairs with different labels that may be similar, each once.
+
+        With ``asking``, a truth value for each point, only pairs of one that asks and one that doesn't.
+        Without it, all points ask but those with the most frequent label, which need no pairs among each other.
+        """
+        if asking is None:
+            names, counts = np.unique(self.labels, return_counts=True)
+            asks, before = self.labels != names[counts.argmax()], True
+        else:
+            asks, before = asking[self.order], False
+        for i in np.flatnonzero(asks):
             point, size = self.points[i], self.sizes[i]
             nodes = np.zeros(1, np.int64)
             for level in range(len(self.levels) - 1, -1, -1):
@@ -157,7 +168,7 @@ class CountTree:
                 width, count = self.LEAF, len(self.levels[level - 1][0]) if level else len(self.order)
                 nodes = (nodes[:, None] * width + np.arange(width)).ravel()
                 nodes = nodes[nodes < count]
-            nodes = nodes[(nodes > i) & (self.labels[nodes] != self.labels[i])]
+            nodes = nodes[(~asks[nodes] | (before & (nodes > i))) & (self.labels[nodes] != self.labels[i])]
             nodes = nodes[np.minimum(self.points[nodes], point).sum(1) >= needed(size, self.sizes[nodes], percent)]
             if len(nodes):
                 yield np.full(len(nodes), self.order[i]), self.order[nodes]
@@ -283,18 +294,45 @@ def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, perc
     return together.sortWithinPartitions("b", "turn", F.col("set") != F.col("b")).mapInArrow(compare, "a long, b long")
 
 
-def _tree_pairs(groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) with different labels that may be similar, from a tree over each key's points."""
+def _block_pairs(groups: DataFrame, block_sets: int) -> DataFrame:
+    """(key, one, two, side, member, label): the members of each two blocks of a key that hold different labels.
+
+    Members are dealt to blocks of about ``block_sets``. A label with more has
+    blocks of its own, and two blocks of that label never meet; so a large group
+    of linked copies costs a comparison with each of the key's other blocks only.
+    side is 0 for members of the first block, 1 for those of the second; a block
+    with several labels also meets itself, as side 0.
+    """
+    spark = groups.sparkSession
+    labels = groups.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
+    blocks = F.ceil(F.col("n") / block_sets).cast("int")
+    # Written out, so that Spark knows how few they are when it picks the joins.
+    large = write_table(labels.where(F.col("n") > block_sets).select("key", "label", blocks.alias("own")), new_run_dir(spark, "large_labels"))
+    others = labels.where(F.col("n") <= block_sets).groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") > block_sets)
+    others = write_table(others.select("key", blocks.alias("others")), new_run_dir(spark, "large_keys"))
+    name = F.xxhash64("member")
+    block = F.when(F.col("own").isNotNull(), F.xxhash64("label", F.pmod(name, F.col("own")))).otherwise(F.pmod(name, F.coalesce("others", F.lit(1))))
+    dealt = groups.join(large, ["key", "label"], "left").join(others, "key", "left").select("key", "member", "label", block.alias("block"))
+    held = write_table(dealt.groupBy("key", "block").agg(F.min("label").alias("low"), F.max("label").alias("high")), new_run_dir(spark, "key_blocks"))
+    one, two = (held.select("key", F.col("block").alias(b), F.col("low").alias(f"low_{b}"), F.col("high").alias(f"high_{b}")) for b in ("one", "two"))
+    meet = one.join(two, "key").where("one <= two and least(low_one, low_two) < greatest(high_one, high_two)")
+    sides = F.when(F.col("one") == F.col("two"), F.array(F.struct(F.col("one").alias("block"), F.lit(0).alias("side")))).otherwise(F.array(F.struct(F.col("one").alias("block"), F.lit(0).alias("side")), F.struct(F.col("two").alias("block"), F.lit(1).alias("side"))))
+    meet = meet.select("key", "one", "two", F.explode(sides).alias("s")).select("key", "one", "two", "s.block", "s.side")
+    return dealt.join(meet, ["key", "block"]).select("key", "one", "two", "side", "member", "label")
+
+
+def _tree_pairs(groups: DataFrame, sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
+    """Pairs (a, b) with different labels that may be similar, from trees over the points of two blocks of a key each."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, held = None, []
         for batch in batches:
-            rows = list(zip(*(batch[c].to_pylist() for c in ("key", "member", "label", "point", "odd")), strict=True))
+            rows = list(zip(*(batch[c].to_pylist() for c in ("key", "one", "two", "member", "label", "point", "odd", "side")), strict=True))
             for row in rows:
-                if row[0] != key:
+                if row[:3] != key:
                     yield from join(held)
-                    key, held = row[0], []
-                held.append(row[1:])
+                    key, held = row[:3], []
+                held.append(row[3:])
         yield from join(held)
 
     def join(held: list[tuple]) -> Iterator[pa.RecordBatch]:
@@ -302,8 +340,10 @@ def _tree_pairs(groups: DataFrame, percent: int) -> DataFrame:
             return
         names, labels = (np.array(c, np.int64) for c in list(zip(*held, strict=True))[:2])
         (points, sizes), odd = read_points([row[2] for row in held]), read_parities([row[3] for row in held])
+        second = np.array([row[4] for row in held], bool)
+        smaller = second if 2 * second.sum() <= len(second) else ~second
         found = []
-        for a, b in CountTree(points, sizes, labels).pairs(percent):
+        for a, b in CountTree(points, sizes, labels).pairs(percent, smaller if second.any() else None):
             may_differ = sizes[a] + sizes[b] - 2 * needed(sizes[a], sizes[b], percent)
             fits = np.bitwise_count(odd[b] ^ odd[a[0]]).sum(1, dtype=np.int64) <= may_differ
             if fits.any():
@@ -318,10 +358,11 @@ def _tree_pairs(groups: DataFrame, percent: int) -> DataFrame:
         a, b = (np.concatenate(c) for c in zip(*found, strict=True))
         return _table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
-    return groups.repartition("key").sortWithinPartitions("key").mapInArrow(search, "a long, b long").distinct()
+    blocks = _block_pairs(groups, block_sets).join(sets.select(F.col("set").alias("member"), "point", "odd"), "member")
+    return blocks.repartition("key", "one", "two").sortWithinPartitions("key", "one", "two").mapInArrow(search, "a long, b long").distinct()
 
 
-def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text", block_sets: int = BLOCK_SETS) -> DataFrame:
     """(id, n_shingles, component_id) for every row: the least id reachable by links between similar texts.
 
     Texts are linked if the Jaccard similarity of their sets of ``size``-word
@@ -330,8 +371,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_colu
 
     Equal sets count once. Each key has a hub, its least set, and every set is
     first compared with the hub that it shares most keys with; that links most
-    copies in as many comparisons as there are copies. Only keys that still join unlinked sets get a tree and comparisons
-    between those. Null texts and texts without words have no shingles and no
+    copies in as many comparisons as there are copies. Only keys that still join unlinked sets get trees and comparisons
+    between those, in blocks of about ``block_sets``, so that no task holds a whole key. Null texts and texts without words have no shingles and no
     links. Ids are whole numbers. A row with a null id is linked only if another
     row with an id has an equal set; else its component is null. Other columns
     of ``docs`` are left out.
@@ -355,8 +396,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_colu
     members = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64("member").bitwiseAND(2**31 - 1)), F.bit_xor(F.xxhash64("member")))
     open_keys = named.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), members.alias("members")).where("low < high")
     open_keys = open_keys.groupBy("members").agg(F.min("key").alias("key")).select("key")
-    groups = named.join(open_keys, "key").join(sets.select(F.col("set").alias("member"), "point", "odd"), "member")
-    more = stage(_tree_pairs(groups.select("key", "member", "label", "point", "odd"), percent), "tree_pairs")
+    groups = stage(named.join(open_keys, "key").select("key", "member", "label"), "open_keys")
+    more = stage(_tree_pairs(groups, sets, percent, block_sets), "tree_pairs")
     more = stage(_similar(more, docs, sets, size, percent), "more_links")  # read more than once
     labels = stage(components(links.union(more)), "set_components")
 

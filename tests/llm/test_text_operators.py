@@ -132,8 +132,8 @@ def shingles(text, size):
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-@pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80), (2, 60)])
-def test_similar_documents_match_all_pairs(docs, rows, size, percent):
+@pytest.mark.parametrize(("size", "percent", "block_sets"), [(4, 85, 2000), (5, 80, 2000), (2, 60, 2000), (5, 80, 1)])
+def test_similar_documents_match_all_pairs(docs, rows, size, percent, block_sets):
     sets = {i: shingles(t, size) for i, t, *_ in rows}
     group = {i: i for i in sets}
     for a in sets:
@@ -141,7 +141,7 @@ def test_similar_documents_match_all_pairs(docs, rows, size, percent):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
-    found = shingle_join.similar_documents(docs, size, percent).collect()
+    found = shingle_join.similar_documents(docs, size, percent, block_sets=block_sets).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
@@ -153,6 +153,20 @@ def test_tree_finds_all_pairs_within_the_bound():
     assert found == {(a, b) for a in range(300) for b in range(a + 1, 300) if labels[a] != labels[b] and np.minimum(points[a], points[b]).sum() >= shingle_join.needed(sizes[a], sizes[b], 60)}
 
 
+def test_blocks_of_a_key_are_small_and_linked_sets_do_not_meet(spark):
+    linked, single = [(1, i, 7) for i in range(400)], [(1, i, i) for i in range(1000, 1130)]
+    groups = spark.createDataFrame(linked + single + [(2, 5, 5), (2, 6, 6)], "key long, member long, label long")
+    tasks = defaultdict(lambda: ([], []))
+    for r in shingle_join._block_pairs(groups, 50).collect():
+        tasks[r.key, r.one, r.two][r.side].append((r.member, r.label))
+    met = Counter()
+    for (key, one, two), (a, b) in tasks.items():
+        assert len(a) + len(b) < 200 and len({label for _, label in a + b}) > 1
+        met.update((key, *sorted((x, y))) for x, i in a for y, j in (a if one == two else b) if i != j and (one != two or x < y))
+    expected = {(1, *sorted((x, y))) for _, x, i in linked + single for _, y, j in single if i != j} | {(2, 5, 6)}
+    assert met == dict.fromkeys(expected, 1)
+
+
 def test_parities_never_differ_more_than_the_sets():
     rng = np.random.default_rng(3)
     sets = [np.unique(rng.integers(0, 2**64, n, np.uint64)) for n in (1, 40, 64, 65, 900, 1500)]
