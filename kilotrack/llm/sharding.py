@@ -39,14 +39,18 @@ def _add(loads: Column, shard: Column, size: Column) -> Column:
     return F.transform(loads, lambda load, i: load + F.when(i == shard, size).otherwise(F.lit(0)))
 
 
-def new_map(sizes: DataFrame, shards: int) -> DataFrame:
+def new_map(sizes: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
     """Version 1 of a map (version, virtual_slot, shard, bytes, n_docs): the largest slots first, each to the lightest shard so far.
 
-    The map has at most as many rows as there are slots, at any number of
-    documents; it is worked out in one row. Slots without documents aren't in it.
+    The map has as many rows as there are slots, at any number of documents; it
+    is worked out in one row. Slots without documents are dealt in turn, so that
+    later documents find a shard too.
     """
+    every = sizes.sparkSession.range(slots).select(F.col("id").cast("int").alias("virtual_slot"))
+    sizes = every.join(sizes, "virtual_slot", "left").na.fill(0, ["bytes", "n_docs"])
     start = F.struct(F.array_repeat(F.lit(0).cast("long"), shards).alias("loads"), F.array().cast("array<int>").alias("shards"))
-    deal = F.aggregate("slots", start, lambda a, s: F.struct(_add(a["loads"], _lightest(a["loads"]), s["bytes"]).alias("loads"), F.concat(a["shards"], F.array(_lightest(a["loads"]))).alias("shards")), lambda a: a["shards"])
+    shard = lambda a, s: F.when(s["bytes"] == 0, F.size(a["shards"]) % shards).otherwise(_lightest(a["loads"]))
+    deal = F.aggregate("slots", start, lambda a, s: F.struct(_add(a["loads"], _lightest(a["loads"]), s["bytes"]).alias("loads"), F.concat(a["shards"], F.array(shard(a, s))).alias("shards")), lambda a: a["shards"])
     largest_first = F.sort_array(F.collect_list(F.struct("bytes", "virtual_slot", "n_docs")), asc=False)
     dealt = sizes.agg(largest_first.alias("slots")).select(F.explode(F.arrays_zip("slots", deal.alias("shard"))).alias("s"))
     return dealt.select(F.lit(1).alias("version"), "s.slots.virtual_slot", "s.shard", "s.slots.bytes", "s.slots.n_docs")
@@ -57,9 +61,12 @@ def add_shard(current: DataFrame) -> DataFrame:
     shards = F.max("shard").over(Window.partitionBy()) + 1
     fair = F.sum("bytes").over(Window.partitionBy()) / (shards + 1)
     # Every shard gives its smallest slots while what it has given stays within what it has too much.
-    given = F.sum("bytes").over(Window.partitionBy("shard").orderBy("bytes", "virtual_slot"))
+    smallest_first = Window.partitionBy("shard").orderBy("bytes", "virtual_slot")
+    given = F.sum("bytes").over(smallest_first)
     surplus = F.sum("bytes").over(Window.partitionBy("shard")) - fair
-    moved = current.withColumns({"_new": shards, "_moves": given <= surplus})
+    # Empty slots weigh nothing yet: of these it gives an equal part.
+    moves = F.when(F.col("bytes") == 0, F.row_number().over(smallest_first) % (shards + 1) == 0).otherwise(given <= surplus)
+    moved = current.withColumns({"_new": shards, "_moves": moves})
     return moved.select((F.col("version") + 1).alias("version"), "virtual_slot", F.when(F.col("_moves"), F.col("_new")).otherwise(F.col("shard")).alias("shard"), "bytes", "n_docs")
 
 
@@ -67,10 +74,12 @@ def assign(rows: DataFrame, slot_map: DataFrame, id_column: str = "doc_id") -> D
     """Rows with slots, each with its shard and its position there, gapless from 0.
 
     Documents are numbered within their slot, and slots within their shard, so
-    no task has to hold a shard.
+    no task has to hold a shard. The rows may be other ones than the map was
+    made from; positions count the given rows.
     """
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slot_map.select("virtual_slot", "shard", F.coalesce(F.sum("n_docs").over(before), F.lit(0)).alias("_first"))
+    counted = slot_map.select("virtual_slot", "shard").join(slot_sizes(rows), "virtual_slot")
+    offsets = counted.select("virtual_slot", "shard", F.coalesce(F.sum("n_docs").over(before), F.lit(0)).alias("_first"))
     own = Window.partitionBy("virtual_slot").orderBy(id_column, "text_crc32")
     numbered = rows.withColumn("_place", F.row_number().over(own) - 1)
     return numbered.join(offsets, "virtual_slot").withColumn("position", F.col("_first") + F.col("_place")).drop("_first", "_place")

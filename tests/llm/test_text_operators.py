@@ -207,7 +207,7 @@ def test_shards_have_equal_bytes_and_growth_moves_into_the_new_one(spark):
     rng = random.Random(2)
     docs = spark.createDataFrame([(i, "x" * rng.randint(0, 300), None, 0) for i in range(3000)] + [(None, None, None, 0)] * 3, SCHEMA)
     rows = sharding.with_slots(docs, slots=512).cache()
-    first = sharding.new_map(sharding.slot_sizes(rows), 5).cache()
+    first = sharding.new_map(sharding.slot_sizes(rows), 5, slots=512).cache()
     placed = sharding.assign(rows, first).collect()
     loads, places = Counter(), defaultdict(list)
     for r in placed:
@@ -220,6 +220,18 @@ def test_shards_have_equal_bytes_and_growth_moves_into_the_new_one(spark):
     assert moved and {after[s] for s in moved} == {5} and before.keys() == after.keys()
 
 
+def test_later_documents_find_a_shard_in_a_stored_map(spark):
+    docs = spark.createDataFrame([(i, "x" * 50, None, 0) for i in range(2000)], SCHEMA)
+    rows = sharding.with_slots(docs).cache()
+    stored = sharding.new_map(sharding.slot_sizes(rows.where("doc_id < 20")), 5).cache()
+    for slot_map, shards in ((stored, 5), (sharding.add_shard(stored), 6)):
+        places = defaultdict(list)
+        for r in sharding.assign(rows, slot_map).collect():
+            places[r.shard].append(r.position)
+        assert sum(map(len, places.values())) == 2000 and len(places) == shards
+        assert all(sorted(p) == list(range(len(p))) and len(p) < 600 for p in places.values())
+
+
 def test_licenses(docs):
     found = {(r.doc_id, r.license): r.n_places for r in licenses.find_licenses(docs).collect()}
     assert found == {(39, "MIT"): 1, (39, "all rights reserved"): 1}
