@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kilotrack.llm import collocations as phrase_mining
 from kilotrack.llm import decontamination, host_rules, licenses, line_dedup, packing, sharding, shingle_join, token_counts, token_files, toxicity
 from kilotrack.llm.tokens import tokenizer_path
 from kilotrack.plans.outputs import write_table
@@ -78,3 +79,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near copies: texts that share 85 % of their four-word shingles, directly or through others."""
     return shingle_join.similar_documents(_documents(spark, tables_dir), size=4, percent=85)
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two or three words that hold together most."""
+    return phrase_mining.find_collocations(_documents(spark, tables_dir))

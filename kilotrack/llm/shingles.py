@@ -27,8 +27,8 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def _word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A hash for each word: its bytes' numbers times powers of an odd number, taken relative to the word's start."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, numbers: np.ndarray = _BYTES) -> np.ndarray:
+    """A hash for each word: its bytes' ``numbers`` times powers of an odd number, taken relative to the word's start."""
     out, word = np.empty(len(starts), np.uint64), 0
     while word < len(starts):
         first = starts[word]
@@ -36,7 +36,7 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         last = starts[end] if end < len(starts) else len(data)
         size = 1 << max(_CHUNK.bit_length(), int(last - first).bit_length())
         own = starts[word:end] - first
-        sums = np.add.reduceat(_BYTES[data[first:last]] * _powers(_STEP, size)[: last - first], own)
+        sums = np.add.reduceat(numbers[data[first:last]] * _powers(_STEP, size)[: last - first], own)
         out[word:end] = sums * _powers(pow(_STEP, -1, 2**64), size)[own]
         word = end
     return mix(out)
@@ -60,7 +60,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     text_starts = bounds[:-1][bounds[:-1] < len(data)]
     begins[text_starts] = word[text_starts]
     starts = np.flatnonzero(begins)
-    words = _word_hashes(data, starts)
+    words = word_hashes(data, starts)
     edges = np.searchsorted(starts, bounds)
     weights = _powers(0xD1342543DE82EF95, 64)
     runs = np.zeros(max(0, len(words) - size + 1), np.uint64)
