@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilotrack.llm import collocations as phrase_mining
-from kilotrack.llm import decontamination, host_rules, licenses, line_dedup, packing, sharding, shingle_join, token_counts, token_files, toxicity
+from kilotrack.llm import decontamination, host_rules, licenses, line_dedup, packing, quality_ranking, sharding, shingle_join, token_counts, token_files, toxicity, whitening
 from kilotrack.llm.tokens import tokenizer_path
 from kilotrack.plans.outputs import write_table
 from kilotrack.session import new_run_dir
@@ -84,3 +84,21 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each language's 2000 phrases of two or three words that hold together most."""
     return phrase_mining.find_collocations(_documents(spark, tables_dir))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding in its 16 main directions, each scaled to a variance of one; a row per embedding and direction."""
+    rows = whitening.on_grid(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    learned = whitening.fit_whitening(rows, components=16)
+    explained = F.array(*map(F.lit, learned.explained.tolist())).cast("array<double>")
+    one = whitening.whiten(rows, learned).select("id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return one.select(F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"), F.lit(learned.n).cast("long").alias("n"), "deviation", "whitened", F.get(explained, F.col("place")).alias("explained"), F.lit(learned.identity_error).alias("identity_error"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; a fifth of all ids, chosen by a checksum, is never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs, labels = _documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
+    ranking = quality_ranking.learn_ranking(docs.where(~held_out), labels.where(~held_out))
+    scores = quality_ranking.score_documents(docs, ranking)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality_ranking.LIMIT_SCORE).cast("int").alias("predicted"))
