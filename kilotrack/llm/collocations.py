@@ -28,9 +28,9 @@ from kilotrack.plans.outputs import write_table
 from kilotrack.session import new_run_dir
 
 #: Bytes of text that a task counts before it hands its counts on.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 5 << 20
 #: N-gram occurrences in one part of the merged filters, at most on average.
-PART_COUNTS = 1 << 21
+PART_COUNTS = 1 << 20
 #: Candidates are ranked in this many groups of a language first.
 RANK_GROUPS = 256
 
@@ -81,7 +81,7 @@ class _Words:
         starts = np.flatnonzero(begins)
         self._data, self._starts = data, starts
         text = np.searchsorted(bounds, starts, "right") - 1
-        self.piece = np.cumsum(breaks, dtype=np.int64)[starts] + text
+        self.piece = np.searchsorted(np.flatnonzero(breaks), starts) + text
         names = batch["lang"].dictionary_encode()
         self.languages = names.dictionary.to_pylist()
         self.language = np.asarray(names.indices)[text]
