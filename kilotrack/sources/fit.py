@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilotrack.functions.dates import nanos_to_date, parse_integer
+from kilotrack.functions.json import is_json_object
 
 # Reasons a device payload or point is quarantined.
 BAD_JSON = "bad_json"
@@ -51,20 +52,17 @@ def _points_from_variant(v):
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Payload rows + ``points`` and ``status`` (null, ``bad_json`` or ``no_points``).
 
-    The fast path is ``from_json`` with a fixed schema. A payload it cannot
-    fit to that schema (``_corrupt`` set) is parsed again as VARIANT: if that
-    fails too, or the text is not a JSON object, it is ``bad_json``; if it
-    is an object whose fields have unexpected types, its points are read
-    field by field so one odd field spoils only itself. An absent,
-    non-array or empty ``point`` gives ``no_points``.
+    A text that is not one JSON object from end to end is ``bad_json``. The
+    fast path is ``from_json`` with a fixed schema. An object that it cannot
+    fit to that schema (``_corrupt`` set) is parsed again as VARIANT, and its
+    points are read field by field so one odd field spoils only itself. An
+    absent, non-array or empty ``point`` gives ``no_points``.
     """
     j = F.from_json(F.col("payload"), PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
     parsed = payloads.select("payload_id", "user_id", "fetched_at", "payload", j.alias("_j"))
     clean = F.col("_j._corrupt").isNull()
     v = F.try_parse_json(F.col("payload"))
-    text = F.btrim(F.col("payload"), F.lit(" \t\r\n"))
-    # The lenient reader takes blank text, and an object with other text behind it, as fine.
-    is_object = text.startswith("{") & text.endswith("}") & (clean | v.isNotNull())
+    is_object = is_json_object(F.col("payload"))
     points = F.when(clean & is_object, F.col("_j.point")).when(is_object, _points_from_variant(v))
     return (
         parsed.select("payload_id", "user_id", "fetched_at", points.alias("points"), is_object.alias("_obj"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilotrack.functions.dates import parse_iso_date
+from kilotrack.functions.json import is_json_object
 
 BAD_JSON = "bad_json"
 BAD_DATE = "bad_date"
@@ -39,7 +40,7 @@ def map_items(payloads: DataFrame) -> DataFrame:
     ``bad_date`` for a name that is not a YYYY-MM-DD date, ``no_weight`` for
     a null or non-numeric value. Parsing and checking happen in one pass.
     """
-    m = F.from_json(F.col("payload"), "map<string,variant>")
+    m = F.when(is_json_object(F.col("payload")), F.from_json(F.col("payload"), "map<string,variant>"))
     parsed = payloads.select("payload_id", "user_id", "fetched_at", m.alias("m"))
     exploded = parsed.select(
         "payload_id", "user_id", "fetched_at", F.col("m").isNull().alias("_bad"),

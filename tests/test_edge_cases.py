@@ -41,10 +41,11 @@ def point(end, *fp):
 
 
 def test_point_payload_days_and_weights(spark):
-    p = payloads(spark, [(1, A, T0, page(point(1756960320000000000, 65.4999984741211),
-                                          point(1756874340000000000, 66.1599984741211)))])
+    # Single-precision weights, as a scale sends them: one second before midnight, and at midnight.
+    midnight = 1_767_225_600 * 10**9
+    p = payloads(spark, [(1, A, T0, page(point(midnight - 10**9, 58.29999923706055), point(midnight, 57.95000076293945)))])
     got = {(r.entry_date, r.weight) for r in ingest.points_to_daily_entries(p).entries.collect()}
-    assert got == {(d("2025-09-04"), 65.5), (d("2025-09-03"), 66.16)}
+    assert got == {(d("2025-12-31"), 58.3), (d("2026-01-01"), 57.95)}
 
 
 def test_last_reading_wins_and_last_value_counts(spark):
@@ -334,10 +335,13 @@ def test_text_is_parsed_strictly(spark):
     got = df.select(dates.parse_iso_date(F.col("day")), dates.parse_integer(F.col("number"))).collect()
     assert [tuple(r) for r in got] == [(None, None), (d("2025-01-02"), 12)]
     good = '{"point": [{"endTimeNanos": "1", "value": [{"fpVal": 1.5}]}]}'
-    texts = [good, f" {good}\n", "", "  ", f"{good} more", "{}"]
+    behind = [' {"a": 1}', " junk}", "}", " more", f",{good}", "] }", ', "k": {}']
+    texts = [good, f" {good}\n", "", "  ", "null", "{}", *(good + text for text in behind)]
     pages = spark.createDataFrame([(i, A, T0, "0-1", t) for i, t in enumerate(texts)], schemas.FIT_PAYLOADS)
     status = {r.payload_id: r.status for r in fit.parse_payloads(pages).collect()}
-    assert status == {0: None, 1: None, 2: "bad_json", 3: "bad_json", 4: "bad_json", 5: "no_points"}
+    assert status == {0: None, 1: None, 5: "no_points"} | dict.fromkeys([2, 3, 4, *range(6, len(texts))], "bad_json")
+    maps = spark.createDataFrame([(i, A, T0, t) for i, t in enumerate(['{"2025-01-02": 70}'] + ['{"2025-01-02": 70}' + t for t in behind])], schemas.MAP_PAYLOADS)
+    assert {r.payload_id: r.reason for r in measurement_map.map_items(maps).collect()} == {0: None} | dict.fromkeys(range(1, 1 + len(behind)), "bad_json")
 
 
 def test_a_snapshot_with_a_missing_field_fails_every_read(spark):
