@@ -119,12 +119,6 @@ def map_daily_from_items(items: DataFrame, date_from: DateLike = None) -> Ingest
     return Ingested(entries, _rejects(parsed.rejects, MFP))
 
 
-def fit_daily_from_parsed(parsed: DataFrame, tz: str = "UTC", as_of: DateLike = None) -> Ingested:
-    """As ``points_to_daily_entries``, from already parsed ``fit.parse_payloads`` rows."""
-    dated = fit.date_points(fit.explode_points(parsed), tz)
-    return daily_from_dated(dated, rejects_of_pages(parsed), as_of)
-
-
 def source_window_points(readings: DataFrame, as_of: DateLike) -> DataFrame:
     """Device readings from the epoch up to the end of ``as_of`` (UTC), whatever else is asked."""
     end = day_start_nanos(F.lit(as_of_date(as_of) + dt.timedelta(days=1)))

@@ -4,10 +4,9 @@ A sync never overwrites a stored day: new rows are the source's daily
 entries whose key is absent from the stored table (an anti join on the key),
 so running it again on the updated table adds nothing.
 
-Only payloads of users who asked for a sync are parsed: the payload tables
-are semi-joined with the requesting users first. Adaptive execution
-broadcasts the user list when its measured size is small and falls back to a
-shuffle join when it is not.
+Payloads are parsed where they are read and combined to one narrow row per
+source, user and day; only then are they joined with the requesting users and
+the stored table. So no payload text is ever shuffled, however many users ask.
 """
 
 from __future__ import annotations
@@ -17,10 +16,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilotrack.operators import ingest
 from kilotrack.operators.ingest import GFIT, MFP, SOURCES
-from kilotrack.schemas import ENTRY_COLUMNS, ENTRY_KEY
-from kilotrack.sources import fit, measurement_map
+from kilotrack.operators.source_days import readings, source_days
+from kilotrack.schemas import ENTRY_KEY
+from kilotrack.sources.fit import NO_POINTS
 
 NO_DATA = "no_data_received"
 NO_NEW = "no_new_data"
@@ -29,7 +28,7 @@ UNKNOWN_SOURCE = "unknown_source"
 
 
 class SyncResult(NamedTuple):
-    """Rows added, the reports per user and source, quarantined payload rows and refused requests.
+    """Rows added, the reports per user and source, and what was refused.
 
     ``report`` counts what each source had to offer; ``added_report`` counts
     the rows added, so a new day that both sources have counts for the device only.
@@ -38,8 +37,7 @@ class SyncResult(NamedTuple):
     new: DataFrame
     report: DataFrame
     added_report: DataFrame
-    rejects: DataFrame
-    refused_requests: DataFrame
+    refusals: DataFrame
 
 
 def valid_sync_requests(sync_requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -50,19 +48,6 @@ def valid_sync_requests(sync_requests: DataFrame) -> tuple[DataFrame, DataFrame]
     return valid, refused
 
 
-def requested_payloads(fit_payloads: DataFrame, map_payloads: DataFrame, valid: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Payloads of the users who asked for each source; all others are never parsed."""
-    gfit_users = valid.where(F.col("source") == GFIT).select("user_id")
-    mfp_users = valid.where(F.col("source") == MFP).select("user_id")
-    return fit_payloads.join(gfit_users, "user_id", "left_semi"), map_payloads.join(mfp_users, "user_id", "left_semi")
-
-
-def parse_sources(fit_payloads: DataFrame, map_payloads: DataFrame, valid: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parsed device payloads and map items of the requesting users (see ``fit.parse_payloads``, ``map_items``)."""
-    fit_p, map_p = requested_payloads(fit_payloads, map_payloads, valid)
-    return fit.parse_payloads(fit_p), measurement_map.map_items(map_p)
-
-
 def stored_keys_of(stored: DataFrame, users: DataFrame) -> DataFrame:
     """Stored keys of the given users only.
 
@@ -74,28 +59,53 @@ def stored_keys_of(stored: DataFrame, users: DataFrame) -> DataFrame:
     return stored.select(*ENTRY_KEY).join(users.select("user_id").distinct(), "user_id", "left_semi")
 
 
-def flag_stored(entries: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """Source entries with ``is_new``: true when the key is not among ``stored_keys``."""
-    keys = stored_keys.select(*ENTRY_KEY, F.lit(True).alias("_stored"))
-    return entries.join(keys, ENTRY_KEY, "left").select(*ENTRY_COLUMNS, F.col("_stored").isNull().alias("is_new"))
+def offered_days(stored: DataFrame, days: DataFrame, valid: DataFrame) -> DataFrame:
+    """Every day that the requested sources offer: user_id, entry_date, each source's weight, and ``is_new`` if it isn't stored."""
+    asked = days.where(F.col("reason").isNull()).join(valid, ["user_id", "source"], "left_semi")
+    weight_of = lambda source: F.max(F.when(F.col("source") == source, F.col("weight"))).alias(source)
+    keys = stored_keys_of(stored, valid).withColumn("_stored", F.lit(True))
+    return asked.groupBy(*ENTRY_KEY).agg(weight_of(GFIT), weight_of(MFP)).join(keys, ENTRY_KEY, "left").select(
+        *ENTRY_KEY, GFIT, MFP, F.col("_stored").isNull().alias("is_new")
+    )
+
+
+def new_days(offered: DataFrame) -> DataFrame:
+    """The days to add; the device's weight wins where both sources have one."""
+    return offered.where(F.col("is_new")).select(*ENTRY_KEY, F.coalesce(GFIT, MFP).alias("weight"))
 
 
-def sync_report_from(valid: DataFrame, gfit_flagged: DataFrame, mfp_flagged: DataFrame) -> DataFrame:
-    """Status per requested (user, source) from flagged entries: received (E) and new (N) counted in one aggregate."""
-    def counts(df: DataFrame, source: str) -> DataFrame:
-        return df.groupBy("user_id").agg(
-            F.count(F.lit(1)).alias("e"), F.count(F.when(F.col("is_new"), 1)).alias("n")
-        ).withColumn("source", F.lit(source))
+def report_of(valid: DataFrame, offered: DataFrame, added_only: bool = False) -> DataFrame:
+    """Status per requested (user, source), from one count per user of what was received and what was new.
 
-    r = valid.join(counts(gfit_flagged, GFIT).unionByName(counts(mfp_flagged, MFP)), ["user_id", "source"], "left")
-    e, n = F.coalesce(F.col("e"), F.lit(0)), F.coalesce(F.col("n"), F.lit(0))
-    status = F.when(e == 0, F.lit(NO_DATA)).when(n == 0, F.lit(NO_NEW)).otherwise(F.lit(SUCCESS))
-    return r.select(
-        "user_id", "source", status.alias("status"),
-        F.when(status == SUCCESS, n.cast("long")).alias("new_entries_count"),
+    With ``added_only``, a new day that the device has too is not counted as new for the map source.
+    """
+    new = F.col("is_new")
+    mfp_new = new & F.col(GFIT).isNull() if added_only else new
+    count = lambda source, which: F.count(F.when(F.col(source).isNotNull() & which, 1))
+    per_user = offered.groupBy("user_id").agg(*[
+        F.struct(count(source, F.lit(True)).alias("received"), count(source, which).alias("new")).alias(source)
+        for source, which in ((GFIT, new), (MFP, mfp_new))
+    ])
+    own = F.when(F.col("source") == GFIT, F.col(GFIT)).otherwise(F.col(MFP))
+    n = F.coalesce(own["new"], F.lit(0))
+    status = F.when(F.coalesce(own["received"], F.lit(0)) == 0, F.lit(NO_DATA)).when(n == 0, F.lit(NO_NEW)).otherwise(F.lit(SUCCESS))
+    return valid.join(per_user, "user_id", "left").select(
+        "user_id", "source", status.alias("status"), F.when(status == SUCCESS, n.cast("long")).alias("new_entries_count")
     )
 
 
+def refusals(days: DataFrame, valid: DataFrame, refused_requests: DataFrame) -> DataFrame:
+    """All that a sync refuses, a row each: requests of an unknown source, and payloads, points, items and days of the requested sources.
+
+    Pages without points are no refusals. Columns: user_id, source, reason,
+    request_id (of refused requests only), payload_id, position (of points) and
+    item (the name of a map item).
+    """
+    refused = days.where(F.col("reason").isNotNull() & (F.col("reason") != NO_POINTS)).join(valid, ["user_id", "source"], "left_semi")
+    rows = refused.select("user_id", "source", "reason", F.lit(None).cast("bigint").alias("request_id"), "payload_id", "position", "item")
+    return rows.unionByName(refused_requests, allowMissingColumns=True)
+
+
 def sync_entries(stored: DataFrame, fit_payloads: DataFrame, map_payloads: DataFrame, sync_requests: DataFrame,
                  tz: str = "UTC") -> SyncResult:
     """New daily weights from the requested syncs, never overwriting a stored day.
@@ -105,24 +115,10 @@ def sync_entries(stored: DataFrame, fit_payloads: DataFrame, map_payloads: DataF
     ``stored`` plus the output returns nothing.
     """
     valid, refused = valid_sync_requests(sync_requests)
-    parsed_fit, items = parse_sources(fit_payloads, map_payloads, valid)
-    return sync_from_parsed(stored, valid, refused, parsed_fit, items, tz)
-
-
-def sync_from_parsed(stored: DataFrame, valid: DataFrame, refused: DataFrame, parsed_fit: DataFrame,
-                     items: DataFrame, tz: str = "UTC") -> SyncResult:
-    """``sync_entries`` from payloads parsed once (a job can stage them and derive everything here)."""
-    gfit = ingest.fit_daily_from_parsed(parsed_fit, tz)
-    mfp = ingest.map_daily_from_items(items)
-    keys = stored_keys_of(stored, valid)
-    gfit_flagged = flag_stored(gfit.entries, keys)
-    mfp_flagged = flag_stored(mfp.entries, keys)
-    gfit_new = gfit_flagged.where(F.col("is_new")).select(*ENTRY_COLUMNS)
-    mfp_added = flag_stored(mfp.entries, keys.unionByName(gfit_new.select(*ENTRY_KEY)))
-    new = gfit_new.unionByName(mfp_added.where(F.col("is_new")).select(*ENTRY_COLUMNS))
-    report = sync_report_from(valid, gfit_flagged, mfp_flagged)
-    added_report = sync_report_from(valid, gfit_flagged, mfp_added)
-    return SyncResult(new, report, added_report, gfit.rejects.unionByName(mfp.rejects), refused)
+    days = source_days(readings(fit_payloads, map_payloads, tz))
+    offered = offered_days(stored, days, valid)
+    return SyncResult(new_days(offered), report_of(valid, offered), report_of(valid, offered, added_only=True),
+                      refusals(days, valid, refused))
 
 
 def sync_conflicts(source: DataFrame, stored: DataFrame) -> DataFrame:

@@ -262,26 +262,11 @@ def weekly_report(
     return _public(r, KEY, report_result(F.lit(goal)), [F.lit(goal).alias("goal")])
 
 
-def refresh_weekly(before: DataFrame, stored: DataFrame, added: DataFrame, goal: str = DEFAULT_GOAL) -> DataFrame:
-    """The weekly table after ``added`` rows joined ``stored``, recomputing only users who got new rows.
+def recompute_weekly(stored: DataFrame, users: DataFrame, goal: str = DEFAULT_GOAL) -> DataFrame:
+    """The weekly rows of the given users only, from their whole history in ``stored``.
 
     A new day can change its week's average and, through the previous-week
-    offsets, every later week of that user, so those users are recomputed
-    from their whole new history; every other user's rows are taken from
-    ``before`` unchanged. Equal to ``weekly_aggregates`` over the new table.
+    offsets, every later week of that user, so a part of the history won't do.
     """
-    return replace_users(before, recompute_weekly(stored, added, goal))
-
-
-def recompute_weekly(stored: DataFrame, added: DataFrame, goal: str = DEFAULT_GOAL) -> DataFrame:
-    """The new weekly rows of the users who have ``added`` rows, from their whole history."""
     check_goal(goal)
-    users = added.select("user_id").distinct()
-    history = stored.join(users, "user_id", "left_semi").unionByName(added.select(*stored.columns))
-    return weekly_aggregates(history, goal)
-
-
-def replace_users(before: DataFrame, changed: DataFrame) -> DataFrame:
-    """``before`` with all rows of the users in ``changed`` replaced by theirs there."""
-    kept = before.join(changed.select("user_id").distinct(), "user_id", "left_anti")
-    return kept.select(*changed.columns).unionByName(changed)
+    return weekly_aggregates(stored.join(users.select("user_id").distinct(), "user_id", "left_semi"), goal)

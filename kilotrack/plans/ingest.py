@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kilotrack.operators import ingest
+from kilotrack.operators.source_days import device_readings, map_readings, source_days
 from kilotrack.plans.outputs import quarantine, write_table
+from kilotrack.schemas import ENTRY_COLUMNS
 from kilotrack.session import new_run_dir
 from kilotrack.sources import archive, fit, measurement_map, tables
 
@@ -27,25 +30,23 @@ def last_reading_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.last_reading_per_day(normalize_points(spark, tables_dir))
 
 
-def points_to_daily_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily entries from device payloads; refused payloads, points and days go to a quarantine folder.
+def _staged_days(spark: SparkSession, job: str, rows: DataFrame) -> DataFrame:
+    """Winning readings and refusals of one run of ``job``, written once; the refusals are quarantined."""
+    days = write_table(source_days(rows), new_run_dir(spark, job, "days"))
+    quarantine(spark, job, days.where(F.col("reason").isNotNull()))
+    return days.where(F.col("reason").isNull())
+
 
-    The parsed payloads are written once and both outputs are derived from
-    that table, so each payload is parsed a single time.
-    """
-    payloads = tables.fit_payloads(spark, tables_dir)
-    parsed = write_table(fit.parse_payloads(payloads), new_run_dir(spark, "points_to_daily_entries", "parsed"))
-    result = ingest.fit_daily_from_parsed(parsed, "UTC")
-    quarantine(spark, "points_to_daily_entries", result.rejects)
-    return result.entries
+def points_to_daily_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily entries from device payloads; refused payloads, points and days go to a quarantine folder."""
+    rows = device_readings(tables.fit_payloads(spark, tables_dir), "UTC")
+    return _staged_days(spark, "points_to_daily_entries", rows).select(*ENTRY_COLUMNS)
 
 
 def read_measurement_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One entry per user and date from map payloads; refused payloads and items go to a quarantine folder."""
-    items = measurement_map.map_items(tables.map_payloads(spark, tables_dir))
-    parsed = measurement_map.split_items(write_table(items, new_run_dir(spark, "read_measurement_map", "parsed")))
-    quarantine(spark, "read_measurement_map", parsed.rejects)
-    return measurement_map.latest_item_per_day(parsed.items)
+    rows = map_readings(tables.map_payloads(spark, tables_dir))
+    return _staged_days(spark, "read_measurement_map", rows).select(*ENTRY_COLUMNS, "payload_id")
 
 
 def filter_source_window(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,9 +24,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
-def weight_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored table, with what earlier jobs stored if the session keeps one (see ``store``)."""
-    paths = store.entries_paths(spark, table_path(tables_dir, "weight_entries"))
+def weight_entries(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The stored table, with what earlier jobs stored in ``folder`` or in the session's own (see ``store``)."""
+    paths = store.entries_paths(spark, table_path(tables_dir, "weight_entries"), folder)
     return spark.read.schema(schemas.TABLES["weight_entries"]).parquet(*paths)
 
 

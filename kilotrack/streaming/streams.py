@@ -10,37 +10,41 @@ page or request at any age.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilotrack.functions.numeric import from_hundredths
-from kilotrack.operators import changes, ingest, sync
+from kilotrack.operators import changes, sync
+from kilotrack.operators.source_days import device_readings, source_days
 from kilotrack.operators.weekly import weekly_hundredths
 from kilotrack.schemas import ENTRY_COLUMNS, ENTRY_KEY
 from kilotrack.sources import fit, snapshots
 
 
-def read_table_stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files: int = 1) -> DataFrame:
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
     """A file stream over table ``name`` of ``tables_dir`` (a folder of Parquet files, or one file), with an explicit schema.
 
-    New files landing in the table's folder are picked up in later batches,
-    ``max_files`` at a time.
+    New files landing in the table's folder are picked up in later batches, at
+    most ``max_files`` at a time (Spark's own limit if None). Each batch looks
+    up what it touches in the stored table, so large batches cost less in all.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     folder = f"{tables_dir.rstrip('/')}/{name}.parquet"
     if snapshots.is_dir(spark, folder):
         return reader.parquet(folder)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``path/batch_id=<n>``; a replay replaces that partition only."""
+def write_batch(df: DataFrame, path: str, batch_id: int, split_by: Sequence[str] = ()) -> None:
+    """Write one micro-batch's rows to ``path/batch_id=<n>``, below a folder for each value of ``split_by``; a replay replaces these partitions only."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id").parquet(path)
+        .partitionBy(*split_by, "batch_id").parquet(path)
     )
 
 
@@ -113,16 +117,15 @@ def sync_stream(spark: SparkSession, payloads: DataFrame, stored: DataFrame, out
     written beside the added ones.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = fit.parse_payloads(batch).persist()
-        result = ingest.fit_daily_from_parsed(parsed)
+        days = source_days(device_readings(batch)).persist()
+        entries = days.where(F.col("reason").isNull()).select(*ENTRY_COLUMNS)
         earlier = read_batches(spark, f"{out}/added", "user_id string, entry_date date, weight double", batch_id)
         # Only the stored rows of this batch's users can collide with its days.
-        users = result.entries.select("user_id").distinct()
+        users = entries.select("user_id").distinct()
         known = stored.select(*ENTRY_KEY).unionByName(earlier.select(*ENTRY_KEY)).join(users, "user_id", "left_semi")
-        new = result.entries.join(known, ENTRY_KEY, "left_anti")
-        write_batch(new, f"{out}/added", batch_id)
-        write_batch(result.rejects, f"{out}/rejects", batch_id)
-        parsed.unpersist()
+        write_batch(entries.join(known, ENTRY_KEY, "left_anti"), f"{out}/added", batch_id)
+        write_batch(days.where(F.col("reason").isNotNull()), f"{out}/rejects", batch_id)
+        days.unpersist()
 
     return run(payloads, handle, f"{out}/checkpoint", trigger_once)
 
@@ -135,39 +138,53 @@ def stored_after_sync_stream(spark: SparkSession, stored: DataFrame, out: str) -
 # ---------------------------------------------------------- manual changes
 
 
-_REQUEST_SCHEMA = "request_id bigint, user_id string, action string, entry_date string, weight double, requested_at timestamp"
+_REQUEST_SCHEMA = "request_id bigint, user_id string, action string, entry_date string, weight double, requested_at timestamp, bucket int"
+_REFUSED_SCHEMA = "request_id bigint, user_id string, action string, entry_date string, reason string"
+#: The request log is split into this many folders by user; a batch reads those of its own users.
+LOG_BUCKETS = 64
 
 
 def entry_request_stream(spark: SparkSession, requests: DataFrame, stored: DataFrame, out: str,
                          trigger_once: bool = True):
     """Apply manual change requests as they arrive, ending in the same table as the batch job.
 
-    Requests are logged per batch. The keys a batch touches are then
-    recomputed from the base rows of those keys and every logged request for
-    them, in (requested_at, request_id) order, so a request arriving late
-    is still applied in its place; other keys are not touched. A request
-    delivered twice is applied once.
+    Requests are logged, split by user. The keys that a batch touches are then
+    recomputed from their base rows and every logged request for them, in
+    (requested_at, request_id) order, so a request arriving late is still
+    applied in its place; other keys are not touched. That can change what
+    became of earlier requests, so each touched one gets a new verdict. A
+    request delivered twice is applied once.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/log", batch_id)
-        log = read_batches(spark, f"{out}/log", _REQUEST_SCHEMA).drop("batch_id")
-        touched_valid = changes.conform_requests(batch).kept.select(*ENTRY_KEY).distinct()
-        history = changes.conform_requests(log).kept.join(touched_valid, ENTRY_KEY, "left_semi")
+        batch = batch.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(LOG_BUCKETS)).cast("int")).persist()
+        write_batch(batch, f"{out}/log", batch_id, ["bucket"])
+        buckets = [r.bucket for r in batch.select("bucket").distinct().collect()]
+        log = read_batches(spark, f"{out}/log", _REQUEST_SCHEMA).where(F.col("bucket").isin(buckets)).drop("batch_id", "bucket")
+        conformed = changes.conform_requests(batch.drop("bucket"))
+        touched = conformed.kept.select(*ENTRY_KEY).distinct().persist()
+        history = changes.conform_requests(log).kept.join(touched, ENTRY_KEY, "left_semi")
         valid = changes.validate_requests(history).kept
-        base = stored.join(touched_valid, ENTRY_KEY, "left_semi")
-        applied = changes.apply_valid_requests(base, valid)
-        state = touched_valid.join(applied.table, ENTRY_KEY, "left").select(
+        applied = changes.apply_valid_requests(stored.join(touched, ENTRY_KEY, "left_semi"), valid)
+        state = touched.join(applied.table, ENTRY_KEY, "left").select(
             *ENTRY_KEY, "weight", F.col("weight").isNotNull().alias("present")
         )
         write_batch(state, f"{out}/state", batch_id)
-        early = changes.conform_requests(batch)
-        checked = changes.validate_requests(early.kept)
-        write_batch(early.rejects.unionByName(checked.rejects), f"{out}/refused", batch_id)
-        write_batch(applied.rejects, f"{out}/conflicts", batch_id)
+        verdicts = valid.select("request_id").join(applied.rejects, "request_id", "left")
+        early = conformed.rejects.unionByName(changes.validate_requests(conformed.kept).rejects)
+        write_batch(verdicts.unionByName(early), f"{out}/verdicts", batch_id)
+        touched.unpersist()
+        batch.unpersist()
 
     return run(requests, handle, f"{out}/checkpoint", trigger_once)
 
 
+def refused_by_request_stream(spark: SparkSession, out: str) -> DataFrame:
+    """The requests that are refused by all that has arrived so far, each once, with the reason."""
+    verdicts = read_batches(spark, f"{out}/verdicts", _REFUSED_SCHEMA)
+    newest = verdicts.groupBy("request_id").agg(F.max_by(F.struct("user_id", "action", "entry_date", "reason"), "batch_id").alias("_v"))
+    return newest.where("_v.reason is not null").select("request_id", "_v.*")
+
+
 def stored_after_request_stream(spark: SparkSession, stored: DataFrame, out: str) -> DataFrame:
     """Base rows of untouched keys plus the newest state of every touched key that is present."""
     state = read_batches(spark, f"{out}/state", "user_id string, entry_date date, weight double, present boolean")
@@ -186,7 +203,7 @@ def sync_report_stream(spark: SparkSession, sync_requests: DataFrame, stored: Da
     def handle(batch: DataFrame, batch_id: int) -> None:
         result = sync.sync_entries(stored, fit_payloads, map_payloads, batch)
         write_batch(result.report, f"{out}/report", batch_id)
-        write_batch(result.refused_requests, f"{out}/refused", batch_id)
+        write_batch(result.refusals, f"{out}/refused", batch_id)
 
     return run(sync_requests, handle, f"{out}/checkpoint", trigger_once)
 

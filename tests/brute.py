@@ -203,6 +203,43 @@ def sync(stored: list[dict], fit_payloads: list[dict], map_payloads: list[dict],
     return new, report
 
 
+def sync_refusals(sync_requests: list[dict], fit_payloads: list[dict], map_payloads: list[dict]) -> list[tuple]:
+    """(user_id, source, reason, request_id, payload_id, position, item) of all that a sync refuses."""
+    out, asked = [], {(r["user_id"], r["source"]) for r in sync_requests}
+    out += [(r["user_id"], r["source"], "unknown_source", r["request_id"], None, None, None) for r in sync_requests if r["source"] not in ("gfit", "mfp")]
+    best = {}
+    for p in fit_payloads:
+        if (user := p["user_id"], "gfit") not in asked:
+            continue
+        if (page := _obj(p["payload"])) is None:
+            out.append((user, "gfit", "bad_json", None, p["payload_id"], None, None))
+            continue
+        for position, pt in enumerate(page.get("point") or []):
+            end = pt.get("endTimeNanos")
+            if not isinstance(end, str) or not re.fullmatch(r"-?[0-9]+", end):
+                out.append((user, "gfit", "bad_time", None, p["payload_id"], position, None))
+                continue
+            values = pt.get("value") or []
+            reading = (int(end), p["fetched_at"], p["payload_id"], position), bool(values) and values[-1].get("fpVal") is not None
+            day = (user, int(end) // (86_400 * 10**9))
+            best[day] = max(best.get(day, reading), reading)
+    out += [(user, "gfit", "no_weight", None, order[2], order[3], None) for (user, _), (order, weighs) in best.items() if not weighs]
+    for p in map_payloads:
+        if (user := p["user_id"], "mfp") not in asked:
+            continue
+        if (items := _obj(p["payload"])) is None:
+            out.append((user, "mfp", "bad_json", None, p["payload_id"], None, None))
+            continue
+        for item, value in items.items():
+            try:
+                dated = bool(re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", item) and dt.date.fromisoformat(item))
+            except ValueError:
+                dated = False
+            if not dated or isinstance(value, bool) or not isinstance(value, (int, Decimal)):
+                out.append((user, "mfp", "no_weight" if dated else "bad_date", None, p["payload_id"], None, item))
+    return out
+
+
 # ------------------------------------------------------------ weekly report
 
 
@@ -235,3 +272,40 @@ def weekly_report(entries: list[tuple[dt.date, float]], goal: str, weeks_limit:
         ok = {"lose": c < 0, "gain": c > 0, "maintain": abs(c) <= 20}[goal]
         out.append((wk, a / 100, c / 100, pc / 100, cal, "positive" if ok else "negative"))
     return out
+
+
+# ------------------------------------------------------------------ replay
+
+
+def replay(stored: list[dict], entry_requests: list[dict], sync_requests: list[dict], fit_payloads: list[dict], map_payloads: list[dict], until=None):
+    """The stored table after each request in turn, up to ``until``, and {(user, day): [[weight, set_by, request_id, from, to], ...]}."""
+    table = {(s["user_id"], s["entry_date"]): s["weight"] for s in stored}
+    history = defaultdict(list, {k: [[w, "stored", None, None, None]] for k, w in table.items()})
+    valid, _ = check_requests(entry_requests)
+    line = [(r["requested_at"], 0, r["request_id"], r) for r in valid]
+    line += [(r["requested_at"], 1, r["request_id"], r) for r in sync_requests if r["source"] in ("gfit", "mfp")]
+
+    def put(key, weight, by, r):
+        if key in table:
+            history[key][-1][-1] = r["requested_at"]
+        table[key] = weight
+        history[key].append([weight, by, r["request_id"], r["requested_at"], None])
+
+    for at, is_sync, _, r in sorted(line, key=lambda x: x[:3]):
+        if until is not None and at > until:
+            break
+        if is_sync:
+            source, read = (fit_payloads, daily_from_points) if r["source"] == "gfit" else (map_payloads, daily_from_maps)
+            for key, weight in read([p for p in source if p["user_id"] == r["user_id"] and p["fetched_at"] <= at])[0].items():
+                if key not in table:
+                    put(key, weight, r["source"], r)
+            continue
+        key = r["user_id"], r["entry_date"]
+        if (r["action"] == "insert") == (key in table):
+            continue
+        if r["action"] == "delete":
+            history[key][-1][-1] = at
+            del table[key]
+        else:
+            put(key, r["weight"], r["action"], r)
+    return table, history

@@ -163,7 +163,7 @@ def test_sync_keeps_stored_days_and_ignores_other_users(spark):
     r = sync.sync_entries(s, p, empty_maps, requests)
     assert table_of(r.new) == {(A, d("2025-08-23")): 72.6}
     assert {(x.user_id, x.source, x.status, x.new_entries_count) for x in r.report.collect()} == {(A, "gfit", "sync_success", 1)}
-    assert r.refused_requests.count() == 2
+    assert r.refusals.where("reason = 'unknown_source'").count() == 2
     again = sync.sync_entries(s.unionByName(r.new), p, empty_maps, requests)
     assert again.new.count() == 0
     assert {x.status for x in again.report.collect()} == {"no_new_data"}

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 
+from kilotrack import schemas
 from kilotrack.operators import weekly
+from kilotrack.operators.requests import weekly_report_requests as answer_requests
 from kilotrack.plans import changes, ingest, reports, requests, sync
 from kilotrack.session import work_dir
-from kilotrack.sources import archive, store, tables
+from kilotrack.sources import archive, store, tables, weekly_store
 from tests import brute
 from tests.conftest import data_dir
 
@@ -59,16 +63,49 @@ def test_changes_follow_a_sync_and_replace_the_table(spark, kept):
 
 def test_report_of_a_snapshot_counts_the_rows_added(spark):
     d = data_dir("sf0.01")
-    _, added, report, run = sync.run_sync(spark, d, "counted_sync")
-    assert report.agg({"new_entries_count": "sum"}).first()[0] == added.count()
-
-
-def test_refresh_writes_changed_users_only(spark):
-    d = data_dir("sf0.001")
-    sync.refresh_weekly_incremental(spark, d)
-    run = newest_run(spark, "refresh_weekly_incremental")
-    users = lambda name: {r.user_id for r in spark.read.parquet(f"{run}/{name}").select("user_id").distinct().collect()}
-    assert users("weekly_changed") == users("added") < users("weekly_before") | users("added")
+    run = sync.run_sync(spark, d, "counted_sync")
+    assert run.report.agg({"new_entries_count": "sum"}).first()[0] == run.added.count()
+
+
+def test_a_refresh_computes_only_users_with_days_added_since_the_last(spark, monkeypatch):
+    d, folder = data_dir("sf0.001"), tempfile.mkdtemp(prefix="kilotrack-weekly-")
+    users_of = lambda df: {r.user_id for r in df.select("user_id").distinct().collect()}
+    computed, write = [], weekly_store.write
+    monkeypatch.setattr(weekly_store, "write", lambda spark, folder, table, whole=False: computed.append("all" if whole else users_of(table)) or write(spark, folder, table, whole))
+    refreshed = lambda: rows(sync.refresh_weekly_incremental(spark, d, folder))
+    expected = lambda: rows(weekly.weekly_aggregates(tables.weight_entries(spark, d, folder)))
+    assert refreshed() == expected()
+    assert computed[0] == "all" and computed[1] and computed[1] < users_of(tables.weight_entries(spark, d, folder))
+    computed.clear()
+    assert refreshed() == expected() and computed == [set()]
+    # Another job adds a day; one more replaces the whole table.
+    late = spark.createDataFrame([("user-new", dt.date(2026, 1, 2), 70.0)], schemas.ENTRIES)
+    late.write.parquet(store.new_folder(spark, store.ADDED_PREFIX, folder))
+    computed.clear()
+    assert refreshed() == expected() and computed == [{"user-new"}]
+    late.write.parquet(store.new_folder(spark, "version=", folder))
+    computed.clear()
+    assert refreshed() == expected() and computed[0] == "all"
+
+
+def test_reports_after_a_sync_count_its_days_and_a_second_run_adds_none(spark, monkeypatch):
+    d, folder = data_dir("odd"), tempfile.mkdtemp(prefix="kilotrack-reports-")
+    stored, asked = tables.weight_entries(spark, d), tables.report_requests(spark, d)
+    new = sync.sync_entries(spark, d)
+    expected = rows(answer_requests(stored.unionByName(new), asked))
+    assert expected != rows(answer_requests(stored, asked))
+    assert rows(sync.sync_then_report(spark, d, folder)) == expected
+    assert tables.weight_entries(spark, d, folder).count() == stored.count() + new.count()
+    monkeypatch.setattr(archive, "write_archive", lambda *_: 1 / 0)
+    assert rows(sync.sync_then_report(spark, d, folder, store_raw_copy=True)) == expected
+    assert tables.weight_entries(spark, d, folder).count() == stored.count() + new.count()
+    assert rows(sync.sync_then_report(spark, d)) == expected
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_every_refusal_of_a_sync_is_kept_once(spark, name):
+    d = data_dir(name)
+    assert Counter(map(tuple, sync.sync_quarantine(spark, d).collect())) == Counter(brute.sync_refusals(*(brute.load(d, t) for t in ("sync_requests", "fit_payloads", "map_payloads"))))
 
 
 def test_refused_items_and_requests_are_kept_with_their_reason(spark):
