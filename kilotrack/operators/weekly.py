@@ -262,6 +262,17 @@ def weekly_report(
     return _public(r, KEY, report_result(F.lit(goal)), [F.lit(goal).alias("goal")])
 
 
+def weekly_report_by_goal(entries: DataFrame, goals: Sequence[str] = GOALS, date_from: dt.date | str | None = None,
+                          date_to: dt.date | str | None = None, weeks_limit: int | None = 4) -> DataFrame:
+    """``weekly_report`` scored for each of ``goals``: its weeks are computed once, and each gives a row per goal."""
+    for goal in goals:
+        check_goal(goal)
+    check_weeks_limit(weeks_limit)
+    weeks = report_table(filter_date_range(entries, date_from, date_to), KEY, weeks_limit)
+    scored = weeks.withColumn("goal", F.explode(F.array(*map(F.lit, goals))))
+    return _public(scored, KEY, report_result(F.col("goal")), [F.col("goal")])
+
+
 def recompute_weekly(stored: DataFrame, users: DataFrame, goal: str = DEFAULT_GOAL) -> DataFrame:
     """The weekly rows of the given users only, from their whole history in ``stored``.
 

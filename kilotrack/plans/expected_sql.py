@@ -620,3 +620,39 @@ SELECT payload_id, user_id, timezone('UTC', fetched_at) AS fetched_at, CAST(pos
             THEN list_transform(json_extract(pt, '$.value[*]'), lambda x: TRY_CAST(x->>'$.fpVal' AS DOUBLE)) END AS fp_vals
 FROM pts
 """
+
+WEEKLY_REPORT_BY_GOAL_SQL = _REPORT + """
+SELECT r.user_id, r.week_start, r.avg_weight, r.weight_change, r.weight_change_prc, r.net_calories,
+       CASE WHEN r.result IS NULL THEN NULL
+            WHEN g.goal = 'lose' AND r.weight_change < 0 OR g.goal = 'gain' AND r.weight_change > 0
+              OR g.goal = 'maintain' AND abs(r.weight_change) <= 0.2 THEN 'positive'
+            ELSE 'negative' END AS result, g.goal
+FROM report r CROSS JOIN (VALUES ('lose'), ('gain'), ('maintain')) g(goal)
+"""
+
+POUND_READINGS_SQL = _READINGS + """
+, d AS (SELECT user_id, entry_date, weight FROM winners WHERE weight IS NOT NULL),
+t AS (
+  SELECT a.user_id, a.entry_date, a.weight, median(b.weight) AS typical_weight
+  FROM d a JOIN d b ON a.user_id = b.user_id AND a.entry_date <> b.entry_date AND abs(a.entry_date - b.entry_date) <= 14
+  GROUP BY ALL
+)
+SELECT user_id, entry_date, weight, typical_weight,
+       CAST(round_even(CAST(weight AS DECIMAL(12, 2)) * 0.45359237, 2) AS DOUBLE) AS weight_kg
+FROM t WHERE weight > typical_weight AND abs(weight * 0.45359237 - typical_weight) < abs(weight - typical_weight)
+"""
+
+SOURCE_SHUTDOWN_PLAN_SQL = _READINGS + ", " + _MAP_ITEMS.strip().removeprefix("WITH ") + """
+, p AS (
+  SELECT user_id, entry_date, max(d) AS d, max(m) AS m, max(s) AS s FROM (
+    SELECT user_id, entry_date, weight AS d, NULL AS m, NULL AS s FROM winners WHERE weight IS NOT NULL
+    UNION ALL SELECT user_id, entry_date, NULL, weight, NULL FROM map_entries
+    UNION ALL SELECT user_id, entry_date, NULL, NULL, weight FROM weight_entries
+  ) GROUP BY user_id, entry_date
+)
+SELECT user_id, count(d) AS device_days, count(m) AS map_days, count(*) FILTER (WHERE d IS NOT NULL AND m IS NOT NULL) AS shared_days,
+       count(*) FILTER (WHERE d <> m) AS differing_days, count(*) FILTER (WHERE d IS NOT NULL AND m IS NULL AND s IS NULL) AS at_risk_days,
+       min(entry_date) FILTER (WHERE d IS NOT NULL AND m IS NULL AND s IS NULL) AS first_at_risk,
+       max(entry_date) FILTER (WHERE d IS NOT NULL AND m IS NULL AND s IS NULL) AS last_at_risk
+FROM p GROUP BY user_id
+"""

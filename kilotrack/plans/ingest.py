@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilotrack.operators import ingest
-from kilotrack.operators.source_days import device_readings, map_readings, source_days
+from kilotrack.operators import ingest, source_review
+from kilotrack.operators.source_days import device_readings, map_readings, readings, source_days
 from kilotrack.plans.outputs import quarantine, write_table
 from kilotrack.schemas import ENTRY_COLUMNS
 from kilotrack.session import new_run_dir
@@ -49,6 +49,17 @@ def read_measurement_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _staged_days(spark, "read_measurement_map", rows).select(*ENTRY_COLUMNS, "payload_id")
 
 
+def pound_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device days that were logged in pounds, with their weight in kilograms."""
+    return source_review.pound_readings(points_to_daily_entries(spark, tables_dir))
+
+
+def source_shutdown_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, the days that would be lost with the device source, and how far the map source replaces it."""
+    rows = readings(tables.fit_payloads(spark, tables_dir), tables.map_payloads(spark, tables_dir))
+    return source_review.source_shutdown_plan(source_days(rows), tables.weight_entries(spark, tables_dir))
+
+
 def filter_source_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = measurement_map.read_measurement_map(tables.map_payloads(spark, tables_dir))
     return ingest.filter_source_window(normalize_points(spark, tables_dir), items, AS_OF, None)

@@ -29,6 +29,11 @@ def weekly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekly.weekly_report(_entries(spark, tables_dir), "lose", None, None, WEEKS_LIMIT)
 
 
+def weekly_report_by_goal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same weeks as ``weekly_report``, scored for losing, gaining and keeping weight."""
+    return weekly.weekly_report_by_goal(_entries(spark, tables_dir), weeks_limit=WEEKS_LIMIT)
+
+
 def weekly_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekly.weekly_aggregates(_entries(spark, tables_dir), "lose")
 
