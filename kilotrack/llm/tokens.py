@@ -14,12 +14,15 @@ import os
 import re
 import struct
 import unicodedata
+from typing import ClassVar
 
 from tokenizers import Tokenizer
 
-#: A word is remembered only up to this length, and this many words at a time (about 120 MB).
+#: A word is remembered only up to this length, and words in about this many bytes for all tables of a process.
 LONGEST_WORD = 48
-MOST_WORDS = 700_000
+WORD_BYTES = 64_000_000
+#: What a word takes in a table besides its text and value.
+_ENTRY_BYTES = 250
 
 # White space after a space: the only places where cutting before every space could cut a
 # run of white space in another way than the tokenizer does.
@@ -42,15 +45,22 @@ def _packed(ids: list[int]) -> bytes:
 class _Words(dict):
     """word -> what ``encode`` gives for it, worked out when the word is first met."""
 
+    tables: ClassVar[list[_Words]] = []
+    held = 0  # bytes in all tables, about
+
     def __init__(self, encode):
         super().__init__()
         self._encode = encode
+        self.tables.append(self)
 
     def __missing__(self, word):
         value = self._encode(word)
         if len(word) <= LONGEST_WORD:
-            if len(self) >= MOST_WORDS:
-                self.clear()  # common words come back at once
+            if _Words.held > WORD_BYTES:
+                for table in self.tables:
+                    table.clear()  # common words come back at once
+                _Words.held = 0
+            _Words.held += _ENTRY_BYTES + len(word)
             self[word] = value
         return value
 
