@@ -1,10 +1,11 @@
 """JSON-array snapshots of the stored table and per-user CSV exports.
 
-A snapshot folder holds one committed version per write. Writing adds a new
-version folder and never deletes or rewrites an older one; readers take the
-newest committed version, so a write replaces the folder's content as a
-whole for every reader while a failed write leaves the previous version in
-place. Each file of a version is a JSON array of objects
+Every write makes a new version below the snapshot folder, under a name that
+readers of files skip (it begins with a dot). Once it is complete it gets its
+visible name, and the versions before it lose theirs. So a write replaces the
+folder's content as a whole for every reader, plain ones too, and a failed write
+leaves the previous version in place. Nothing is deleted: hidden versions stay
+until you remove them. Each file of a version is a JSON array of objects
 ``{"user_id", "entry_date": "YYYY-MM-DD", "weight"}``.
 """
 
@@ -71,6 +72,15 @@ def committed_folders(spark: SparkSession, base: str, prefix: str = VERSION_PREF
     return sorted(names)
 
 
+def rename(spark: SparkSession, path: str, name: str) -> str:
+    """Give a folder another name beside its old one; returns the new path."""
+    fs, p = _fs(spark, path)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), name)
+    if not fs.rename(p, target):
+        raise RuntimeError(f"could not rename {path} to {name}")
+    return target.toString()
+
+
 def new_version(base: str) -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{base.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
@@ -118,10 +128,14 @@ def write_entries_json(entries: DataFrame, base: str) -> str:
         F.col("user_id"), F.date_format("entry_date", "yyyy-MM-dd").alias("entry_date"), F.col("weight")
     )).alias("obj")
     lines = entries.select(obj).mapInPandas(_frame_as_arrays, "value string")
-    path = new_version(base)
-    lines.write.text(path)
-    if not exists(spark, f"{path}/{SUCCESS}"):
-        raise RuntimeError(f"snapshot write to {path} did not commit")
+    name = new_version(base).rsplit("/", 1)[-1]
+    hidden = f"{base.rstrip('/')}/.{name}"
+    lines.write.text(hidden)
+    if not exists(spark, f"{hidden}/{SUCCESS}"):
+        raise RuntimeError(f"snapshot write to {hidden} did not commit")
+    path = rename(spark, hidden, name)
+    for older in committed_folders(spark, base)[:-1]:
+        rename(spark, older, "." + older.rsplit("/", 1)[-1])
     return path
 
 

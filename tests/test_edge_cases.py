@@ -187,6 +187,7 @@ def test_json_snapshot_round_trip_and_broken_files(spark):
     assert table_of(snapshots.read_entries_json(spark, snap)) == table_of(stored(spark))
     snapshots.write_entries_json(stored(spark).limit(2), snap)
     assert snapshots.read_entries_json(spark, snap).count() == 2
+    assert spark.read.option("multiLine", True).json(snap).count() == 2  # plain readers find the second write only
     zero = os.path.join(base, "zero")
     os.makedirs(zero)
     open(os.path.join(zero, "part.json"), "w").close()
@@ -218,6 +219,17 @@ def test_csv_export_has_own_rows_per_user(spark):
         assert f.readline().strip() == "user_id,entry_date,weight"
 
 
+def test_scans_split_into_ranges_of_equal_rows(spark):
+    url, props = f"jdbc:derby:memory:kilotrack_ranges_{os.getpid()};create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    # One lone day years ago, all others in one month.
+    rows = [("old", d("2019-01-01"), 70.0)] + [(f"u{i}", d("2026-02-01") + dt.timedelta(days=i % 28), 70.0) for i in range(2800)]
+    jdbc.write_entries_jdbc(spark.createDataFrame(rows, schemas.ENTRIES), url, "entries", props, connections=2)
+    back = jdbc.read_entries_jdbc(spark, url, "entries", None, props, num_partitions=4)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and sum(sizes) == len(rows) and max(sizes) <= 801
+    assert jdbc.even_ranges([], 4) == [(None, None)]
+
+
 def test_jdbc_batch_is_all_or_nothing(spark):
     url = f"jdbc:derby:memory:kilotrack_test_{os.getpid()};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
