@@ -11,7 +11,9 @@ most (a + b)(1 - t)/(1 + t) shingles. The join rests on that bound twice:
   most that much with any set below a tree node that holds the largest counts
   of its members. Pairs that the tree finds must also differ in few enough of
   their parities: whether the number of shingles in each of many small groups
-  is odd. Only pairs that pass are compared shingle by shingle.
+  is odd. Only pairs that pass are compared shingle by shingle, in the task that
+  found them and only while they aren't linked through others; a group of copies
+  gives no more links than it has members.
 """
 
 from __future__ import annotations
@@ -40,8 +42,9 @@ _GATHERED = 2_000_000
 _BUCKET_KEYS = 1_000_000
 #: Sets compared with one hub in a row.
 _HUB_ROWS = 2000
-#: Sets of one key in a block, about; a task compares two blocks at a time.
+#: Sets of one key in a block, about; a task compares two blocks at a time. A set counts once more for each _LONG shingles.
 BLOCK_SETS = 2000
+_LONG = 1000
 
 _EDGES = (np.arange(1, COORDINATES, dtype=np.uint64) * np.uint64(2**64 // COORDINATES)).astype(np.uint64)
 
@@ -139,6 +142,7 @@ class CountTree:
         # Points of one size lie next to those with similar first coordinates.
         order = np.lexsort((*points.T[:4], sizes))
         self.order, self.points, self.sizes, self.labels = order, points[order].astype(np.int64), sizes[order].astype(np.int64), labels[order]
+        self.places = np.argsort(order)
         starts = np.arange(0, len(order), self.LEAF)
         self.levels = [(np.maximum.reduceat(self.points, starts), np.minimum.reduceat(self.sizes, starts), np.maximum.reduceat(self.sizes, starts))]
         while len(self.levels[-1][0]) > 1:
@@ -146,11 +150,17 @@ class CountTree:
             starts = np.arange(0, len(tops), self.LEAF)
             self.levels.append((np.maximum.reduceat(tops, starts), np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts)))
 
+    def link(self, a: int, b: int) -> None:
+        """Give the points at places a and b, and all that share their labels, the lesser label."""
+        low, high = sorted((self.labels[self.places[a]], self.labels[self.places[b]]))
+        self.labels[self.labels == high] = low
+
     def pairs(self, percent: int, asking: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places of the pairs with different labels that may be similar, each once.
 
         With ``asking``, a truth value for each point, only pairs of one that asks and one that doesn't.
         Without it, all points ask but those with the most frequent label, which need no pairs among each other.
+        Points linked between two results are left out of the later one.
         """
         if asking is None:
             names, counts = np.unique(self.labels, return_counts=True)
@@ -185,14 +195,14 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """(id, n_shingles, set, point, odd) of each row; set is a number for the whole set, null if it is empty."""
+    """(id, n_shingles, set, point) of each row; set is a number for the whole set, null if it is empty."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             sets = shingle_sets(batch["text"], size)
-            yield _table({"id": batch["id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "set": pa.array([_print(s) if len(s) else None for s in sets], pa.int64()), "point": pa.array([point(s) for s in sets], pa.binary()), "odd": pa.array([parities(s) for s in sets], pa.binary())})
+            yield _table({"id": batch["id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "set": pa.array([_print(s) if len(s) else None for s in sets], pa.int64()), "point": pa.array([point(s) for s in sets], pa.binary())})
 
-    return docs.mapInArrow(work, "id long, n_shingles long, set long, point binary, odd binary")
+    return docs.mapInArrow(work, "id long, n_shingles long, set long, point binary")
 
 
 def _meetings(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
@@ -265,14 +275,18 @@ def _may_be_similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     return pairs.join(left, "a").join(right, "b").select("a", "b", "p", "q").mapInArrow(work, "a long, b long")
 
 
+def _texts(names: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(set, text) of the named sets. Where ids repeat, there are other texts too: readers check that a text gives its set."""
+    return docs.join(names.distinct().join(sets.select("set", "id"), "set"), "id").select("set", "text")
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of sets that are similar, by their shingles. Each b is read once for up to _HUB_ROWS of its pairs."""
     turns = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / _HUB_ROWS).cast("int").alias("turns"))
     hubs = turns.select("b", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"), F.col("b").alias("set"))
     members = pairs.join(turns, "b").select("b", F.pmod(F.xxhash64("a"), F.col("turns")).cast("int").alias("turn"), F.col("a").alias("set"))
     rows = hubs.union(members)
-    named = rows.select("set").distinct().join(sets.select("set", "id"), "set")
-    texts = docs.join(named, "id").select("set", "text")
+    texts = _texts(rows.select("set"), docs, sets)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub, shingles = None, None
@@ -297,14 +311,14 @@ def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, perc
 def _block_pairs(groups: DataFrame, block_sets: int) -> DataFrame:
     """(key, one, two, side, member, label): the members of each two blocks of a key that hold different labels.
 
-    Members are dealt to blocks of about ``block_sets``. A label with more has
+    Members are dealt to blocks of about ``block_sets`` by their weight. A label with more has
     blocks of its own, and two blocks of that label never meet; so a large group
     of linked copies costs a comparison with each of the key's other blocks only.
     side is 0 for members of the first block, 1 for those of the second; a block
     with several labels also meets itself, as side 0.
     """
     spark = groups.sparkSession
-    labels = groups.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
+    labels = groups.groupBy("key", "label").agg(F.sum("weight").alias("n"))
     blocks = F.ceil(F.col("n") / block_sets).cast("int")
     # Written out, so that Spark knows how few they are when it picks the joins.
     large = write_table(labels.where(F.col("n") > block_sets).select("key", "label", blocks.alias("own")), new_run_dir(spark, "large_labels"))
@@ -321,44 +335,65 @@ def _block_pairs(groups: DataFrame, block_sets: int) -> DataFrame:
     return dealt.join(meet, ["key", "block"]).select("key", "one", "two", "side", "member", "label")
 
 
-def _tree_pairs(groups: DataFrame, sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
-    """Pairs (a, b) with different labels that may be similar, from trees over the points of two blocks of a key each."""
+def _shared(a: np.ndarray, b: np.ndarray) -> int:
+    """How many shingles two sets have in common."""
+    if len(a) > len(b):
+        a, b = b, a
+    return int(np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a))
+
+
+def joined_labels(sets: list[np.ndarray], labels: np.ndarray, percent: int, second: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(label, least label that it is linked with) for each label that links between similar sets join to a lesser one.
+
+    With ``second``, a truth value for each set, only sets that differ in it are compared.
+    """
+    points, sizes = read_points([point(s) for s in sets])
+    odd, before = read_parities([parities(s) for s in sets]), np.unique(labels)
+    asking = None if second is None else second if 2 * second.sum() <= len(second) else ~second
+    tree = CountTree(points, sizes, labels)
+    for own, others in tree.pairs(percent, asking):
+        i = own[0]
+        differ = np.bitwise_count(odd[others] ^ odd[i]).sum(1, dtype=np.int64)
+        least = needed(sizes[i], sizes[others], percent)
+        fits = differ <= sizes[i] + sizes[others] - 2 * least
+        # The likeliest first: once two sets are linked, the other's whole group needs no comparison.
+        order = np.argsort(differ[fits], kind="stable")
+        others, least = others[fits][order], least[fits][order]
+        while len(others):
+            if _shared(sets[i], sets[others[0]]) >= least[0]:
+                tree.link(i, others[0])
+                apart = tree.labels[tree.places[others]] != tree.labels[tree.places[i]]
+                others, least = others[apart], least[apart]
+            else:
+                others, least = others[1:], least[1:]
+    now = np.empty_like(before)
+    now[np.searchsorted(before, labels)] = tree.labels[tree.places]
+    return before[now != before], now[now != before]
+
+
+def _block_links(groups: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int, block_sets: int) -> DataFrame:
+    """Links (a, b) between labels that similar sets of one key join; at most one for each label of two blocks."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, held = None, []
-        for batch in batches:
-            rows = list(zip(*(batch[c].to_pylist() for c in ("key", "one", "two", "member", "label", "point", "odd", "side")), strict=True))
-            for row in rows:
-                if row[:3] != key:
+        key, held = None, {}
+        for batch in _slices(batches):
+            columns = (batch[c].to_pylist() for c in ("key", "one", "two", "member", "label", "side"))
+            for *own, member, label, side, shingles in zip(*columns, shingle_sets(batch["text"], size), strict=True):
+                if own != key:
                     yield from join(held)
-                    key, held = row[:3], []
-                held.append(row[3:])
+                    key, held = own, {}
+                if _print(shingles) == member:
+                    held[member] = (shingles, label, side)
         yield from join(held)
 
-    def join(held: list[tuple]) -> Iterator[pa.RecordBatch]:
-        if len({row[1] for row in held}) < 2:
-            return
-        names, labels = (np.array(c, np.int64) for c in list(zip(*held, strict=True))[:2])
-        (points, sizes), odd = read_points([row[2] for row in held]), read_parities([row[3] for row in held])
-        second = np.array([row[4] for row in held], bool)
-        smaller = second if 2 * second.sum() <= len(second) else ~second
-        found = []
-        for a, b in CountTree(points, sizes, labels).pairs(percent, smaller if second.any() else None):
-            may_differ = sizes[a] + sizes[b] - 2 * needed(sizes[a], sizes[b], percent)
-            fits = np.bitwise_count(odd[b] ^ odd[a[0]]).sum(1, dtype=np.int64) <= may_differ
-            if fits.any():
-                found.append((names[a[fits]], names[b[fits]]))
-            if len(found) >= 1000:
-                yield pairs(found)
-                found = []
-        if found:
-            yield pairs(found)
-
-    def pairs(found: list[tuple]) -> pa.RecordBatch:
-        a, b = (np.concatenate(c) for c in zip(*found, strict=True))
-        return _table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
-
-    blocks = _block_pairs(groups, block_sets).join(sets.select(F.col("set").alias("member"), "point", "odd"), "member")
+    def join(held: dict[int, tuple]) -> Iterator[pa.RecordBatch]:
+        if len({label for _, label, _ in held.values()}) > 1:
+            shingles, labels, sides = zip(*held.values(), strict=True)
+            second = np.array(sides, bool)
+            a, b = joined_labels(list(shingles), np.array(labels, np.int64), percent, second if second.any() else None)
+            yield _table({"a": a, "b": b})
+
+    blocks = _block_pairs(groups, block_sets).join(_texts(groups.select(F.col("member").alias("set")), docs, sets).withColumnRenamed("set", "member"), "member")
     return blocks.repartition("key", "one", "two").sortWithinPartitions("key", "one", "two").mapInArrow(search, "a long, b long").distinct()
 
 
@@ -372,7 +407,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_colu
     Equal sets count once. Each key has a hub, its least set, and every set is
     first compared with the hub that it shares most keys with; that links most
     copies in as many comparisons as there are copies. Only keys that still join unlinked sets get trees and comparisons
-    between those, in blocks of about ``block_sets``, so that no task holds a whole key. Null texts and texts without words have no shingles and no
+    between those, in blocks of about ``block_sets``, so that no task holds a whole key. A task compares sets only until
+    they are linked, and returns which labels it joined: no more rows than the key has sets. Null texts and texts without words have no shingles and no
     links. Ids are whole numbers. A row with a null id is linked only if another
     row with an id has an equal set; else its component is null. Other columns
     of ``docs`` are left out.
@@ -381,7 +417,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_colu
     stage = lambda df, name: write_table(df, new_run_dir(spark, name))
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     rows = stage(_sets(docs, size), "shingle_sets")
-    sets = stage(rows.where("set is not null").groupBy("set").agg(F.min("id").alias("id"), F.first("point").alias("point"), F.first("odd").alias("odd"), F.first("n_shingles").alias("n")), "distinct_sets")
+    sets = stage(rows.where("set is not null").groupBy("set").agg(F.min("id").alias("id"), F.first("point").alias("point"), F.first("n_shingles").alias("n")), "distinct_sets")
     total = sets.agg(F.sum("n")).first()[0] or 0
     buckets = max(8, math.ceil(0.01 * (100 - percent) * 2 * total / _BUCKET_KEYS))
     meetings = stage(_meetings(docs, size, percent, buckets), "shared_keys")
@@ -390,15 +426,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_colu
     links = stage(_similar(stage(_may_be_similar(pairs, sets, percent), "candidate_pairs"), docs, sets, size, percent), "links")
     labels = components(links)
 
+    weights = sets.select(F.col("set").alias("member"), (1 + F.floor(F.col("n") / _LONG)).alias("weight"))
     named = meetings.select("key", "member").distinct().join(labels.withColumnRenamed("node", "member"), "member", "left").withColumn("label", F.coalesce("component", "member"))
     named = stage(named.select("key", "member", "label"), "labelled_keys")
     # Keys with the same members ask for the same comparisons: one of them is enough.
     members = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64("member").bitwiseAND(2**31 - 1)), F.bit_xor(F.xxhash64("member")))
     open_keys = named.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), members.alias("members")).where("low < high")
     open_keys = open_keys.groupBy("members").agg(F.min("key").alias("key")).select("key")
-    groups = stage(named.join(open_keys, "key").select("key", "member", "label"), "open_keys")
-    more = stage(_tree_pairs(groups, sets, percent, block_sets), "tree_pairs")
-    more = stage(_similar(more, docs, sets, size, percent), "more_links")  # read more than once
+    groups = stage(named.join(open_keys, "key").join(weights, "member").select("key", "member", "label", "weight"), "open_keys")
+    more = stage(_block_links(groups, docs, sets, size, percent, block_sets), "more_links")  # read more than once
     labels = stage(components(links.union(more)), "set_components")
 
     named = sets.select("set", "id").join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))

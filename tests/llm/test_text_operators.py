@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kilotrack.llm import decontamination, host_rules, licenses, line_dedup, packing, sharding, shingle_join, token_counts, token_files, toxicity
@@ -155,7 +156,7 @@ def test_tree_finds_all_pairs_within_the_bound():
 
 def test_blocks_of_a_key_are_small_and_linked_sets_do_not_meet(spark):
     linked, single = [(1, i, 7) for i in range(400)], [(1, i, i) for i in range(1000, 1130)]
-    groups = spark.createDataFrame(linked + single + [(2, 5, 5), (2, 6, 6)], "key long, member long, label long")
+    groups = spark.createDataFrame(linked + single + [(2, 5, 5), (2, 6, 6)], "key long, member long, label long").withColumn("weight", F.lit(1))
     tasks = defaultdict(lambda: ([], []))
     for r in shingle_join._block_pairs(groups, 50).collect():
         tasks[r.key, r.one, r.two][r.side].append((r.member, r.label))
@@ -167,6 +168,24 @@ def test_blocks_of_a_key_are_small_and_linked_sets_do_not_meet(spark):
     assert met == dict.fromkeys(expected, 1)
 
 
+def test_copies_give_fewer_links_than_sets():
+    rng = np.random.default_rng(11)
+    text = rng.integers(0, 2**64, 300, np.uint64)
+    # Each near copy lacks some shingles of one text and has some of its own; some pairs are similar, others aren't.
+    sets = [np.unique(np.concatenate([text[rng.random(300) > 0.05], rng.integers(0, 2**64, int(n), np.uint64)])) for n in rng.integers(0, 45, 1000)]
+    sets += [np.unique(rng.integers(0, 2**64, 300, np.uint64)) for _ in range(50)]
+    group = list(range(len(sets)))
+    held = np.array([np.isin(text, s) for s in sets], np.int64)
+    shared, sizes = held @ held.T, np.array([len(s) for s in sets])
+    for a, b in zip(*np.nonzero(np.triu(shared >= shingle_join.needed(sizes[:, None], sizes[None], 85), 1)), strict=True):
+        if group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    a, b = shingle_join.joined_labels(sets, np.arange(len(sets)), 85)
+    assert len(a) < len(sets)
+    assert {**{i: i for i in range(len(sets))}, **dict(zip(a.tolist(), b.tolist(), strict=True))} == dict(enumerate(group))
+
+
 def test_parities_never_differ_more_than_the_sets():
     rng = np.random.default_rng(3)
     sets = [np.unique(rng.integers(0, 2**64, n, np.uint64)) for n in (1, 40, 64, 65, 900, 1500)]
