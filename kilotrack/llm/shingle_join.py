@@ -11,9 +11,10 @@ most (a + b)(1 - t)/(1 + t) shingles. The join rests on that bound twice:
   most that much with any set below a tree node that holds the largest counts
   of its members. Pairs that the tree finds must also differ in few enough of
   their parities: whether the number of shingles in each of many small groups
-  is odd. Only pairs that pass are compared shingle by shingle, in the task that
-  found them and only while they aren't linked through others; a group of copies
-  gives no more links than it has members.
+  is odd. Sets that such pairs connect form clusters. Each cluster is compared
+  shingle by shingle where its texts are brought together, and only while two
+  sets aren't linked through others. Tasks return clusters and links as one row
+  for a set at most, never all pairs of a group of copies.
 """
 
 from __future__ import annotations
@@ -195,14 +196,14 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """(id, n_shingles, set, point) of each row; set is a number for the whole set, null if it is empty."""
+    """(id, n_shingles, set, point, odd) of each row; set is a number for the whole set, null if it is empty."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             sets = shingle_sets(batch["text"], size)
-            yield _table({"id": batch["id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "set": pa.array([_print(s) if len(s) else None for s in sets], pa.int64()), "point": pa.array([point(s) for s in sets], pa.binary())})
+            yield _table({"id": batch["id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "set": pa.array([_print(s) if len(s) else None for s in sets], pa.int64()), "point": pa.array([point(s) for s in sets], pa.binary()), "odd": pa.array([parities(s) for s in sets], pa.binary())})
 
-    return docs.mapInArrow(work, "id long, n_shingles long, set long, point binary")
+    return docs.mapInArrow(work, "id long, n_shingles long, set long, point binary, odd binary")
 
 
 def _meetings(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
@@ -342,25 +343,52 @@ def _shared(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a))
 
 
-def joined_labels(sets: list[np.ndarray], labels: np.ndarray, percent: int, second: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _smaller_side(second: np.ndarray) -> np.ndarray | None:
+    """Which sets ask: those of the smaller of two blocks; None if there is one block only."""
+    if not second.any():
+        return None
+    return second if 2 * second.sum() <= len(second) else ~second
+
+
+def _candidates(tree: CountTree, sizes: np.ndarray, odd: np.ndarray, percent: int, asking: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(place, places of sets that may be similar to it, shingles they must share), the likeliest first."""
+    for own, others in tree.pairs(percent, asking):
+        i = own[0]
+        differ = np.bitwise_count(odd[others] ^ odd[i]).sum(1, dtype=np.int64)
+        least = needed(sizes[i], sizes[others], percent)
+        fits = np.flatnonzero(differ <= sizes[i] + sizes[others] - 2 * least)
+        if len(fits):
+            fits = fits[np.argsort(differ[fits], kind="stable")]
+            yield i, others[fits], least[fits]
+
+
+def candidate_clusters(points: list[bytes], odd: list[bytes], labels: np.ndarray, percent: int, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(place, first place of its cluster) for each set that may be similar to one with another label.
+
+    If ``second`` holds for some sets, only sets that differ in it are compared.
+    """
+    (counts, sizes), odd = read_points(points), read_parities(odd)
+    first, met = np.arange(len(sizes)), np.zeros(len(sizes), bool)
+    for i, others, _ in _candidates(CountTree(counts, sizes, labels), sizes, odd, percent, _smaller_side(second)):
+        met[i] = met[others] = True
+        joined = np.unique(np.append(first[others], first[i]))
+        if len(joined) > 1:
+            first[np.isin(first, joined)] = joined[0]
+    return np.flatnonzero(met), first[met]
+
+
+def joined_labels(sets: list[np.ndarray], labels: np.ndarray, percent: int, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(label, least label that it is linked with) for each label that links between similar sets join to a lesser one.
 
-    With ``second``, a truth value for each set, only sets that differ in it are compared.
+    If ``second`` holds for some sets, only sets that differ in it are compared.
     """
     points, sizes = read_points([point(s) for s in sets])
     odd, before = read_parities([parities(s) for s in sets]), np.unique(labels)
-    asking = None if second is None else second if 2 * second.sum() <= len(second) else ~second
     tree = CountTree(points, sizes, labels)
-    for own, others in tree.pairs(percent, asking):
-        i = own[0]
-        differ = np.bitwise_count(odd[others] ^ odd[i]).sum(1, dtype=np.int64)
-        least = needed(sizes[i], sizes[others], percent)
-        fits = differ <= sizes[i] + sizes[others] - 2 * least
-        # The likeliest first: once two sets are linked, the other's whole group needs no comparison.
-        order = np.argsort(differ[fits], kind="stable")
-        others, least = others[fits][order], least[fits][order]
+    for i, others, least in _candidates(tree, sizes, odd, percent, _smaller_side(second)):
         while len(others):
             if _shared(sets[i], sets[others[0]]) >= least[0]:
+                # Once two sets are linked, the other's whole group needs no comparison.
                 tree.link(i, others[0])
                 apart = tree.labels[tree.places[others]] != tree.labels[tree.places[i]]
                 others, least = others[apart], least[apart]
@@ -371,32 +399,57 @@ def joined_labels(sets: list[np.ndarray], labels: np.ndarray, percent: int, seco
     return before[now != before], now[now != before]
 
 
-def _block_links(groups: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int, block_sets: int) -> DataFrame:
-    """Links (a, b) between labels that similar sets of one key join; at most one for each label of two blocks."""
+def _by_block(groups: DataFrame, facts: DataFrame, block_sets: int, read, work) -> DataFrame:
+    """Distinct links (a, b) that ``work`` gives for each two blocks of a key.
+
+    ``facts`` has columns for each member. ``read`` turns a batch of them into a value for each row, None for a row to
+    leave out; ``work`` takes members, labels, sides and values.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, held = None, {}
         for batch in _slices(batches):
             columns = (batch[c].to_pylist() for c in ("key", "one", "two", "member", "label", "side"))
-            for *own, member, label, side, shingles in zip(*columns, shingle_sets(batch["text"], size), strict=True):
+            for *own, member, label, side, value in zip(*columns, read(batch), strict=True):
                 if own != key:
-                    yield from join(held)
+                    yield from links(held)
                     key, held = own, {}
-                if _print(shingles) == member:
-                    held[member] = (shingles, label, side)
-        yield from join(held)
-
-    def join(held: dict[int, tuple]) -> Iterator[pa.RecordBatch]:
-        if len({label for _, label, _ in held.values()}) > 1:
-            shingles, labels, sides = zip(*held.values(), strict=True)
-            second = np.array(sides, bool)
-            a, b = joined_labels(list(shingles), np.array(labels, np.int64), percent, second if second.any() else None)
+                if value is not None:
+                    held[member] = (label, side, value)
+        yield from links(held)
+
+    def links(held: dict[int, tuple]) -> Iterator[pa.RecordBatch]:
+        if len({label for label, _, _ in held.values()}) > 1:
+            labels, sides, values = zip(*held.values(), strict=True)
+            a, b = work(np.array(list(held), np.int64), np.array(labels, np.int64), np.array(sides, bool), values)
             yield _table({"a": a, "b": b})
 
-    blocks = _block_pairs(groups, block_sets).join(_texts(groups.select(F.col("member").alias("set")), docs, sets).withColumnRenamed("set", "member"), "member")
+    blocks = _block_pairs(groups, block_sets).join(facts, "member")
     return blocks.repartition("key", "one", "two").sortWithinPartitions("key", "one", "two").mapInArrow(search, "a long, b long").distinct()
 
 
+def _clusters(groups: DataFrame, sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
+    """Links (a, b) that connect all sets with different labels that share a key and may be similar."""
+
+    def work(members, labels, sides, values):
+        place, first = candidate_clusters(*zip(*values, strict=True), labels, percent, sides)
+        return members[place], members[first]
+
+    facts = sets.select(F.col("set").alias("member"), "point", "odd")
+    return _by_block(groups, facts, block_sets, lambda batch: list(zip(batch["point"].to_pylist(), batch["odd"].to_pylist(), strict=True)), work)
+
+
+def _label_links(groups: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int, block_sets: int) -> DataFrame:
+    """Links (a, b) between labels that similar sets of one key join; at most one for each label of two blocks."""
+
+    def read(batch: pa.RecordBatch) -> list:
+        held = shingle_sets(batch["text"], size)
+        return [s if _print(s) == name else None for s, name in zip(held, batch["member"].to_pylist(), strict=True)]
+
+    texts = _texts(groups.select(F.col("member").alias("set")), docs, sets).withColumnRenamed("set", "member")
+    return _by_block(groups, texts, block_sets, read, lambda members, labels, sides, values: joined_labels(values, labels, percent, sides))
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text", block_sets: int = BLOCK_SETS) -> DataFrame:
     """(id, n_shingles, component_id) for every row: the least id reachable by links between similar texts.
 
@@ -407,8 +460,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_colu
     Equal sets count once. Each key has a hub, its least set, and every set is
     first compared with the hub that it shares most keys with; that links most
     copies in as many comparisons as there are copies. Only keys that still join unlinked sets get trees and comparisons
-    between those, in blocks of about ``block_sets``, so that no task holds a whole key. A task compares sets only until
-    they are linked, and returns which labels it joined: no more rows than the key has sets. Null texts and texts without words have no shingles and no
+    between those, in blocks of about ``block_sets``, so that no task holds a whole key. The trees give clusters of sets
+    that may be similar. Texts are compared within a cluster, and only until they are linked. Null texts and texts without words have no shingles and no
     links. Ids are whole numbers. A row with a null id is linked only if another
     row with an id has an equal set; else its component is null. Other columns
     of ``docs`` are left out.
@@ -417,7 +470,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_colu
     stage = lambda df, name: write_table(df, new_run_dir(spark, name))
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     rows = stage(_sets(docs, size), "shingle_sets")
-    sets = stage(rows.where("set is not null").groupBy("set").agg(F.min("id").alias("id"), F.first("point").alias("point"), F.first("n_shingles").alias("n")), "distinct_sets")
+    sets = stage(rows.where("set is not null").groupBy("set").agg(F.min("id").alias("id"), F.first("point").alias("point"), F.first("odd").alias("odd"), F.first("n_shingles").alias("n")), "distinct_sets")
     total = sets.agg(F.sum("n")).first()[0] or 0
     buckets = max(8, math.ceil(0.01 * (100 - percent) * 2 * total / _BUCKET_KEYS))
     meetings = stage(_meetings(docs, size, percent, buckets), "shared_keys")
@@ -434,7 +487,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_colu
     open_keys = named.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), members.alias("members")).where("low < high")
     open_keys = open_keys.groupBy("members").agg(F.min("key").alias("key")).select("key")
     groups = stage(named.join(open_keys, "key").join(weights, "member").select("key", "member", "label", "weight"), "open_keys")
-    more = stage(_block_links(groups, docs, sets, size, percent, block_sets), "more_links")  # read more than once
+    # A set may share many keys with others, but is in one cluster: its text is sent there once.
+    clusters = components(stage(_clusters(groups, sets, percent, block_sets), "candidate_links"))
+    clusters = clusters.select(F.col("node").alias("member"), F.col("component").alias("key")).join(groups.select("member", "label", "weight").distinct(), "member")
+    more = stage(_label_links(stage(clusters, "clusters"), docs, sets, size, percent, block_sets), "more_links")  # read more than once
     labels = stage(components(links.union(more)), "set_components")
 
     named = sets.select("set", "id").join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))

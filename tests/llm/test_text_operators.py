@@ -181,7 +181,11 @@ def test_copies_give_fewer_links_than_sets():
         if group[a] != group[b]:
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
-    a, b = shingle_join.joined_labels(sets, np.arange(len(sets)), 85)
+    one_block = np.zeros(len(sets), bool)
+    place, first = shingle_join.candidate_clusters([shingle_join.point(s) for s in sets], [shingle_join.parities(s) for s in sets], np.arange(len(sets)), 85, one_block)
+    cluster = dict(zip(place.tolist(), first.tolist(), strict=True))
+    assert all(cluster[i] == cluster[g] for i, g in enumerate(group) if i != g)
+    a, b = shingle_join.joined_labels(sets, np.arange(len(sets)), 85, one_block)
     assert len(a) < len(sets)
     assert {**{i: i for i in range(len(sets))}, **dict(zip(a.tolist(), b.tolist(), strict=True))} == dict(enumerate(group))
 
