@@ -136,10 +136,11 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
         if k:
             rows = write_table(rows, new_run_dir(spark, "marked_lines"))
         sent = spark.sparkContext.broadcast({r["shard"]: tuple(bytes(r[c]) for c in ("hash", "prints", "counts", "keepers")) for r in index.where(F.col("shard").isin(own)).collect()})
-        rows = rows.mapInArrow(_marker(sent, len(sizes), min_chars), f"id long, text string, rest {kind}, dropped array<int>")
-    text = F.split("text", "\n", -1)
-    kept = F.when(F.size("dropped") == 0, F.coalesce("text", F.lit(""))).otherwise(F.array_join(F.filter(text, lambda _, i: ~F.array_contains("dropped", i)), "\n"))
-    return rows.select(F.col("id").alias(id_column), kept.alias(text_column), F.when(F.col("text").isNull(), 1).otherwise(F.size(text)).cast("long").alias("n_lines"), F.size("dropped").cast("long").alias("n_dropped"), *[F.col("rest")[c].alias(c) for c in carry])
+        mark = _marker(sent, len(sizes), min_chars)
+        if k < len(passes) - 1:
+            rows = rows.mapInArrow(mark, f"id long, text string, rest {kind}, dropped array<int>")
+    rows = rows.mapInArrow(_remover(mark), f"id long, text string, rest {kind}, n_lines long, n_dropped long")
+    return rows.select(F.col("id").alias(id_column), F.col("text").alias(text_column), "n_lines", "n_dropped", *[F.col("rest")[c].alias(c) for c in carry])
 
 
 def _marker(sent, shards: int, min_chars: int):
@@ -167,3 +168,20 @@ def _marker(sent, shards: int, min_chars: int):
             yield pa.RecordBatch.from_arrays([batch["id"], batch["text"], batch["rest"], pa.array(dropped, pa.list_(pa.int32()))], names=["id", "text", "rest", "dropped"])
 
     return mark
+
+
+def _remover(mark):
+    """Marks lines for the last time and takes all marked ones out of their texts."""
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in mark(batches):
+            texts, n_lines, n_dropped = [], [], []
+            for text, dropped in zip(batch["text"], batch["dropped"].to_pylist(), strict=True):
+                lines, gone = (text.as_py() or "").split("\n"), set(dropped)
+                texts.append("\n".join(line for n, line in enumerate(lines) if n not in gone))
+                n_lines.append(len(lines))
+                n_dropped.append(len(gone))
+            columns = [batch["id"], pa.array(texts, pa.string()), batch["rest"], pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "text", "rest", "n_lines", "n_dropped"])
+
+    return remove
