@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilotrack.llm.tokens import encoder
+from kilotrack.llm.tokens import MOST_WORDS, encoder
 
 #: Sequence lengths, shortest first. Each is a power of two.
 TIERS = (256, 512, 1024, 2048)
@@ -95,7 +95,7 @@ def step_groups(sequences: list[tuple[int, list[Piece]]], step_tokens: int = STE
     return steps
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, tiers: tuple[int, ...] = TIERS, pool_tokens: int = POOL_TOKENS, step_tokens: int = STEP_TOKENS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, tiers: tuple[int, ...] = TIERS, pool_tokens: int = POOL_TOKENS, step_tokens: int = STEP_TOKENS, most_words: int = MOST_WORDS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Encode every text, append ``end_id``, and pack all ids into sequences as long as one of ``tiers``.
 
     Returns a row per piece: the document's id, start (its ids before the
@@ -104,7 +104,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, tiers: tuple[in
     in exactly one piece. A task packs what it reads, a pool of about
     ``pool_tokens`` at a time, so nothing is shuffled and a task's memory
     doesn't grow with the table; a rerun task gives the same rows. Only the
-    end of a pool has sequences shorter than the shortest tier.
+    end of a pool has sequences shorter than the shortest tier. A worker
+    remembers the ids of up to ``most_words`` words; fewer take less memory
+    and more time, with the same result.
 
     Null and empty texts are documents of one token, the end id. Repeated rows
     are packed as often as they occur; null ids are kept. Other columns of
@@ -115,7 +117,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, tiers: tuple[in
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(tokenizer)
+        tokens = encoder(tokenizer, most_words)
         next_id = next_step = (TaskContext.get().partitionId() << 36)
         for keys, ids in _pools(batches, lambda text: tokens.ids(text) + end, pool_tokens):
             sequences = pack_pool([len(x) // 4 for x in ids], tiers)

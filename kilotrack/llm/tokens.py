@@ -17,7 +17,7 @@ import unicodedata
 
 from tokenizers import Tokenizer
 
-#: A word is remembered only up to this length, and this many words at a time (about 120 MB).
+#: A word is remembered only up to this length, and by default this many words at a time (about 120 MB).
 LONGEST_WORD = 48
 MOST_WORDS = 700_000
 
@@ -42,14 +42,14 @@ def _packed(ids: list[int]) -> bytes:
 class _Words(dict):
     """word -> what ``encode`` gives for it, worked out when the word is first met."""
 
-    def __init__(self, encode):
+    def __init__(self, encode, most: int):
         super().__init__()
-        self._encode = encode
+        self._encode, self._most = encode, most
 
     def __missing__(self, word):
         value = self._encode(word)
         if len(word) <= LONGEST_WORD:
-            if len(self) >= MOST_WORDS:
+            if len(self) >= self._most:
                 self.clear()  # common words come back at once
             self[word] = value
         return value
@@ -64,7 +64,7 @@ class TextEncoder:
     text then goes to the tokenizer whole.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most_words: int = MOST_WORDS):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -72,10 +72,10 @@ class TextEncoder:
             spec = json.load(f)
         self._special = [t["content"] for t in spec.get("added_tokens") or []]
         self._kind = _word_kind(spec)
-        self._ids = _Words(lambda w: self._word_ids(w, ""))
-        self._spaced_ids = _Words(lambda w: self._word_ids(w, " "))
-        self._counts = _Words(lambda w: len(self._word_ids(w, "")) // 4)
-        self._spaced_counts = _Words(lambda w: len(self._word_ids(w, " ")) // 4)
+        self._ids = _Words(lambda w: self._word_ids(w, ""), most_words)
+        self._spaced_ids = _Words(lambda w: self._word_ids(w, " "), most_words)
+        self._counts = _Words(lambda w: len(self._word_ids(w, "")) // 4, most_words)
+        self._spaced_counts = _Words(lambda w: len(self._word_ids(w, " ")) // 4, most_words)
 
     def _text_ids(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -145,10 +145,10 @@ def _word_kind(spec: dict) -> str:
 
 
 @functools.lru_cache(maxsize=4)
-def encoder(path: str) -> TextEncoder:
-    """This process's encoder for the tokenizer file ``path``; its words stay known between tasks."""
+def encoder(path: str, most_words: int = MOST_WORDS) -> TextEncoder:
+    """This process's encoder for the tokenizer file ``path``; up to ``most_words`` in each table stay known between tasks."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return TextEncoder(path)
+    return TextEncoder(path, most_words)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
