@@ -20,6 +20,10 @@ from kilotrack.plans.outputs import write_table
 from kilotrack.session import new_run_dir
 
 
+#: Words that packing remembers in a worker; few, as the stages before have filled the executors' memory by then.
+PACKING_WORDS = 250_000
+
+
 def _folded(docs: DataFrame) -> DataFrame:
     """doc_id, text, and everything but the text in one column, so that no name can clash with those of an operator."""
     return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("rest"))
@@ -76,7 +80,7 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The token ids of all documents, packed into sequences; a row per piece. A null or empty text is an end mark alone."""
-    return packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), end_id=1)
+    return packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), end_id=1, most_words=PACKING_WORDS)
 
 
 STAGES = [
