@@ -133,6 +133,21 @@ def test_ranking_finds_bad_texts_that_it_never_saw(spark):
     assert quality_ranking.score_documents(docs.limit(0), ranking).count() == 0
 
 
+@pytest.mark.parametrize(("bad", "good", "block"), [(6500, 7000, 6000), (20, 900, 100)])
+def test_ranking_learns_from_all_labelled_documents(spark, monkeypatch, bad, good, block):
+    # Made-up texts of two classes that overlap: bad ones are shorter and shouted more often.
+    monkeypatch.setattr(quality_ranking, "BLOCK", block)
+    rng = random.Random(8)
+    word = lambda loud: "".join(rng.choices("ABCDEFGH" if rng.random() < loud else "abcdefgh", k=rng.randint(1, 9)))
+    rows = [(i, " ".join(word(0.3 if i < bad else 0.2) for _ in range(rng.randint(5, 20 if i < bad else 25))), int(i >= bad)) for i in range(bad + good)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    ranking = quality_ranking.learn_ranking(docs, docs)
+    described = np.array([quality_ranking.describe(text) for _, text, _ in rows])
+    assert (described @ ranking.weights < ranking.limit).sum() == bad
+    whole = quality_ranking.fit_pairs(described[bad:], described[:bad], partners=40)
+    assert np.corrcoef(described @ whole, described @ ranking.weights)[0, 1] > 0.98
+
+
 def test_weights_follow_the_chance_of_winning():
     rng = np.random.default_rng(3)
     strong = np.array([1.5, -0.7, 0.0])
